@@ -1,0 +1,20 @@
+"""Joins against dimension tables.
+
+A dimension is broadcast only when a bounded count proves it small: the check
+reads at most ``max_rows + 1`` rows.  Beyond the bound the planner keeps a
+shuffle join, and adaptive execution splits skewed keys.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+# Largest dimension (rows) that may be copied to every executor.
+BROADCAST_ROW_LIMIT = 2_000_000
+
+
+def bounded_broadcast(dim: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> DataFrame:
+    """``dim`` with a broadcast hint when it holds at most ``max_rows`` rows."""
+    n = dim.limit(max_rows + 1).count()
+    return F.broadcast(dim) if n <= max_rows else dim
