@@ -68,16 +68,24 @@ def brand_revenue_series(wide: DataFrame, window_seconds: int = 5) -> DataFrame:
     """Allocated revenue per brand in tumbling windows of order time.
 
     Brand id and name are two grouping columns (a null is its own group and
-    names stay intact); ``stat_time`` is the window start, epoch-aligned.
+    names stay intact); ``stat_time`` is the window start, epoch-aligned, and
+    lines without an order time form their own null window.
     """
-    w = F.window("create_time", f"{window_seconds} seconds")
     return (
-        wide.groupBy(w.alias("w"), F.col("tm_id").alias("trademark_id"), F.col("tm_name").alias("trademark_name"))
+        wide.groupBy(window_start("create_time", window_seconds).alias("stat_time"),
+                     F.col("tm_id").alias("trademark_id"), F.col("tm_name").alias("trademark_name"))
         .agg(F.coalesce(F.sum("final_detail_amount"), F.lit(0)).cast(AMOUNT).alias("amount"))
-        .select(F.col("w.start").alias("stat_time"), "trademark_id", "trademark_name", "amount")
     )
 
 
+def window_start(ts: str, window_seconds: int):
+    """Start of the epoch-aligned tumbling window holding ``ts`` (null stays
+    null, so rows without a time keep their own group)."""
+    micros = F.unix_micros(F.col(ts))
+    step = F.lit(int(window_seconds) * 1_000_000)
+    return F.timestamp_micros(micros - F.pmod(micros, step))
+
+
 def top_brands(series: DataFrame, n: int = 10, start_time=None, end_time=None) -> DataFrame:
     """The ``n`` brands with the largest summed amount in ``[start, end]``.
 

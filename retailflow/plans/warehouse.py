@@ -216,3 +216,209 @@ def get_documents(spark: SparkSession, base_dir: str, ids: DataFrame | list[int]
         "province_name", "user_age_group", "user_gender",
     )
     return search.get_documents(docs, ids)
+
+
+# --- DuckDB statements stating what the batch jobs return --------------------
+# Each runs over views named after the stored tables.
+
+FIRST_ORDER_FLAGS_SQL = """
+select id, user_id,
+       case when user_id is not null and row_number() over (
+              partition by user_id order by create_time nulls last, id) = 1 then '1' else '0' end as if_first_order
+from order_info
+"""
+
+USER_STATUS_SQL = """
+select user_id, '1' as if_consumed, arg_min(id, (create_time is null, create_time, id)) as first_order_id
+from order_info where user_id is not null group by user_id
+"""
+
+USER_PROFILE_SQL = """
+select id, user_level, birthday, gender,
+       case when birthday is null then null
+            when floor(date_diff('day', birthday, date '2024-03-15') / 365) < 20 then 'under_20'
+            when floor(date_diff('day', birthday, date '2024-03-15') / 365) <= 30 then '20_to_30'
+            else 'over_30' end as age_group,
+       case when gender = 'M' then 'male' else 'female' end as gender_name
+from user_info
+"""
+
+UNPAID_ORDERS_SQL = "select * from order_info where order_status = '1001'"
+
+PAYMENT_FACTS_SQL = """
+select id as order_id, out_trade_no, user_id, final_total_amount as total_amount,
+       coalesce(operate_time, create_time) as payment_time
+from order_info
+where order_status = '1002'
+  and (cast(timezone('UTC', create_time) as date) = date '2024-03-10'
+       or cast(timezone('UTC', operate_time) as date) = date '2024-03-10')
+"""
+
+ORDER_STATUS_LOG_SQL = """
+select id as order_id, '1001' as order_status, create_time as operate_time from order_info where create_time is not null
+union all
+select id, order_status, operate_time from order_info where operate_time is not null
+"""
+
+UNMATCHED_ORDER_LINES_SQL = """
+select 'order' as side, o.id, o.id as order_id from order_info o
+where not exists (select 1 from order_detail d where d.order_id = o.id)
+union all
+select 'line', d.id, d.order_id from order_detail d
+where d.order_id is null or not exists (select 1 from order_info o where o.id = d.order_id)
+"""
+
+SPU_FROM_SKUS_SQL = """
+with g as (
+  select spu_id, count(*) as sku_count, max(sku_name) as m, max(category3_id) as category3_id, max(tm_id) as tm_id
+  from sku_info group by spu_id
+)
+select spu_id,
+       case when m is null then null
+            when strpos(substr(m, 9), ' ') = 0 then ''
+            else substr(m, 1, 8 + strpos(substr(m, 9), ' ')) end as spu_name,
+       sku_count, category3_id, tm_id
+from g
+"""
+
+SKU_DENORMALIZE_SQL = """
+with tm as (select tm_id, min(tm_name) as tm_name from base_trademark group by tm_id)
+select s.id, s.spu_id, s.tm_id, s.category3_id, s.price, s.sku_name, s.create_time,
+       tm.tm_name, c.name as category3_name, p.spu_name
+from sku_info s
+left join tm on tm.tm_id = cast(s.tm_id as varchar)
+left join base_category3 c on c.id = s.category3_id
+left join spu_info p on p.id = s.spu_id
+"""
+
+ENRICHED_ORDERS_CTE = """
+with prov as (
+  select id, min(name) as name, arg_min(area_code, name) as area_code, arg_min(iso_code, name) as iso_code
+  from base_province group by id
+), users as (
+  select id,
+         case when birthday is null then null
+              when floor(date_diff('day', birthday, date '2024-03-15') / 365) < 20 then 'under_20'
+              when floor(date_diff('day', birthday, date '2024-03-15') / 365) <= 30 then '20_to_30'
+              else 'over_30' end as age_group,
+         case when gender = 'M' then 'male' else 'female' end as gender_name
+  from user_info
+), orders as (
+  select o.id, o.user_id, o.province_id, o.order_status, o.final_total_amount, o.benefit_reduce_amount,
+         o.original_total_amount, o.feight_fee, o.create_time, o.operate_time, o.expire_time,
+         cast(timezone('UTC', o.create_time) as date) as create_date,
+         strftime(timezone('UTC', o.create_time), '%H') as create_hour,
+         case when o.user_id is not null and row_number() over (
+                partition by o.user_id order by o.create_time nulls last, o.id) = 1 then '1' else '0' end
+           as if_first_order,
+         p.name as province_name, p.area_code as province_area_code, p.iso_code as province_iso_code,
+         u.age_group as user_age_group, u.gender_name as user_gender
+  from order_info o
+  left join prov p on p.id = o.province_id
+  left join users u on u.id = o.user_id
+)
+"""
+
+ORDER_ENRICH_SQL = ENRICHED_ORDERS_CTE + "select * from orders"
+
+ENRICHED_LINES_CTE = """
+, tm as (select tm_id, min(tm_name) as tm_name from base_trademark group by tm_id),
+skus as (
+  select s.id, s.spu_id, s.tm_id, s.category3_id, tm.tm_name, c.name as category3_name, p.spu_name
+  from sku_info s
+  left join tm on tm.tm_id = cast(s.tm_id as varchar)
+  left join base_category3 c on c.id = s.category3_id
+  left join spu_info p on p.id = s.spu_id
+), lines as (
+  select d.id, d.order_id, d.sku_id, d.sku_name, d.order_price, cast(trim(d.sku_num) as bigint) as sku_num,
+         d.create_time, k.spu_id, k.tm_id, k.category3_id, k.spu_name, k.tm_name, k.category3_name
+  from order_detail d left join skus k on k.id = d.sku_id
+  where regexp_full_match(trim(d.sku_num), '[0-9]+')
+)
+"""
+
+ORDER_DETAIL_ENRICH_SQL = "with x as (select 1)" + ENRICHED_LINES_CTE + "select * from lines"
+
+ORDER_WIDE_CTE = ENRICHED_ORDERS_CTE + ENRICHED_LINES_CTE + """
+, joined as (
+  select l.id as order_detail_id, l.order_id, o.order_status, o.create_time, o.user_id, l.sku_id,
+         l.order_price as sku_price, l.sku_num, l.sku_name, o.benefit_reduce_amount, o.feight_fee,
+         o.original_total_amount, o.final_total_amount, o.if_first_order, o.province_name, o.province_area_code,
+         o.user_age_group, o.user_gender, o.create_date as dt, l.spu_id, l.tm_id, l.category3_id, l.spu_name,
+         l.tm_name, l.category3_name,
+         cast(round(l.order_price * 100) as hugeint) * l.sku_num as a,
+         cast(round(o.original_total_amount * 100) as hugeint) as t,
+         cast(round(o.final_total_amount * 100) as hugeint) as f
+  from lines l join orders o on o.id = l.order_id
+), staged as (
+  select *,
+         sum(a) over w_upto as run,
+         case when t = 0 then 0 else (2 * f * a + t) // (2 * t) end as share
+  from joined
+  window w_upto as (partition by order_id order by order_detail_id rows between unbounded preceding and current row)
+), marked as (
+  select *,
+         coalesce(run = t, false) as hit,
+         sum(case when coalesce(run = t, false) then 1 else 0 end) over w_before as hits_before,
+         sum(share) over w_before as shares_before
+  from staged
+  window w_before as (partition by order_id order by order_detail_id rows between unbounded preceding and 1 preceding)
+), wide as (
+  select order_detail_id, order_id, order_status, create_time, user_id, sku_id, sku_price, sku_num, sku_name,
+         benefit_reduce_amount, feight_fee, original_total_amount, final_total_amount,
+         cast(case when t is null or f is null then null
+                   when hit and coalesce(hits_before, 0) = 0 then f - coalesce(shares_before, 0)
+                   else share end / 100.0 as decimal(16,2)) as final_detail_amount,
+         if_first_order, province_name, province_area_code, user_age_group, user_gender, dt, spu_id, tm_id,
+         category3_id, spu_name, tm_name, category3_name
+  from marked
+)
+"""
+
+ORDER_WIDE_SQL = ORDER_WIDE_CTE + "select * from wide"
+
+REVENUE_TOTAL_SQL = ORDER_WIDE_CTE + """
+select dt, cast(coalesce(sum(final_detail_amount), 0) as decimal(38,2)) as order_amount from wide group by dt
+"""
+
+REVENUE_HOURLY_SQL = ORDER_WIDE_CTE + """
+select dt, strftime(timezone('UTC', create_time), '%H') as hr,
+       cast(coalesce(sum(final_detail_amount), 0) as decimal(38,2)) as order_amount
+from wide group by 1, 2
+"""
+
+PROVINCE_SALES_SQL = ORDER_WIDE_CTE + """
+select province_name, cast(sum(sku_num) as bigint) as units, cast(sum(final_detail_amount) as decimal(38,2)) as amount
+from wide group by province_name
+"""
+
+BRAND_REVENUE_SERIES_SQL = ORDER_WIDE_CTE + """
+select to_timestamp(floor(epoch(create_time) / 5) * 5) as stat_time, tm_id as trademark_id,
+       tm_name as trademark_name, cast(coalesce(sum(final_detail_amount), 0) as decimal(38,2)) as amount
+from wide group by 1, 2, 3
+"""
+
+TOP_BRANDS_SQL = ORDER_WIDE_CTE + """
+select tm_id as trademark_id, tm_name as trademark_name, cast(sum(final_detail_amount) as decimal(38,2)) as amount
+from wide group by 1, 2
+order by amount desc nulls last, trademark_id asc nulls last, trademark_name asc nulls last
+limit 10
+"""
+
+TAG_HOLIDAYS_SQL = """
+with years as (select distinct year_id from holiday_year where year_id is not null),
+days as (
+  select cast(d as date) as d from years,
+  generate_series(make_date(year_id, 1, 1), make_date(year_id, 12, 31), interval 1 day) g(d)
+), cal as (
+  select cast(strftime(d, '%Y%m%d') as int) as date_id, cast(weekofyear(d) as int) as week_id,
+         cast(dayofweek(d) + 1 as int) as week_day, cast(day(d) as int) as day, cast(month(d) as int) as month,
+         cast(quarter(d) as int) as quarter, cast(year(d) as int) as year,
+         case when dayofweek(d) between 1 and 5 then 1 else 0 end as is_workday
+  from days
+)
+select c.*, coalesce((select min(h.holiday_id) from holiday_year h
+                      where h.year_id = c.year and c.date_id between h.start_date_id and h.end_date_id), 0)
+         as holiday_id
+from cal c
+"""

@@ -1,0 +1,41 @@
+"""Batch jobs agree with their DuckDB statements on the small and odd tables."""
+
+from __future__ import annotations
+
+import pytest
+
+from retailflow.plans import logs, warehouse
+from tests.oracle import assert_same, duck
+
+CASES = [
+    (logs.dau_total, logs.DAU_TOTAL_SQL),
+    (logs.dau_hourly, logs.DAU_HOURLY_SQL),
+    (logs.dau_info_backfill, logs.DAU_INFO_SQL),
+    (logs.new_devices, logs.NEW_DEVICES_SQL),
+    (logs.dau_hour_compare, logs.DAU_HOUR_COMPARE_SQL),
+    (warehouse.first_order_flags, warehouse.FIRST_ORDER_FLAGS_SQL),
+    (warehouse.user_status_backfill, warehouse.USER_STATUS_SQL),
+    (warehouse.user_profile, warehouse.USER_PROFILE_SQL),
+    (warehouse.unpaid_orders, warehouse.UNPAID_ORDERS_SQL),
+    (warehouse.payment_facts, warehouse.PAYMENT_FACTS_SQL),
+    (warehouse.order_status_log, warehouse.ORDER_STATUS_LOG_SQL),
+    (warehouse.unmatched_order_lines, warehouse.UNMATCHED_ORDER_LINES_SQL),
+    (warehouse.spu_from_skus, warehouse.SPU_FROM_SKUS_SQL),
+    (warehouse.sku_denormalize, warehouse.SKU_DENORMALIZE_SQL),
+    (warehouse.order_enrich_backfill, warehouse.ORDER_ENRICH_SQL),
+    (warehouse.order_detail_enrich_backfill, warehouse.ORDER_DETAIL_ENRICH_SQL),
+    (warehouse.order_wide_backfill, warehouse.ORDER_WIDE_SQL),
+    (warehouse.revenue_total, warehouse.REVENUE_TOTAL_SQL),
+    (warehouse.revenue_hourly, warehouse.REVENUE_HOURLY_SQL),
+    (warehouse.province_sales, warehouse.PROVINCE_SALES_SQL),
+    (warehouse.brand_revenue_series, warehouse.BRAND_REVENUE_SERIES_SQL),
+    (warehouse.top_brands, warehouse.TOP_BRANDS_SQL),
+    (warehouse.tag_holidays, warehouse.TAG_HOLIDAYS_SQL),
+]
+
+
+@pytest.mark.parametrize("which", ["small_dir", "odd_dir"])
+@pytest.mark.parametrize("job,sql", CASES, ids=[c[0].__name__ for c in CASES])
+def test_job_matches_sql(spark, request, which, job, sql):
+    base = request.getfixturevalue(which)
+    assert_same(job(spark, base), duck(base), sql)
