@@ -221,9 +221,12 @@ def warehouse_stream(spark: SparkSession, records: DataFrame, root: str, checkpo
     unique = dedup_records(records, ["change_offset"])
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        if batch.isEmpty():
-            return
-        process_batch(wh, batch, batch_id, wanted)
+        batch.persist()
+        try:
+            if not batch.isEmpty():
+                process_batch(wh, batch, batch_id, wanted)
+        finally:
+            batch.unpersist()
 
     return start(unique.writeStream.foreachBatch(handle), checkpoint, available_now), wh
 

@@ -13,7 +13,7 @@ under the batch id, partitioned by day, and republished as JSON.
 from __future__ import annotations
 
 from collections.abc import Iterator
-from decimal import ROUND_FLOOR, Decimal
+from decimal import Decimal
 
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
@@ -42,9 +42,7 @@ _PAIR_SCHEMA = StructType([f for f in WIDE_SCHEMA.fields if f.name != "final_det
                           + [StructField("event_time", TimestampType())])
 _OUT_SCHEMA = StructType(list(WIDE_SCHEMA.fields) + [StructField("event_time", TimestampType())])
 _STATE_SCHEMA = schemas.columns_schema("run_cents bigint, share_cents bigint, closed boolean, seen string")
-
-_CENT = Decimal("0.01")
-
+_OUT_COLUMNS = [f.name for f in _OUT_SCHEMA.fields]
 
 def _cents(x) -> int | None:
     if x is None or (isinstance(x, float) and pd.isna(x)):
@@ -62,7 +60,11 @@ def _half_up_share(f: int, a: int, t: int) -> int:
 
 
 def allocate_order(key, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    """Allocate the amount paid over one order's lines as they are processed."""
+    """Allocate the amount paid over one order's lines as they are processed.
+
+    Works on plain column lists: the group is small (an order's lines), so
+    per-group pandas operations would cost more than the arithmetic.
+    """
     if state.hasTimedOut:
         state.remove()
         return
@@ -71,18 +73,25 @@ def allocate_order(key, batches: Iterator[pd.DataFrame], state: GroupState) -> I
         run, shares = int(run), int(shares)
     else:
         run, shares, closed, seen_text = 0, 0, False, ""
-    seen = set(filter(None, (seen_text or "").split(",")))
-    pdf = pd.concat(list(batches), ignore_index=True)
-    pdf = pdf.drop_duplicates("order_detail_id").sort_values("order_detail_id")
-    pdf = pdf[~pdf["order_detail_id"].astype(str).isin(seen)]
-    if pdf.empty:
+    seen = set(int(x) for x in (seen_text or "").split(",") if x)
+    chunks = list(batches)
+    pdf = chunks[0] if len(chunks) == 1 else pd.concat(chunks, ignore_index=True)
+    ids = pdf["order_detail_id"].tolist()
+    order = sorted(range(len(ids)), key=ids.__getitem__)
+    keep = []
+    for i in order:
+        if ids[i] not in seen:
+            seen.add(ids[i])
+            keep.append(i)
+    if not keep:
         return
+    price, num = pdf["sku_price"].tolist(), pdf["sku_num"].tolist()
+    total, paid = pdf["original_total_amount"].tolist(), pdf["final_total_amount"].tolist()
     amounts = []
-    for price, num, t_amt, f_amt in zip(pdf["sku_price"], pdf["sku_num"], pdf["original_total_amount"],
-                                        pdf["final_total_amount"]):
-        p = _cents(price)
-        a = None if p is None or pd.isna(num) else p * int(num)
-        t, f = _cents(t_amt), _cents(f_amt)
+    for i in keep:
+        p = _cents(price[i])
+        a = None if p is None or num[i] is None or pd.isna(num[i]) else p * int(num[i])
+        t, f = _cents(total[i]), _cents(paid[i])
         if a is not None:
             run += a
         if t is None or f is None or a is None:
@@ -94,14 +103,13 @@ def allocate_order(key, batches: Iterator[pd.DataFrame], state: GroupState) -> I
         else:
             share = _half_up_share(f, a, t)
         shares += share
-        amounts.append((Decimal(share) / 100).quantize(_CENT, rounding=ROUND_FLOOR))
-    seen.update(pdf["order_detail_id"].astype(str))
-    state.update((run, shares, closed, ",".join(sorted(seen))))
+        amounts.append(Decimal(share).scaleb(-2))
+    state.update((run, shares, closed, ",".join(str(x) for x in sorted(seen))))
     latest = pd.Timestamp(pdf["event_time"].max())
     state.setTimeoutTimestamp(int(latest.timestamp() * 1000) + STATE_TTL_SECONDS * 1000)
-    out = pdf.copy()
-    out["final_detail_amount"] = amounts
-    yield out[[f.name for f in _OUT_SCHEMA.fields]]
+    out = pdf.iloc[keep]
+    out = out.assign(final_detail_amount=amounts)
+    yield out[_OUT_COLUMNS]
 
 
 def paired_lines(spark: SparkSession, topics: str, tolerance_seconds: int = JOIN_TOLERANCE_SECONDS,
@@ -141,10 +149,10 @@ def wide_stream(spark: SparkSession, topics: str, out_path: str, checkpoint: str
     )
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        if batch.isEmpty():
-            return
         batch.persist()
         try:
+            if batch.isEmpty():
+                return
             facts = batch.select(*schemas.ORDER_WIDE_COLUMNS, F.col("event_time").alias("received_at"))
             facts.write.mode("overwrite").partitionBy("dt").parquet(f"{out_path}/order_wide/batch={batch_id}")
             value = F.to_json(F.struct(*[F.col(c) for c in schemas.ORDER_WIDE_COLUMNS]))
