@@ -172,7 +172,14 @@ def _apply_orders(wh: Warehouse, routed: DataFrame, batch_id: int) -> None:
     _quarantine(wh, typed, "order_info", batch_id)
     base_cols = [c for c in cdc.TYPED_COLUMNS["order_info"] if c != "out_trade_no"]
     stored = wh.stored_orders(batch_id).select("id")
-    new = _new_rows(typed, stored, base_cols)
+    new = _new_rows(typed, stored, base_cols).persist()
+    try:
+        _store_orders(wh, new, batch_id)
+    finally:
+        new.unpersist()
+
+
+def _store_orders(wh: Warehouse, new: DataFrame, batch_id: int) -> None:
     # First-order flag: only users with no status row; the earliest of their
     # orders in this batch is the first.
     status = wh.buyer_status(batch_id).select("user_id", F.lit(True).alias("_known"))
@@ -185,9 +192,12 @@ def _apply_orders(wh: Warehouse, routed: DataFrame, batch_id: int) -> None:
     provinces = wh.dimension("base_province", batch_id + 1)
     users = wh.dimension("user_info", batch_id + 1)
     enriched = orders.enrich_user(orders.enrich_province(orders.order_time_parts(flagged), provinces), users, wh.as_of)
-    out = enriched.select(*ORDER_COLUMNS, "received_at", "change_offset")
-    out.write.mode("overwrite").partitionBy("create_date").parquet(wh.path(f"dwd_order_info/batch={batch_id}"))
-    _republish(out, "id", wh.path("topics/dwd_order_info"))
+    out = enriched.select(*ORDER_COLUMNS, "received_at", "change_offset").persist()
+    try:
+        out.write.mode("overwrite").partitionBy("create_date").parquet(wh.path(f"dwd_order_info/batch={batch_id}"))
+        _republish(out, "id", wh.path("topics/dwd_order_info"))
+    finally:
+        out.unpersist()
 
 
 def _apply_lines(wh: Warehouse, routed: DataFrame, batch_id: int) -> None:
@@ -197,9 +207,12 @@ def _apply_lines(wh: Warehouse, routed: DataFrame, batch_id: int) -> None:
     stored = wh.stored_lines(batch_id).select("id")
     new = _new_rows(typed, stored, base_cols)
     enriched = orders.enrich_lines(new, wh.dimension("sku_info", batch_id + 1))
-    out = enriched.select(*LINE_COLUMNS, "received_at", "change_offset")
-    commit_batch(out, wh.path("dwd_order_detail"), batch_id)
-    _republish(out, "id", wh.path("topics/dwd_order_detail"))
+    out = enriched.select(*LINE_COLUMNS, "received_at", "change_offset").persist()
+    try:
+        commit_batch(out, wh.path("dwd_order_detail"), batch_id)
+        _republish(out, "id", wh.path("topics/dwd_order_detail"))
+    finally:
+        out.unpersist()
 
 
 def _republish(df: DataFrame, key: str, path: str) -> None:
