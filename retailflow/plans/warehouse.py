@@ -422,3 +422,22 @@ select c.*, coalesce((select min(h.holiday_id) from holiday_year h
          as holiday_id
 from cal c
 """
+
+REVENUE_HOUR_COMPARE_SQL = ORDER_WIDE_CTE + """
+, hourly as (
+  select dt, strftime(timezone('UTC', create_time), '%H') as hr, coalesce(sum(final_detail_amount), 0) as s
+  from wide group by 1, 2
+), axis as (
+  select d.dt, lpad(cast(h.h as varchar), 2, '0') as hr from (select distinct dt from wide) d, range(24) h(h)
+)
+select a.dt, a.hr, cast(coalesce(t.s, 0) as decimal(38,2)) as today, cast(coalesce(y.s, 0) as decimal(38,2)) as yesterday
+from axis a
+left join hourly t on t.dt is not distinct from a.dt and t.hr = a.hr
+left join hourly y on y.dt = a.dt - 1 and y.hr = a.hr
+"""
+
+GET_DOCUMENTS_SQL = ENRICHED_ORDERS_CTE + """
+select id, user_id, order_status, final_total_amount, create_time, create_date, if_first_order, province_name,
+       user_age_group, user_gender
+from orders where id in (select order_id from order_detail)
+"""

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from retailflow.plans import logs, warehouse
+from retailflow.plans import feeds, logs, warehouse
 from tests.oracle import assert_same, duck
 
 CASES = [
@@ -31,6 +31,9 @@ CASES = [
     (warehouse.brand_revenue_series, warehouse.BRAND_REVENUE_SERIES_SQL),
     (warehouse.top_brands, warehouse.TOP_BRANDS_SQL),
     (warehouse.tag_holidays, warehouse.TAG_HOLIDAYS_SQL),
+    (warehouse.revenue_hour_compare, warehouse.REVENUE_HOUR_COMPARE_SQL),
+    (warehouse.get_documents, warehouse.GET_DOCUMENTS_SQL),
+    (feeds.order_line_pairs, feeds.ORDER_LINE_PAIRS_SQL),
 ]
 
 
