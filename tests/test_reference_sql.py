@@ -34,6 +34,7 @@ CASES = [
     (warehouse.revenue_hour_compare, warehouse.REVENUE_HOUR_COMPARE_SQL),
     (warehouse.get_documents, warehouse.GET_DOCUMENTS_SQL),
     (feeds.order_line_pairs, feeds.ORDER_LINE_PAIRS_SQL),
+    (feeds.change_rejects, feeds.CHANGE_REJECTS_SQL),
 ]
 
 
