@@ -12,10 +12,12 @@ under the batch id, partitioned by day, and republished as JSON.
 
 from __future__ import annotations
 
+import sys
 from collections.abc import Iterator
 from decimal import Decimal
 
 import pandas as pd
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
@@ -27,6 +29,10 @@ from retailflow.sinks.tables import commit_batch
 from retailflow.streaming.runner import start
 from retailflow.streaming.warehouse import LINE_MESSAGE_SCHEMA, ORDER_MESSAGE_SCHEMA, TOPIC_SCHEMA, decode_topic
 
+# The state function runs in Python workers, which need not have this package
+# installed: ship this module's code with the function instead of importing it.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 STATE_TTL_SECONDS = 600
 JOIN_TOLERANCE_SECONDS = 20
 
