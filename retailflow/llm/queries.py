@@ -10,7 +10,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from retailflow.llm import bpe, language, pairwise_quality, quality_rules, token_counts, url_filter
+from retailflow.llm import (bpe, decontamination, language, pairwise_quality, quality_rules, simhash, token_counts,
+                            url_filter)
 from retailflow.llm.common import fold, read_columns
 from retailflow.llm.pieces import read_tokenizer
 
@@ -72,3 +73,14 @@ def document_tokens(spark: SparkSession, base_dir: str) -> DataFrame:
     """Count the tokens of every document and mark those over the limit."""
     docs = read_columns(spark, base_dir, "documents", "doc_id", "text")
     return token_counts.count_tokens(docs, read_tokenizer("byte_bpe_50k.json"), TOKEN_LIMIT)
+
+
+def near_duplicates(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Fingerprint every document and name its group of near duplicates."""
+    return simhash.simhash_groups(read_columns(spark, base_dir, "documents", "doc_id", "text"))
+
+
+def benchmark_leaks(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Find benchmark items, verbatim or with other values, in all documents."""
+    docs = read_columns(spark, base_dir, "documents", "doc_id", "text")
+    return decontamination.find_benchmark_items(docs, read_columns(spark, base_dir, "benchmark", "item_id", "text"))
