@@ -36,48 +36,58 @@ def marked_words(text: Column) -> Column:
 
 
 def template(words: Column) -> Column:
-    """The words with every marked one reduced to its mark."""
-    return F.transform(words, lambda w: F.when(w < "3", F.substring(w, 1, 1)).otherwise(w))
+    """A hash of every word, with every marked one reduced to its mark."""
+    return F.transform(words, lambda w: F.xxhash64(F.when(w < "3", F.substring(w, 1, 1)).otherwise(w)))
+
+
+def window(items: str, at: Column) -> list[Column]:
+    """The items of one window, by index: slicing would copy the whole array for each window."""
+    return [F.get(F.col(items), at + k) for k in range(WINDOW)]
 
 
 def windows(rows: DataFrame, *kept: str) -> DataFrame:
-    """Each window's template hash, place and words; ``rows`` has ``kept`` and ``text``."""
+    """Each window's template hash, place and the text's words; ``rows`` has ``kept`` and ``text``."""
     cut = rows.select(*kept, marked_words(F.col("text")).alias("words"))
     cut = cut.select(*kept, "words", template(F.col("words")).alias("template"))
-    starts = F.when(F.size("words") >= WINDOW, F.sequence(F.lit(1), F.size("words") - (WINDOW - 1)))
-    hashes = F.transform(starts, lambda k: F.xxhash64(F.slice("template", k, WINDOW)))
-    return cut.select(*kept, "words", F.posexplode(hashes).alias("at", "hash"))
+    starts = F.when(F.size("words") >= WINDOW, F.sequence(F.lit(0), F.size("words") - WINDOW))
+    return cut.select(*kept, "words", F.posexplode(
+        F.transform(starts, lambda k: F.xxhash64(*window("template", k)))).alias("at", "hash"))
 
 
-def slots_agree(asked: Column, found: Column) -> Column:
-    """Whether the placeholder values of two windows correspond one to one."""
-    pairs = F.filter(F.arrays_zip(asked.alias("q"), found.alias("d")), lambda p: p["q"] < "3")
+def one_to_one(pairs: Column) -> Column:
+    """Whether each asked value stands for one found value and the other way round."""
     distinct = F.size(F.array_distinct(pairs))
-    return ((distinct == F.size(F.array_distinct(F.transform(pairs, lambda p: p["q"]))))
-            & (distinct == F.size(F.array_distinct(F.transform(pairs, lambda p: p["d"])))))
+    return ((distinct == F.size(F.array_distinct(F.transform(pairs, lambda p: p["asked"]))))
+            & (distinct == F.size(F.array_distinct(F.transform(pairs, lambda p: p["found"])))))
 
 
 def find_benchmark_items(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     """Documents that hold at least half of a benchmark item's template windows.
 
-    Returns ``doc_id``, ``item_id``, ``share`` of the item's distinct windows that were
-    found, and ``same_values`` (false where only the template recurs).  Items and
-    documents of fewer than five words, or without any, match nothing.  Rows with an
-    equal ``doc_id`` or ``item_id`` count as one; rows without an id are left out.
+    The windows must be verbatim, or the placeholders' values must correspond one to
+    one over all of them.  Returns ``doc_id``, ``item_id``, ``share`` of the item's
+    distinct windows that were found, and ``verbatim_share``.  Items and documents of
+    fewer than five words match nothing.  Rows with an equal ``doc_id`` or ``item_id``
+    count as one; rows without an id are left out.
     """
     items = windows(benchmark.where("item_id is not null"), "item_id").select(
-        "item_id", "hash", F.slice("words", F.col("at") + 1, WINDOW).alias("asked"))
+        "item_id", "hash", F.array(*window("words", F.col("at"))).alias("asked"))
     items = items.where(F.size(F.filter("asked", lambda w: w < "3")) <= MAX_SLOTS)
     items = stored(items.dropDuplicates(["item_id", "hash", "asked"]), "benchmark-windows")
     sizes = items.groupBy("item_id").agg(F.count_distinct("hash").alias("n_windows"))
     small = items.count() <= BROADCAST_WINDOWS  # a larger benchmark is joined by a shuffle
 
     found = windows(docs.where("doc_id is not null"), "doc_id").join(F.broadcast(items) if small else items, "hash")
-    found = found.select("doc_id", "item_id", "hash", "asked",
-                         F.slice("words", F.col("at") + 1, WINDOW).alias("found"))
-    found = found.where(slots_agree(F.col("asked"), F.col("found")))
-    matched = found.groupBy("doc_id", "item_id", "hash").agg(F.max(F.col("asked") == F.col("found")).alias("same"))
-    shares = matched.groupBy("doc_id", "item_id").agg(F.count("*").alias("n_found"), F.min("same").alias("same_values"))
+    found = found.select("doc_id", "item_id", "hash", "asked", F.array(*window("words", F.col("at"))).alias("found"))
+    slots = F.filter(F.arrays_zip("asked", "found"), lambda p: p["asked"] < "3")
+    matched = found.groupBy("doc_id", "item_id", "hash").agg(
+        F.max(F.col("asked") == F.col("found")).cast("int").alias("verbatim"),
+        F.min(slots).alias("slots"))
+    shares = matched.groupBy("doc_id", "item_id").agg(
+        F.count("*").alias("n_found"), F.sum("verbatim").alias("n_verbatim"),
+        F.flatten(F.collect_set("slots")).alias("slots"))  # an item's windows bound this set
     return (shares.join(F.broadcast(sizes) if small else sizes, "item_id")
-            .withColumn("share", F.col("n_found") / F.col("n_windows")).where(F.col("share") >= MIN_SHARE)
-            .select("doc_id", "item_id", "share", "same_values"))
+            .select("doc_id", "item_id", (F.col("n_found") / F.col("n_windows")).alias("share"),
+                    (F.col("n_verbatim") / F.col("n_windows")).alias("verbatim_share"), "slots")
+            .where((F.col("verbatim_share") >= MIN_SHARE) | ((F.col("share") >= MIN_SHARE) & one_to_one(F.col("slots"))))
+            .drop("slots"))
