@@ -146,14 +146,19 @@ def quality_measures(text: Column, model: QualityModel | None) -> Column:
     return measured(text)
 
 
-def judge_quality(docs: DataFrame, model: QualityModel | None) -> DataFrame:
-    """Counts and verdict for every whole text, one row per input row.
+def base_failed(measures: Column) -> Column:
+    """Fewer than 10 words, or over 20 % of them repeated."""
+    return ((measures["n_words"] < MIN_WORDS)
+            | (100 * measures["n_repeat_words"] > MAX_REPEATED_PERCENT * measures["n_words"]))
 
-    ``base_failed``: fewer than 10 words, or over 20 % of them repeated.  ``kept``:
-    not failed, and of good quality with a probability of at least ``MIN_PROBABILITY``.
-    """
-    found = docs.select("doc_id", quality_measures(F.col("text"), model).alias("m")).select("doc_id", "m.*")
-    failed = ((F.col("n_words") < MIN_WORDS)
-              | (100 * F.col("n_repeat_words") > MAX_REPEATED_PERCENT * F.col("n_words")))
-    return (found.withColumn("base_failed", failed)
-            .withColumn("kept", ~F.col("base_failed") & (F.col("probability") >= MIN_PROBABILITY)))
+
+def is_kept(measures: Column) -> Column:
+    """Not failed, and of good quality with a probability of at least ``MIN_PROBABILITY``."""
+    return ~base_failed(measures) & (measures["probability"] >= MIN_PROBABILITY)
+
+
+def judge_quality(docs: DataFrame, model: QualityModel | None) -> DataFrame:
+    """``doc_id``, counts, ``base_failed`` and ``kept`` for every whole text, one row per input row."""
+    found = docs.select("doc_id", quality_measures(F.col("text"), model).alias("m"))
+    return found.select("doc_id", "m.*", base_failed(F.col("m")).alias("base_failed"),
+                        is_kept(F.col("m")).alias("kept"))

@@ -10,9 +10,9 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from retailflow.llm import (bpe, decontamination, language, pairwise_quality, quality_rules, simhash, token_counts,
-                            url_filter)
-from retailflow.llm.common import fold, read_columns
+from retailflow.llm import (bpe, decontamination, factor_dedup, language, pairwise_quality, quality_rules, simhash,
+                            suffix_dedup, token_counts, url_filter)
+from retailflow.llm.common import WORD_BREAK, fold, read_columns
 from retailflow.llm.pieces import read_tokenizer
 
 ALLOWED_URLS = ["org/", "com/fr/"]
@@ -84,3 +84,16 @@ def benchmark_leaks(spark: SparkSession, base_dir: str) -> DataFrame:
     """Find benchmark items, verbatim or with other values, in all documents."""
     docs = read_columns(spark, base_dir, "documents", "doc_id", "text")
     return decontamination.find_benchmark_items(docs, read_columns(spark, base_dir, "benchmark", "item_id", "text"))
+
+
+def repeated_passages(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Remove passages that an earlier document holds, and digest the words that stay."""
+    kept = factor_dedup.remove_repeats(read_columns(spark, base_dir, "documents", "doc_id", "text"))
+    words = F.trim(F.regexp_replace(F.coalesce("repeats.text", F.lit("")), WORD_BREAK, " "))
+    return kept.select("doc_id", "repeats.n_words", "repeats.n_removed", sha256(words).alias("kept_sha256"))
+
+
+def repeated_bytes(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Remove all occurrences of repeated 200-byte strings, and digest the bytes that stay."""
+    kept = suffix_dedup.remove_repeated_strings(read_columns(spark, base_dir, "documents", "doc_id", "text"))
+    return kept.select("doc_id", "n_bytes", "n_removed", "n_spans", sha256(F.col("kept")).alias("kept_sha256"))
