@@ -20,16 +20,35 @@ _WHOLE = r"^-?[0-9]+$"
 _DIGITS = r"^[0-9]+$"
 
 
+def _wrapped(value: Column) -> Column:
+    """The text as the members of a JSON array, so that text after an object shows."""
+    return F.try_parse_json(F.concat(F.lit("["), value, F.lit("]")))
+
+
+def is_one_object(value: Column) -> Column:
+    """True when a text is exactly one JSON object: no text after it, no second value."""
+    array = _wrapped(value)
+    return F.coalesce(
+        F.schema_of_variant(array).startswith("ARRAY<OBJECT") & F.try_variant_get(array, "$[1]", "variant").isNull(),
+        F.lit(False))
+
+
+def is_text_member(value: Column, name: str) -> Column:
+    """True when a top-level member of a JSON object is a text, not a number or an object."""
+    member = F.try_variant_get(_wrapped(value), f"$[0].{name}", "variant")
+    return F.coalesce(F.schema_of_variant(member) == "STRING", F.lit(False))
+
+
 def decode_json(value: Column, schema: StructType) -> Column:
-    """Parse JSON text into ``schema``; malformed or non-object text fills the
-    corrupt-record member instead of raising."""
-    return F.from_json(value, schema, {"columnNameOfCorruptRecord": CORRUPT, "mode": "PERMISSIVE"})
+    """Parse a JSON object into ``schema``; null for any other text.  A member of
+    another type than the schema's is null and leaves the others alone."""
+    return F.when(is_one_object(value),
+                  F.from_json(value, schema, {"columnNameOfCorruptRecord": CORRUPT, "mode": "PERMISSIVE"}))
 
 
 def is_json_object(parsed: Column) -> Column:
-    """True when the parsed text was a JSON object (not null, not malformed,
-    not an array or scalar)."""
-    return parsed.isNotNull() & parsed.getField(CORRUPT).isNull()
+    """True when ``decode_json`` found a JSON object."""
+    return parsed.isNotNull()
 
 
 def is_nonempty_object_text(text: Column) -> Column:

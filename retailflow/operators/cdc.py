@@ -19,6 +19,7 @@ from retailflow.functions.parse import (
     decode_json,
     digits_number,
     is_json_object,
+    is_text_member,
     is_nonempty_object_text,
     text_date,
     text_time,
@@ -36,7 +37,7 @@ def decode_envelopes(records: DataFrame, batched: bool = False) -> DataFrame:
     env = decode_json(F.col("value"), schema)
     ok = F.coalesce(is_json_object(F.col("_env")), F.lit(False))
     return records.withColumn("_env", env).withColumn(
-        "decodable", ok & F.col("_env.table").isNotNull() & F.col("_env.type").isNotNull()
+        "decodable", ok & is_text_member(F.col("value"), "table") & is_text_member(F.col("value"), "type")
     )
 
 

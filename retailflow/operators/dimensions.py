@@ -9,7 +9,6 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from retailflow.functions.joins import bounded_broadcast
 
 # Default labels of the age bands and genders.
 AGE_BANDS = ("under_20", "20_to_30", "over_30")
@@ -73,9 +72,9 @@ def denormalize_sku(skus: DataFrame, spus: DataFrame, trademarks: DataFrame, cat
     ``categories`` ``(id, name)``.  Left joins: a miss keeps the SKU with nulls.
     The three lookups are catalogue-sized and broadcast after a bounded count.
     """
-    tm = bounded_broadcast(trademarks.select("tm_key", "tm_name"))
-    cat = bounded_broadcast(categories.select(F.col("id").alias("_cat_id"), F.col("name").alias("category3_name")))
-    spu = bounded_broadcast(spus.select(F.col("id").alias("_spu_id"), "spu_name"))
+    tm = trademarks.select("tm_key", "tm_name")
+    cat = categories.select(F.col("id").alias("_cat_id"), F.col("name").alias("category3_name"))
+    spu = spus.select(F.col("id").alias("_spu_id"), "spu_name")
     return (
         skus.join(tm, skus["tm_id"].cast("string") == tm["tm_key"], "left")
         .join(cat, skus["category3_id"] == cat["_cat_id"], "left")
@@ -117,7 +116,7 @@ def tag_holidays(holidays: DataFrame, workdays: Sequence[int] = (2, 3, 4, 5, 6))
     """
     years = holidays.where(F.col("year_id").isNotNull()).select(F.col("year_id").alias("year")).distinct()
     cal = calendar(years, workdays).drop("holiday_id")
-    ranges = bounded_broadcast(holidays.where(
+    ranges = (holidays.where(
         F.col("year_id").isNotNull() & F.col("start_date_id").isNotNull() & F.col("end_date_id").isNotNull()
     ).select("year_id", "holiday_id", "start_date_id", "end_date_id"))
     cond = (cal["year"] == ranges["year_id"]) & cal["date_id"].between(ranges["start_date_id"], ranges["end_date_id"])

@@ -10,7 +10,6 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from retailflow import schemas
-from retailflow.functions.joins import bounded_broadcast
 from retailflow.functions.money import from_cents, rounded_share_cents, to_cents
 from retailflow.functions.parse import digits_number, two_digit_hour
 from retailflow.operators.dimensions import DEFAULT_AS_OF, age_band, age_years, gender_label
@@ -72,24 +71,22 @@ def province_lookup(provinces: DataFrame) -> DataFrame:
 
 
 def enrich_province(orders: DataFrame, provinces: DataFrame) -> DataFrame:
-    """Add province name, area code and ISO code (left join, broadcast lookup)."""
-    p = bounded_broadcast(province_lookup(provinces))
+    """Add province name, area code and ISO code (left join)."""
+    p = province_lookup(provinces)
     return orders.join(p, orders["province_id"].cast("bigint") == p["_prov_id"], "left").drop("_prov_id")
 
 
 def enrich_user(orders: DataFrame, users: DataFrame, as_of: dt.date | str = DEFAULT_AS_OF) -> DataFrame:
     """Add ``user_age_group`` and ``user_gender`` (left join on user id).
 
-    Users grow with the data, so the lookup is broadcast only under the
-    bounded count; otherwise it is a shuffle join whose hot buyer keys
-    adaptive execution splits.
+    Users grow with the data: Spark picks the join by their size in bytes, and
+    adaptive execution splits the hot buyers of a shuffle join.
     """
     prof = users.select(
         F.col("id").alias("_user_id"),
         age_band(age_years(F.col("birthday"), as_of)).alias("user_age_group"),
         gender_label(F.col("gender")).alias("user_gender"),
     )
-    prof = bounded_broadcast(prof)
     return orders.join(prof, orders["user_id"] == prof["_user_id"], "left").drop("_user_id")
 
 
@@ -112,7 +109,7 @@ def valid_quantity_lines(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
 
 def enrich_lines(lines: DataFrame, skus: DataFrame) -> DataFrame:
     """Add SPU, brand and category ids and names from the denormalised SKUs."""
-    s = bounded_broadcast(skus.select(
+    s = (skus.select(
         F.col("id").alias("_sku_id"), "spu_id", "tm_id", "category3_id", "spu_name", "tm_name", "category3_name"
     ))
     return lines.join(s, lines["sku_id"] == s["_sku_id"], "left").drop("_sku_id")

@@ -117,19 +117,16 @@ METRIC_NAMES = {"dau": "Active devices", "new_mid": "New devices", "order_amount
 def headline_totals(dau: DataFrame, new: DataFrame, revenue: DataFrame) -> DataFrame:
     """Three rows per day (active devices, new devices, revenue); missing is 0.
 
-    Built by unioning the three daily metrics in long form and pivoting the
-    day set out of them, so no day is lost and no pairs are formed.
+    The daily metrics are united in long form and grouped once, so no day is lost,
+    the null day of undated orders included.
     """
-    parts = [
-        dau.select("dt", F.lit("dau").alias("id"), F.col("dau").cast(AMOUNT).alias("value")),
-        new.select("dt", F.lit("new_mid").alias("id"), F.col("new_mid").cast(AMOUNT).alias("value")),
-        revenue.select("dt", F.lit("order_amount").alias("id"), F.col("order_amount").cast(AMOUNT).alias("value")),
-    ]
-    long = parts[0].unionByName(parts[1]).unionByName(parts[2])
-    days = long.select("dt").distinct()
-    axis = days.select("dt", F.explode(F.array(*[F.lit(k) for k in METRIC_NAMES])).alias("id"))
-    names = F.create_map(*[x for k, v in METRIC_NAMES.items() for x in (F.lit(k), F.lit(v))])
-    summed = long.groupBy("dt", "id").agg(F.sum("value").alias("value"))
-    return axis.join(summed, ["dt", "id"], "left").select(
-        "dt", "id", names[F.col("id")].alias("name"), F.coalesce("value", F.lit(0)).cast(AMOUNT).alias("value")
-    )
+    long = None
+    for frame, key in ((dau, "dau"), (new, "new_mid"), (revenue, "order_amount")):
+        part = frame.select("dt", F.lit(key).alias("id"), F.col(key).cast(AMOUNT).alias("value"))
+        long = part if long is None else long.unionByName(part)
+    days = long.groupBy("dt").agg(*[F.sum(F.when(F.col("id") == key, F.col("value"))).alias(key) for key in METRIC_NAMES])
+    metrics = F.array(*[
+        F.struct(F.lit(key).alias("id"), F.lit(name).alias("name"),
+                 F.coalesce(F.col(key), F.lit(0)).cast(AMOUNT).alias("value"))
+        for key, name in METRIC_NAMES.items()])
+    return days.select("dt", F.explode(metrics).alias("metric")).select("dt", "metric.*")

@@ -3,13 +3,11 @@
 All times in the warehouse are UTC: dates, hours and parsed text times follow
 the session time zone, so jobs pin it.  Written state (snapshots, streaming
 checkpoints, job outputs) lives under the folder the cluster names in
-``spark.checkpoint.dir``; a private folder is created only when that setting
-is absent, as in local runs and tests.
+``spark.checkpoint.dir``.
 """
 
 from __future__ import annotations
 
-import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -26,18 +24,14 @@ def use_utc(spark: SparkSession) -> None:
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder for checkpoints and written tables.
 
-    Reads ``spark.checkpoint.dir`` (or the directory set on the context); when
-    neither is set, sets a fresh private folder, which is only suitable for a
-    single-machine session.
+    It is the context's checkpoint folder or ``spark.checkpoint.dir``; jobs that write
+    tables need one that all executors share, so there is no local substitute.
     """
     sc = spark.sparkContext
-    root = sc.getCheckpointDir() if hasattr(sc, "getCheckpointDir") else None
+    root = (sc.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None)
+            or sc.getConf().get("spark.checkpoint.dir", None))
     if not root:
-        root = spark.conf.get("spark.checkpoint.dir", None) or sc.getConf().get("spark.checkpoint.dir", None)
-    if not root:
-        root = tempfile.mkdtemp(prefix="retailflow-")
-        sc.setCheckpointDir(root)
-        return root
+        raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
     if sc.getCheckpointDir() is None:
         sc.setCheckpointDir(root)
     return root.rstrip("/")

@@ -4,9 +4,6 @@
   (dynamic partition overwrite), so a backfill of some days leaves the rest.
 * ``commit_batch`` writes a micro-batch's rows under its batch id with
   overwrite, so a replayed batch replaces its own earlier attempt.
-* ``publish_snapshot`` / ``latest_snapshot`` keep a keyed current-state table
-  as numbered snapshots: a new version is written beside the one being read
-  and a small pointer is moved last.
 """
 
 from __future__ import annotations
@@ -34,28 +31,6 @@ def commit_batch(df: DataFrame, path: str, batch_id: int) -> None:
     df.write.mode("overwrite").parquet(f"{path}/batch={batch_id}")
 
 
-def publish_snapshot(df: DataFrame, path: str, version: int) -> None:
-    """Write version ``version`` of a keyed table, then point readers at it."""
-    df.write.mode("overwrite").parquet(f"{path}/v={version}")
-    spark = df.sparkSession
-    spark.createDataFrame([(version,)], "version long").coalesce(1).write.mode("overwrite").parquet(f"{path}/_latest")
-
-
-def latest_version(spark: SparkSession, path: str) -> int | None:
-    """The published version of a snapshot table, or None before the first."""
-    try:
-        row = spark.read.parquet(f"{path}/_latest").agg(F.max("version")).first()
-    except AnalysisException:
-        return None
-    return None if row is None else row[0]
-
-
-def latest_snapshot(spark: SparkSession, path: str) -> DataFrame | None:
-    """The published version of a snapshot table, or None before the first."""
-    v = latest_version(spark, path)
-    return None if v is None else spark.read.parquet(f"{path}/v={v}")
-
-
 # --- keyed tables as per-batch deltas, merged on read -------------------------
 #
 # A streaming job appends each micro-batch's changes under ``batch=<id>``

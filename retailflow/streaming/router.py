@@ -1,8 +1,8 @@
 """Streaming routers for the two change-feed formats.
 
-Records are deduplicated on their offset inside an event-time watermark on
-arrival time (copies are identical rows, so they share it), then routed by the
-same stateless operators as the batch form.  The Parquet sink partitions rows
+Records are deduplicated on their offset, then routed by the same stateless
+operators as the batch form.  No watermark is set: a record that arrives long
+after newer ones is routed like any other.  The Parquet sink partitions rows
 by topic and commits files with the query's progress, so a restart neither
 loses nor repeats a row; undecodable records go to a quarantine sink.
 """
@@ -18,13 +18,14 @@ from retailflow import schemas
 from retailflow.operators import cdc
 from retailflow.streaming.runner import finish, start
 
-DEDUP_DELAY = "1 hour"
 
+def dedup_records(records: DataFrame, key: Sequence[str]) -> DataFrame:
+    """Drop redelivered copies of a record (same key), however late they come.
 
-def dedup_records(records: DataFrame, key: Sequence[str], time_col: str = "received_at",
-                  delay: str = DEDUP_DELAY) -> DataFrame:
-    """Drop redelivered copies of a record (same key) within the watermark."""
-    return records.withWatermark(time_col, delay).dropDuplicatesWithinWatermark(list(key))
+    The state holds every key seen (some 50 bytes each); for a feed that runs for long,
+    keep it on disk with the RocksDB state store.
+    """
+    return records.dropDuplicates(list(key))
 
 
 def route_row_stream(records: DataFrame, out_path: str, checkpoint: str, available_now: bool = True,
