@@ -126,9 +126,9 @@ def merge_shards(strings: list[np.ndarray]) -> list[np.ndarray]:
             for distinct, back in own]
 
 
-def border_repeats(rows: pd.DataFrame, length: int) -> pd.DataFrame:
+def border_repeats(rows: pd.DataFrame, length: int, shard_bytes: int) -> pd.DataFrame:
     """Repeated strings among segments (``doc_id``, ``first``, ``segment``): ``doc_id``, ``start``, ``end``."""
-    shard = (rows["segment"].map(len).cumsum() // SHARD_BYTES).to_numpy()
+    shard = (rows["segment"].map(len).cumsum() // shard_bytes).to_numpy()
     parts = [rows[shard == k] for k in np.unique(shard)]
     found, strings = [], []
     for part in parts:
@@ -144,7 +144,8 @@ def border_repeats(rows: pd.DataFrame, length: int) -> pd.DataFrame:
     return pd.DataFrame({"doc_id": out["doc_id"], "start": out["start"], "end": out["start"] + length})
 
 
-def repeated_strings(docs: DataFrame, length: int = LENGTH, grain: int = GRAIN) -> DataFrame:
+def repeated_strings(docs: DataFrame, length: int = LENGTH, grain: int = GRAIN,
+                     shard_bytes: int = SHARD_BYTES) -> DataFrame:
     """Byte spans made of strings that occur more than once: ``doc_id``, ``start``, ``end``; they may overlap."""
 
     def cut(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -164,7 +165,7 @@ def repeated_strings(docs: DataFrame, length: int = LENGTH, grain: int = GRAIN)
     def searched(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         rows = list(frames)
         if rows:
-            yield border_repeats(pd.concat(rows), length)
+            yield border_repeats(pd.concat(rows), length, shard_bytes)
 
     known = docs.where("doc_id is not null").select("doc_id", "text")
     blocks = stored(known.mapInPandas(cut, "label long, content long, doc_id long, first int, last int"), "blocks")
@@ -184,7 +185,7 @@ def repeated_strings(docs: DataFrame, length: int = LENGTH, grain: int = GRAIN)
     return whole.unionByName(dealt.mapInPandas(searched, "doc_id long, start long, end long"))
 
 
-def remove_repeated_strings(docs: DataFrame) -> DataFrame:
+def remove_repeated_strings(docs: DataFrame, shard_bytes: int = SHARD_BYTES) -> DataFrame:
     """Every document without the 200-byte strings that also start anywhere else.
 
     Strings are judged on the UTF-8 bytes of the input and never cross documents; all
@@ -194,7 +195,7 @@ def remove_repeated_strings(docs: DataFrame) -> DataFrame:
     texts are empty.  Rows without an id are not searched; rows with an equal id are
     copies of each other.
     """
-    spans = repeated_strings(docs).groupBy("doc_id").agg(F.collect_set(F.struct("start", "end")).alias("spans"))
+    spans = repeated_strings(docs, shard_bytes=shard_bytes).groupBy("doc_id").agg(F.collect_set(F.struct("start", "end")).alias("spans"))
 
     def cut(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for frame in frames:
