@@ -9,7 +9,7 @@ a block, the 50-word windows at that factor's border are looked up one by one.
 from __future__ import annotations
 
 import re
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pandas as pd
@@ -24,12 +24,17 @@ GRAIN = 10
 BREAKS = re.compile(rb"[ \t-\r]+")
 
 
-def index_blocks(docs: DataFrame, length: int, grain: int) -> DataFrame:
+def word_units(raw: bytes) -> np.ndarray:
+    return hash_words(raw.split())
+
+
+def index_blocks(docs: DataFrame, length: int, grain: int,
+                 units: Callable[[bytes], np.ndarray] = word_units) -> DataFrame:
     """Every block of every text: ``label``, ``content``, ``doc_id``, ``first``, ``last``."""
 
     def cut(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for frame in frames:
-            found = [cut_blocks(hash_words(utf8(t).split()), length, grain) for t in frame["text"]]
+            found = [cut_blocks(units(utf8(t)), length, grain) for t in frame["text"]]
             yield pd.DataFrame({
                 "label": np.concatenate([b.label for b in found]).view(np.int64),
                 "content": np.concatenate([b.content for b in found]).view(np.int64),

@@ -16,8 +16,9 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from retailflow.llm.blocks import covered, cut_blocks, prefix_sums, run_hashes
+from retailflow.llm.blocks import covered, prefix_sums, run_hashes
 from retailflow.llm.common import stored, utf8
+from retailflow.llm.factor_dedup import index_blocks
 
 LENGTH = 200
 GRAIN = 32
@@ -148,13 +149,6 @@ def repeated_strings(docs: DataFrame, length: int = LENGTH, grain: int = GRAIN,
                      shard_bytes: int = SHARD_BYTES) -> DataFrame:
     """Byte spans made of strings that occur more than once: ``doc_id``, ``start``, ``end``; they may overlap."""
 
-    def cut(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for frame in frames:
-            for doc_id, text in zip(frame["doc_id"], frame["text"]):
-                found = cut_blocks(byte_units(utf8(text)), length, grain)
-                yield pd.DataFrame({"label": found.label.view(np.int64), "content": found.content.view(np.int64),
-                                    "doc_id": doc_id, "first": found.first, "last": found.last})
-
     def segments(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for frame in frames:
             rows = [(b["label"], doc_id, b["first"], raw[b["first"]:b["last"] + length])
@@ -168,7 +162,7 @@ def repeated_strings(docs: DataFrame, length: int = LENGTH, grain: int = GRAIN,
             yield border_repeats(pd.concat(rows), length, shard_bytes)
 
     known = docs.where("doc_id is not null").select("doc_id", "text")
-    blocks = stored(known.mapInPandas(cut, "label long, content long, doc_id long, first int, last int"), "blocks")
+    blocks = stored(index_blocks(known, length, grain, byte_units), "blocks")
     labels = blocks.groupBy("label").agg(F.count("*").alias("n"),
                                          (F.min("content") != F.max("content")).alias("varied"))
     shared = stored(blocks.join(labels.where("n > 1").select("label", "varied"), "label"), "shared-blocks")
