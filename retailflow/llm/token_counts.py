@@ -17,7 +17,8 @@ from pyspark.sql import functions as F
 from retailflow.llm.pieces import Splitter
 
 # Piece counts that a worker keeps from one batch to the next (about 100 bytes each).
-KEPT_PIECES = 500_000
+KEPT_PIECES = 200_000
+ENCODED_AT_ONCE = 2_000
 
 
 class PieceCounter:
@@ -32,8 +33,10 @@ class PieceCounter:
         if len(self.known) > KEPT_PIECES:
             self.known = {}
         new = list(distinct - self.known.keys())
-        encoded = self.splitter.tokenizer.encode_batch_fast(new, add_special_tokens=False)
-        self.known.update(zip(new, map(len, encoded)))
+        for start in range(0, len(new), ENCODED_AT_ONCE):  # an encoding is far larger than its count
+            part = new[start:start + ENCODED_AT_ONCE]
+            encoded = self.splitter.tokenizer.encode_batch_fast(part, add_special_tokens=False)
+            self.known.update(zip(part, map(len, encoded)))
 
     def totals(self, texts: list[str | None]) -> list[int]:
         """Tokens of each text."""
