@@ -2,7 +2,7 @@
 
 A text is a sequence of units (words or bytes).  Each *window* of ``length`` units
 is labelled with the smallest hash among its runs of ``grain`` units; neighbouring
-windows with the same run as their label form a block.  Labels and blocks depend on the text
+windows with the same label form a block.  Labels and blocks depend on the text
 inside the windows only, so a passage is cut the same way wherever it stands, and
 equal windows always lie in blocks of the same label.
 """
@@ -18,12 +18,16 @@ BASE = 0x9E3779B97F4A7C15 | 1
 
 
 class Blocks(NamedTuple):
-    """Label, content hash, and first and last window start of each block."""
+    """Label, content hash, and first and last window start of each block.
+
+    ``inner`` marks rows that stand for windows known to repeat inside their text.
+    """
 
     label: np.ndarray
     content: np.ndarray
     first: np.ndarray
     last: np.ndarray
+    inner: np.ndarray
 
 
 @lru_cache(maxsize=1)
@@ -74,16 +78,34 @@ def window_labels(sums: np.ndarray, length: int, grain: int) -> tuple[np.ndarray
     return least_ahead(run_hashes(sums, grain), length - grain + 1)
 
 
-def cut_blocks(units: np.ndarray, length: int, grain: int) -> Blocks:
-    """All blocks of a text."""
+def cut_blocks(units: np.ndarray, length: int, grain: int, distinct: bool = False) -> Blocks:
+    """All blocks of a text.
+
+    A text that repeats one short run has one label throughout and is a single block.
+    With ``distinct`` it is cut wherever the label's run stands at a new place, so that no
+    block holds a window twice.
+    """
     sums = prefix_sums(units)
     labels, place = window_labels(sums, length, grain)
     if not len(labels):
-        return Blocks(*(np.zeros(0, dtype=t) for t in ("u8", "u8", "i8", "i8")))
-    first = np.flatnonzero(np.append(True, place[1:] != place[:-1]))
+        return Blocks(*(np.zeros(0, dtype=t) for t in ("u8", "u8", "i8", "i8", "?")))
+    mark = place if distinct else labels
+    first = np.flatnonzero(np.append(True, mark[1:] != mark[:-1]))
     last = np.append(first[1:], len(labels)) - 1
     content = span_hashes(sums, first, last + length) + (last - first).astype(np.uint64)
-    return Blocks(labels[first], content, first, last)
+    return Blocks(labels[first], content, first, last, np.zeros(len(first), dtype=bool))
+
+
+def fold_copies(blocks: Blocks) -> Blocks:
+    """One of the equal blocks of a text, followed by an ``inner`` row per run of blocks that have an equal."""
+    _, once, which, times = np.unique(blocks.content, return_index=True, return_inverse=True, return_counts=True)
+    if len(once) == len(which):
+        return blocks
+    edge = np.diff((times[which] > 1).astype(np.int8), prepend=0, append=0)
+    first, last = blocks.first[edge[:-1] == 1], blocks.last[edge[1:] == -1]
+    none = np.zeros(len(first), dtype=np.uint64)
+    inner = Blocks(none, none, first, last, np.ones(len(first), dtype=bool))
+    return Blocks(*(np.concatenate([part[once], more]) for part, more in zip(blocks, inner)))
 
 
 def covered(starts: np.ndarray, ends: np.ndarray, size: int) -> np.ndarray:

@@ -16,7 +16,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from retailflow.llm.blocks import covered, cut_blocks, prefix_sums, run_hashes, window_labels
+from retailflow.llm.blocks import Blocks, covered, cut_blocks, prefix_sums, run_hashes, window_labels
 from retailflow.llm.common import hash_words, stored, utf8
 
 LENGTH = 50
@@ -24,29 +24,25 @@ GRAIN = 10
 BREAKS = re.compile(rb"[ \t-\r]+")
 
 
-def word_units(raw: bytes) -> np.ndarray:
-    return hash_words(raw.split())
-
-
-def index_blocks(docs: DataFrame, length: int, grain: int,
-                 units: Callable[[bytes], np.ndarray] = word_units) -> DataFrame:
-    """Every block of every text: ``label``, ``content``, ``doc_id``, ``first``, ``last``."""
+def index_blocks(docs: DataFrame, blocks_of: Callable[[bytes], Blocks]) -> DataFrame:
+    """The blocks of every text: ``label``, ``content``, ``doc_id``, ``first``, ``last``, ``inner``."""
 
     def cut(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for frame in frames:
-            found = [cut_blocks(units(utf8(t)), length, grain) for t in frame["text"]]
+            found = [blocks_of(utf8(t)) for t in frame["text"]]
             yield pd.DataFrame({
                 "label": np.concatenate([b.label for b in found]).view(np.int64),
                 "content": np.concatenate([b.content for b in found]).view(np.int64),
                 "doc_id": np.repeat(frame["doc_id"].to_numpy(), [len(b.label) for b in found]),
-                "first": np.concatenate([b.first for b in found]), "last": np.concatenate([b.last for b in found])})
+                "first": np.concatenate([b.first for b in found]), "last": np.concatenate([b.last for b in found]),
+                "inner": np.concatenate([b.inner for b in found])})
 
     return (docs.where("doc_id is not null").select("doc_id", "text")
-            .mapInPandas(cut, "label long, content long, doc_id long, first int, last int"))
+            .mapInPandas(cut, "label long, content long, doc_id long, first int, last int, inner boolean"))
 
 
 def border_windows(docs: DataFrame, borders: DataFrame, length: int, grain: int) -> DataFrame:
-    """The windows of the given blocks: ``label``, ``window`` (hash), ``doc_id``, ``at``."""
+    """The windows of the given blocks: ``label``, ``window`` (hash), ``doc_id``, ``at`` (all its places in the text)."""
 
     def listed(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for frame in frames:
@@ -55,12 +51,16 @@ def border_windows(docs: DataFrame, borders: DataFrame, length: int, grain: int)
                 labels, hashes = window_labels(sums, length, grain)[0], run_hashes(sums, length)
                 at = np.flatnonzero(covered(np.array([s["first"] for s in spans]),
                                             np.array([s["last"] for s in spans]) + 1, len(labels)))
-                yield pd.DataFrame({"label": labels[at].view(np.int64), "window": hashes[at].view(np.int64),
-                                    "doc_id": doc_id, "at": at})
+                if not len(at):
+                    continue
+                at = at[np.argsort(hashes[at], kind="stable")]
+                new = np.flatnonzero(np.append(True, hashes[at[1:]] != hashes[at[:-1]]))
+                yield pd.DataFrame({"label": labels[at[new]].view(np.int64), "window": hashes[at[new]].view(np.int64),
+                                    "doc_id": doc_id, "at": np.split(at, new[1:])})
 
     spans = borders.groupBy("doc_id").agg(F.collect_list(F.struct("first", "last")).alias("spans"))
     return (docs.select("doc_id", "text").join(spans, "doc_id")
-            .mapInPandas(listed, "label long, window long, doc_id long, at int"))
+            .mapInPandas(listed, "label long, window long, doc_id long, at array<int>"))
 
 
 def repeated_factors(docs: DataFrame, length: int = LENGTH, grain: int = GRAIN) -> DataFrame:
@@ -68,20 +68,26 @@ def repeated_factors(docs: DataFrame, length: int = LENGTH, grain: int = GRAIN)
 
     ``source`` is the earliest document with the factor; spans of a document may overlap.
     """
-    blocks = stored(index_blocks(docs, length, grain), "blocks")
+    blocks = stored(index_blocks(docs, lambda raw: cut_blocks(hash_words(raw.split()), length, grain))
+                    .drop("inner"), "blocks")
+    # What is joined back is written first: adaptive execution splits a label with very many
+    # rows only where the joined stage does not aggregate too.
     labels = blocks.groupBy("label").agg(F.min("doc_id").alias("low"), F.max("doc_id").alias("high"),
                                          (F.min("content") != F.max("content")).alias("varied"))
-    shared = stored(blocks.join(labels.where("low < high").select("label", "varied"), "label"), "shared-blocks")
-    sources = shared.groupBy("label", "content").agg(F.min("doc_id").alias("source"))
+    labels = stored(labels.where("low < high").select("label", "varied"), "shared-labels")
+    shared = stored(blocks.join(labels, "label"), "shared-blocks")
+    sources = stored(shared.groupBy("label", "content").agg(F.min("doc_id").alias("source")), "sources")
     known = stored(shared.join(sources, ["label", "content"]), "known-blocks")
     factors = known.where("source < doc_id").select(
         "doc_id", F.col("first").alias("start"), (F.col("last") + length).alias("end"), "source")
 
     # Later copies of a block add nothing to the index, so only its first document lists its windows.
     windows = stored(border_windows(docs, known.where("varied and source = doc_id"), length, grain), "border-windows")
-    earliest = windows.groupBy("label", "window").agg(F.min("doc_id").alias("source"))
-    borders = windows.join(earliest, ["label", "window"]).where("source < doc_id").select(
-        "doc_id", F.col("at").alias("start"), (F.col("at") + length).alias("end"), "source")
+    earliest = stored(windows.groupBy("label", "window").agg(F.min("doc_id").alias("source"), F.max("doc_id").alias("high"))
+                      .where("source < high").drop("high"), "known-windows")
+    borders = (windows.join(earliest, ["label", "window"]).where("source < doc_id")
+               .select("doc_id", F.explode("at").alias("start"), "source")
+               .select("doc_id", "start", (F.col("start") + length).alias("end"), "source"))
     return factors.unionByName(borders)
 
 

@@ -1,7 +1,7 @@
 """Repeated byte strings removed with suffix arrays.
 
 Blocks of text that occur once under their label are ruled out first, and copies of
-a block are folded.  What is left (the borders of repeated passages) is dealt to
+a block are folded, first within their text, then across texts.  What is left (the borders of repeated passages) is dealt to
 tasks by label and cut into shards.  Each shard gets a suffix array by
 Larsson-Sadakane refinement and its common prefixes by Kasai's method; the strings of
 different shards are merged by binary search.
@@ -16,7 +16,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from retailflow.llm.blocks import covered, prefix_sums, run_hashes
+from retailflow.llm.blocks import covered, cut_blocks, fold_copies, prefix_sums, run_hashes
 from retailflow.llm.common import stored, utf8
 from retailflow.llm.factor_dedup import index_blocks
 
@@ -162,13 +162,18 @@ def repeated_strings(docs: DataFrame, length: int = LENGTH, grain: int = GRAIN,
             yield border_repeats(pd.concat(rows), length, shard_bytes)
 
     known = docs.where("doc_id is not null").select("doc_id", "text")
-    blocks = stored(index_blocks(known, length, grain, byte_units), "blocks")
+    index = stored(index_blocks(known, lambda raw: fold_copies(
+        cut_blocks(byte_units(raw), length, grain, distinct=True))), "blocks")
+    blocks = index.where("not inner").drop("inner")
     labels = blocks.groupBy("label").agg(F.count("*").alias("n"),
                                          (F.min("content") != F.max("content")).alias("varied"))
-    shared = stored(blocks.join(labels.where("n > 1").select("label", "varied"), "label"), "shared-blocks")
+    labels = stored(labels.where("n > 1").select("label", "varied"), "shared-labels")
+    shared = stored(blocks.join(labels, "label"), "shared-blocks")
     copies = shared.groupBy("label", "content").agg(
         F.count("*").alias("n"), F.min(F.struct("doc_id", "first", "last")).alias("b"), F.max("varied").alias("varied"))
+    copies = stored(copies.where("n > 1 or varied"), "copies")
     whole = (shared.join(copies.where("n > 1").select("label", "content"), ["label", "content"])
+             .select("doc_id", "first", "last").unionByName(index.where("inner").select("doc_id", "first", "last"))
              .select("doc_id", F.col("first").cast("long").alias("start"),
                      (F.col("last") + length).cast("long").alias("end")))
 
@@ -189,7 +194,8 @@ def remove_repeated_strings(docs: DataFrame, shard_bytes: int = SHARD_BYTES) ->
     texts are empty.  Rows without an id are not searched; rows with an equal id are
     copies of each other.
     """
-    spans = repeated_strings(docs, shard_bytes=shard_bytes).groupBy("doc_id").agg(F.collect_set(F.struct("start", "end")).alias("spans"))
+    spans = repeated_strings(docs, shard_bytes=shard_bytes).groupBy("doc_id").agg(
+        F.collect_set(F.struct("start", "end")).alias("spans"))
 
     def cut(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for frame in frames:

@@ -30,6 +30,7 @@ def texts() -> dict[int, str | None]:
             body[len(body) // 2] = "changed"
         found[k] = ("\n " if k % 5 == 0 else " ").join(body)
     found[60] = found[30]
+    found |= {61: "same " * 120, 62: "other start " + "same " * 90, 63: "ab" * 150, 64: "one more " + "ab" * 130}
     return found
 
 
