@@ -173,6 +173,16 @@ def order_wide(headers: DataFrame, lines: DataFrame) -> DataFrame:
     return allocate_payment(join_order_lines(headers, lines)).select(*schemas.ORDER_WIDE_COLUMNS)
 
 
+def current_facts(deltas: DataFrame) -> DataFrame:
+    """One row per day and order line: the one of the latest batch, taken whole.
+
+    Its result can be united with later batches and reduced again.
+    """
+    rest = [c for c in deltas.columns if c not in ("dt", "order_detail_id")]
+    latest = deltas.groupBy("dt", "order_detail_id").agg(F.max_by(F.struct(*rest), "batch_id").alias("row"))
+    return latest.select("dt", "order_detail_id", "row.*").select(*deltas.columns)
+
+
 def unpaid_orders(orders: DataFrame) -> DataFrame:
     """Orders whose status is exactly unpaid."""
     return orders.where(F.col("order_status") == UNPAID)

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from retailflow.operators.logs import first_start_hour
@@ -34,6 +34,33 @@ def new_devices(starts: DataFrame) -> DataFrame:
     return days.join(counts, "dt", "left").select("dt", F.coalesce("new_mid", F.lit(0)).cast("bigint").alias("new_mid"))
 
 
+def device_retention(starts: DataFrame) -> DataFrame:
+    """How many of each day's new devices are active on each later day.
+
+    ``day_number`` 0 is the first day itself; days without a returning device have no row.
+    """
+    active = starts.select("mid", "dt").distinct()
+    first = F.min("dt").over(Window.partitionBy("mid")).alias("first_dt")
+    counts = active.select("dt", first).groupBy("first_dt", F.date_diff("dt", "first_dt").alias("day_number")).agg(
+        F.count(F.lit(1)).alias("active_devices"))
+    new = F.max(F.when(F.col("day_number") == 0, F.col("active_devices"))).over(Window.partitionBy("first_dt"))
+    return counts.withColumn("new_devices", new).select(
+        "first_dt", "day_number", "new_devices", "active_devices",
+        (F.col("active_devices") / F.col("new_devices")).alias("rate"))
+
+
+def device_differences(stream: DataFrame, backfill: DataFrame) -> DataFrame:
+    """Days on which two daily active device tables hold different devices, with counts of each side."""
+    sides = stream.select("dt", "mid", F.lit(1).alias("s"), F.lit(0).alias("b")).unionByName(
+        backfill.select("dt", "mid", F.lit(0).alias("s"), F.lit(1).alias("b")))
+    devices = sides.groupBy("dt", "mid").agg(F.max("s").alias("s"), F.max("b").alias("b"))
+    return devices.groupBy("dt").agg(
+        F.sum("s").alias("stream_devices"), F.sum("b").alias("backfill_devices"),
+        F.count_if(F.col("s") < F.col("b")).alias("missing_devices"),
+        F.count_if(F.col("s") > F.col("b")).alias("extra_devices"),
+    ).where("missing_devices + extra_devices > 0")
+
+
 def hour_compare(hourly: DataFrame, days: DataFrame, value: str, zero) -> DataFrame:
     """Each day's hourly ``value`` beside the same hour of the day before, on a
     24-hour axis (missing as 0).  The axis is generated per day, not joined."""

@@ -53,6 +53,11 @@ def new_devices(spark: SparkSession, base_dir: str) -> DataFrame:
     return reports.new_devices(start_logs(spark, base_dir))
 
 
+def device_retention(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Returning devices per first day and day since."""
+    return reports.device_retention(start_logs(spark, base_dir))
+
+
 def dau_hour_compare(spark: SparkSession, base_dir: str) -> DataFrame:
     """Hourly active devices beside the same hour of the day before."""
     starts = start_logs(spark, base_dir).select("dt", "mid", "ts")
@@ -111,6 +116,16 @@ days as (select distinct dt from starts)
 select d.dt, count(f.mid) as new_mid from days d left join first_day f on f.dt = d.dt group by d.dt
 """
 
+DEVICE_RETENTION_SQL = VALID_START_LOGS_SQL + """
+, active as (select distinct mid, dt from starts),
+first_day as (select mid, min(dt) as first_dt from active group by mid),
+new as (select first_dt, count(*) as n from first_day group by first_dt)
+select f.first_dt, date_diff('day', f.first_dt, a.dt) as day_number, any_value(n.n) as new_devices,
+       count(*) as active_devices, count(*) / any_value(n.n) as rate
+from active a join first_day f on f.mid = a.mid join new n on n.first_dt = f.first_dt
+group by 1, 2
+"""
+
 DAU_HOUR_COMPARE_SQL = VALID_START_LOGS_SQL + """
 , firsts as (select dt, mid, min(ts) as ts from starts group by dt, mid),
 hourly as (

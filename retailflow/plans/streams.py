@@ -13,7 +13,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from retailflow import schemas
-from retailflow.operators import dimensions
+from retailflow.operators import dimensions, reports
+from retailflow.plans import logs as log_plans
 from retailflow.session import run_folder, use_utc
 from retailflow.sources.streams import change_stream, table_glob, app_log_stream
 from retailflow.streaming import logs as log_streams
@@ -59,6 +60,11 @@ def dau_stream_load(spark: SparkSession, base_dir: str) -> DataFrame:
     return log_streams.read_dau(spark, run)
 
 
+def dau_stream_merge_check(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Days on which the streamed daily active device table and its backfill hold different devices."""
+    return reports.device_differences(dau_stream_load(spark, base_dir), log_plans.dau_info(spark, base_dir))
+
+
 def run_warehouse(spark: SparkSession, base_dir: str, parts=("orders", "lines"), name: str = "warehouse") -> Warehouse:
     """Run the change-feed warehouse job over the stored row feed."""
     use_utc(spark)

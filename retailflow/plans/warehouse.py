@@ -88,6 +88,32 @@ def order_wide_table(spark: SparkSession, base_dir: str, as_of=dimensions.DEFAUL
     return orders.order_wide(enriched_orders(spark, base_dir, as_of), enriched_lines(spark, base_dir))
 
 
+def order_wide_day(spark: SparkSession, base_dir: str, date) -> DataFrame:
+    """The wide table of one day; an order's lines share its day, so only they are allocated."""
+    headers = enriched_orders(spark, base_dir).where(F.col("create_date") == F.lit(str(date)).cast("date"))
+    return orders.order_wide(headers, enriched_lines(spark, base_dir))
+
+
+def allocated_lines(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The rows of the wide table with the columns that revenue needs, read from orders and lines alone."""
+    headers = _t(spark, base_dir, "order_info", ["id", "province_id", "create_time", "original_total_amount",
+                                                 "final_total_amount"])
+    lines = _t(spark, base_dir, "order_detail", ["id", "order_id", "sku_id", "order_price", "sku_num"])
+    good, _ = orders.valid_quantity_lines(lines)
+    return orders.allocate_payment(
+        good.withColumnsRenamed({"id": "order_detail_id", "order_price": "sku_price"})
+        .join(headers.withColumnRenamed("id", "order_id"), "order_id").withColumn("dt", F.to_date("create_time")))
+
+
+def order_wide_daily_compaction(spark: SparkSession, base_dir: str, out_path: str | None = None) -> DataFrame:
+    """Merge the wide facts that a stream appended batch by batch into one current row per
+    day and line, stored by day; only the days at hand are replaced."""
+    path = out_path or run_folder(spark, "order_wide_compacted")
+    columns = [*schemas.ORDER_WIDE_COLUMNS, "batch_id"]
+    write_by_day(orders.current_facts(_t(spark, base_dir, "order_wide_deltas", columns)), path)
+    return read_by_day(spark, path, columns)
+
+
 def order_wide_backfill(spark: SparkSession, base_dir: str, out_path: str | None = None) -> DataFrame:
     """Rebuild the day-partitioned wide fact table and read it back; only the
     rebuilt days are replaced."""
@@ -143,17 +169,17 @@ def spu_from_skus(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def revenue_total(spark: SparkSession, base_dir: str) -> DataFrame:
     """Allocated revenue per day."""
-    return reports.revenue_total(order_wide_table(spark, base_dir))
+    return reports.revenue_total(allocated_lines(spark, base_dir))
 
 
 def revenue_hourly(spark: SparkSession, base_dir: str) -> DataFrame:
     """Allocated revenue per day and hour."""
-    return reports.revenue_hourly(order_wide_table(spark, base_dir))
+    return reports.revenue_hourly(allocated_lines(spark, base_dir))
 
 
 def revenue_hour_compare(spark: SparkSession, base_dir: str) -> DataFrame:
     """Hourly revenue beside the same hour of the day before."""
-    wide = order_wide_table(spark, base_dir).select("dt", "create_time", "final_detail_amount")
+    wide = allocated_lines(spark, base_dir)
     hourly = reports.revenue_hourly(wide)
     days = wide.select("dt").distinct()
     return reports.hour_compare(hourly, days, "order_amount", F.lit(0).cast(reports.AMOUNT))
@@ -169,7 +195,8 @@ def headline_totals(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def brand_revenue_series(spark: SparkSession, base_dir: str) -> DataFrame:
     """Allocated revenue per brand in 5-second windows of order time."""
-    return reports.brand_revenue_series(order_wide_table(spark, base_dir))
+    return reports.brand_revenue_series(
+        orders.enrich_lines(allocated_lines(spark, base_dir), sku_dimension(spark, base_dir)))
 
 
 def top_brands(spark: SparkSession, base_dir: str, n: int = 10, start_time=None, end_time=None) -> DataFrame:
@@ -179,18 +206,19 @@ def top_brands(spark: SparkSession, base_dir: str, n: int = 10, start_time=None,
 
 def province_sales(spark: SparkSession, base_dir: str) -> DataFrame:
     """Units and allocated revenue per province."""
-    return reports.province_sales(order_wide_table(spark, base_dir))
+    provinces = _t(spark, base_dir, "base_province", ["id", "name", "area_code", "iso_code"])
+    return reports.province_sales(orders.enrich_province(allocated_lines(spark, base_dir), provinces))
 
 
 def sale_detail(spark: SparkSession, base_dir: str, date=DEFAULT_DAY, keyword: str = DEFAULT_KEYWORD,
                 start: int = 0, size: int = 20) -> DataFrame:
     """One page of a day's keyword-matching order lines with the match count."""
-    return search.sale_detail(order_wide_table(spark, base_dir), date, keyword, start, size)
+    return search.sale_detail(order_wide_day(spark, base_dir, date), date, keyword, start, size)
 
 
 def buyer_breakdown(spark: SparkSession, base_dir: str, date=DEFAULT_DAY, keyword: str = DEFAULT_KEYWORD) -> DataFrame:
     """Matches of a day's keyword search by buyer gender and age band."""
-    return search.buyer_breakdown(order_wide_table(spark, base_dir), date, keyword)
+    return search.buyer_breakdown(order_wide_day(spark, base_dir, date), date, keyword)
 
 
 def search_documents(spark: SparkSession, base_dir: str, text: str = DEFAULT_KEYWORD, sku_id: int = 1,
@@ -375,6 +403,11 @@ ORDER_WIDE_CTE = ENRICHED_ORDERS_CTE + ENRICHED_LINES_CTE + """
 )
 """
 
+CURRENT_FACTS_SQL = f"""
+select {", ".join(schemas.ORDER_WIDE_COLUMNS)}, batch_id from order_wide_deltas
+qualify row_number() over (partition by dt, order_detail_id order by batch_id desc) = 1
+"""
+
 ORDER_WIDE_SQL = ORDER_WIDE_CTE + "select * from wide"
 
 REVENUE_TOTAL_SQL = ORDER_WIDE_CTE + """

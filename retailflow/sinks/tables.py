@@ -16,8 +16,12 @@ from pyspark.sql.utils import AnalysisException
 
 
 def write_by_day(df: DataFrame, path: str, day_col: str = "dt") -> None:
-    """Write ``df`` partitioned by day, replacing only the days it holds."""
-    (df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+    """Write ``df`` partitioned by day, replacing only the days it holds.
+
+    Rows are brought together by day first, so that not every task writes a file for
+    every day; large days are split again.
+    """
+    (df.hint("rebalance", day_col).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy(day_col).parquet(path))
 
 

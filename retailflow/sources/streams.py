@@ -29,9 +29,19 @@ def file_stream(spark: SparkSession, path: str, schema: StructType, max_files_pe
     return reader.parquet(path)
 
 
-def kafka_stream(spark: SparkSession, servers: str, topic: str, starting_offsets: str = "latest",
+# The broker's column behind each column of the raw record schemas.
+BROKER_COLUMNS = {"log_offset": "offset", "log_partition": "partition", "change_offset": "offset",
+                  "received_at": "timestamp", "value": "value"}
+
+
+def broker_records(messages: DataFrame, schema: StructType) -> DataFrame:
+    """Broker messages in the columns of a raw record schema."""
+    return messages.select(*[F.col(BROKER_COLUMNS[f.name]).cast(f.dataType).alias(f.name) for f in schema.fields])
+
+
+def kafka_stream(spark: SparkSession, servers: str, topic: str, schema: StructType, starting_offsets: str = "latest",
                  max_offsets_per_trigger: int | None = None) -> DataFrame:
-    """A broker topic as a stream of ``(offset, partition, received_at, value)``.
+    """A broker topic as a stream with the columns of ``schema`` (``APP_LOG`` or ``CHANGE_RECORD``).
 
     Needs the Kafka connector on the cluster; offsets resume from the query's
     checkpoint, falling back to ``starting_offsets`` on the first run.
@@ -42,12 +52,7 @@ def kafka_stream(spark: SparkSession, servers: str, topic: str, starting_offsets
               .option("startingOffsets", starting_offsets))
     if max_offsets_per_trigger:
         reader = reader.option("maxOffsetsPerTrigger", str(max_offsets_per_trigger))
-    return reader.load().select(
-        F.col("offset").alias("offset"),
-        F.col("partition").alias("partition"),
-        F.col("timestamp").alias("received_at"),
-        F.col("value").cast("string").alias("value"),
-    )
+    return broker_records(reader.load(), schema)
 
 
 def app_log_stream(spark: SparkSession, path: str, max_files_per_trigger: int | None = None) -> DataFrame:

@@ -12,6 +12,7 @@ CASES = [
     (logs.dau_hourly, logs.DAU_HOURLY_SQL),
     (logs.dau_info_backfill, logs.DAU_INFO_SQL),
     (logs.new_devices, logs.NEW_DEVICES_SQL),
+    (logs.device_retention, logs.DEVICE_RETENTION_SQL),
     (logs.dau_hour_compare, logs.DAU_HOUR_COMPARE_SQL),
     (warehouse.first_order_flags, warehouse.FIRST_ORDER_FLAGS_SQL),
     (warehouse.user_status_backfill, warehouse.USER_STATUS_SQL),
@@ -25,6 +26,7 @@ CASES = [
     (warehouse.order_enrich_backfill, warehouse.ORDER_ENRICH_SQL),
     (warehouse.order_detail_enrich_backfill, warehouse.ORDER_DETAIL_ENRICH_SQL),
     (warehouse.order_wide_backfill, warehouse.ORDER_WIDE_SQL),
+    (warehouse.order_wide_daily_compaction, warehouse.CURRENT_FACTS_SQL),
     (warehouse.revenue_total, warehouse.REVENUE_TOTAL_SQL),
     (warehouse.revenue_hourly, warehouse.REVENUE_HOURLY_SQL),
     (warehouse.province_sales, warehouse.PROVINCE_SALES_SQL),
