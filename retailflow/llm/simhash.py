@@ -23,7 +23,7 @@ from retailflow.llm.components import connected_components
 
 SEED = 42
 BLOCKS = [range(0, 13), range(13, 26), range(26, 39), range(39, 52), range(52, 64)]  # bits, the highest first
-CROWD = 20_000  # fingerprints behind one pair of blocks from which they are dealt to several tasks
+CROWD = 20_000  # about as many fingerprints as one task joins
 NODE_PAIRS = 1 << 20  # node pairs followed at once
 
 
@@ -130,11 +130,12 @@ def reorder(values: np.ndarray, bits: list[int]) -> np.ndarray:
     return out
 
 
-def near_links(distinct: DataFrame, budget: int) -> DataFrame:
+def near_links(distinct: DataFrame, budget: int, crowd: int = CROWD) -> DataFrame:
     """Links (``a``, ``b``) that join all fingerprints within ``budget`` (up to 3) bits of each other.
 
     ``distinct`` has ``fingerprint``, no value twice.  The links connect exactly the
-    fingerprints that a chain of near ones connects.
+    fingerprints that a chain of near ones connects.  Where over ``crowd`` fingerprints
+    agree on two blocks, several tasks share them.
     """
     chosen = list(combinations(range(len(BLOCKS)), 2))
 
@@ -144,14 +145,15 @@ def near_links(distinct: DataFrame, budget: int) -> DataFrame:
 
     keys = F.array(*[F.col("fingerprint").bitwiseAND(F.lit(mask(c)).cast("long")) for c in chosen])
     keyed = distinct.select("fingerprint", F.posexplode(keys).alias("blocks", "key"))
-    # A crowded key is cut into 16 sets, and every pair of sets gets a task of its own.
-    crowded = (keyed.groupBy("blocks", "key").count().where(F.col("count") > CROWD)
-               .select("blocks", "key", F.lit(True).alias("crowd")))
-    node = F.pmod(F.xxhash64("fingerprint"), F.lit(16)).cast("int")
-    parts = F.transform(F.sequence(F.lit(0), F.lit(15)), lambda k: F.least(node, k) * 16 + F.greatest(node, k))
+    # A crowded key is cut into sets of half a crowd, and every pair of sets gets a task of its own.
+    crowded = (keyed.groupBy("blocks", "key").count().where(F.col("count") > crowd)
+               .select("blocks", "key", F.ceil(2 * F.col("count") / crowd).cast("long").alias("sets")))
+    own = F.pmod(F.xxhash64("fingerprint"), F.col("sets"))
+    parts = F.transform(F.sequence(F.lit(0).cast("long"), F.col("sets") - 1),
+                        lambda k: F.least(own, k) * F.col("sets") + F.greatest(own, k))
     dealt = (keyed.join(crowded, ["blocks", "key"], "left")
-             .select("fingerprint", "blocks", "key",
-                     F.explode(F.when(F.col("crowd"), parts).otherwise(F.array(F.lit(0)))).alias("part")))
+             .select("fingerprint", "blocks", "key", F.explode(
+                 F.when(F.col("sets").isNotNull(), parts).otherwise(F.array(F.lit(0).cast("long")))).alias("part")))
 
     def joined(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         rows = pd.concat([pd.DataFrame({"fingerprint": [], "blocks": [], "part": []}, dtype="int64"), *frames])

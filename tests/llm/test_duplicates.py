@@ -61,6 +61,24 @@ def test_trie_join_links_what_brute_force_links():
     assert (root == want).all()
 
 
+def test_crowded_fingerprints_are_linked_across_tasks(spark):
+    draw = np.random.default_rng(5)
+    flips = np.bitwise_xor.reduce(np.int64(1) << draw.integers(0, 30, (4, 120)), axis=0)
+    values = np.unique(np.append(flips, [0, -1, 2**62]))
+    frame = spark.createDataFrame([(int(v),) for v in values], "fingerprint long")
+    links = [(r["a"], r["b"]) for r in simhash.near_links(frame, 3, crowd=10).collect()]
+    near = np.bitwise_count((values[:, None] ^ values).view(np.uint64)) <= 3
+    linked = (values[:, None] == values)
+    for a, b in links:
+        i, j = np.searchsorted(values, (a, b))
+        assert (values[i], values[j]) == (a, b)
+        linked[i, j] = linked[j, i] = True
+    groups = [np.arange(len(values)), np.arange(len(values))]
+    for _ in values:
+        groups = [np.array([group[row].min() for row in rows]) for group, rows in zip(groups, (near, linked))]
+    assert (groups[0] == groups[1]).all()
+
+
 def test_repeated_passages(spark, texts):
     rows = {r["doc_id"]: r["repeats"] for r in factor_dedup.remove_repeats(
         spark.createDataFrame(list(texts.items()), DOCS)).collect()}
