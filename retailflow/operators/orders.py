@@ -135,7 +135,8 @@ def join_order_lines(headers: DataFrame, lines: DataFrame) -> DataFrame:
     return li.join(h, "order_id", "inner")
 
 
-def allocate_payment(wide: DataFrame, order_key: str = "order_id", line_key: str = "order_detail_id") -> DataFrame:
+def allocate_payment(wide: DataFrame, order_key: str = "order_id",
+                     line_key: str | list[str] = "order_detail_id") -> DataFrame:
     """Add ``final_detail_amount``: the amount paid spread over an order's lines.
 
     Lines are taken by ``line_key``.  ``a = sku_price * sku_num``; the first

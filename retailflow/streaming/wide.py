@@ -3,36 +3,25 @@
 Enriched headers and lines arrive as republished messages.  Each side drops
 repeated ids inside a watermark, then an interval join pairs a line with its
 header when their arrival times differ by less than the tolerance (20 s, or
-600 s for the buffered variant, where either side waits for the other).  The
-allocation keeps two running sums per order in the state store
-(``applyInPandasWithState``), expiring 600 s of event time after the order's
-last line; lines of a micro-batch are taken by line id.  Facts are written
-under the batch id, partitioned by day, and republished as JSON.
+600 s for the buffered variant, where either side waits for the other).  Each
+micro-batch continues the allocation of its orders from their stored lines: only
+the days that the batch touches are read.  Facts are stored by day and batch, so a
+replay replaces its own rows, and are republished as JSON.
 """
 
 from __future__ import annotations
 
-import sys
-from collections.abc import Iterator
-from decimal import Decimal
-
-import pandas as pd
-from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
-from pyspark.sql.types import StructField, StructType, TimestampType
+from pyspark.sql.types import LongType, StructField, StructType, TimestampType
+from pyspark.sql.utils import AnalysisException
 
 from retailflow import schemas
-from retailflow.operators import reports
+from retailflow.operators import orders, reports
 from retailflow.sinks.tables import commit_batch
 from retailflow.streaming.runner import start
 from retailflow.streaming.warehouse import LINE_MESSAGE_SCHEMA, ORDER_MESSAGE_SCHEMA, TOPIC_SCHEMA, decode_topic
 
-# The state function runs in Python workers, which need not have this package
-# installed: ship this module's code with the function instead of importing it.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
-
 STATE_TTL_SECONDS = 600
 JOIN_TOLERANCE_SECONDS = 20
 
@@ -44,78 +33,35 @@ WIDE_SCHEMA = schemas.columns_schema(
     "user_age_group string, user_gender string, dt date, spu_id bigint, tm_id bigint, category3_id bigint, "
     "spu_name string, tm_name string, category3_name string"
 )
-_PAIR_SCHEMA = StructType([f for f in WIDE_SCHEMA.fields if f.name != "final_detail_amount"]
-                          + [StructField("event_time", TimestampType())])
-_OUT_SCHEMA = StructType(list(WIDE_SCHEMA.fields) + [StructField("event_time", TimestampType())])
-_STATE_SCHEMA = schemas.columns_schema("run_cents bigint, share_cents bigint, closed boolean, seen string")
-_OUT_COLUMNS = [f.name for f in _OUT_SCHEMA.fields]
+FACT_SCHEMA = StructType([*WIDE_SCHEMA.fields, StructField("received_at", TimestampType()),
+                          StructField("batch", LongType())])
+NO_DAY = "__HIVE_DEFAULT_PARTITION__"  # Spark's folder name for a null partition value
 
-def _cents(x) -> int | None:
-    if x is None or (isinstance(x, float) and pd.isna(x)):
-        return None
-    return int((Decimal(x) * 100).to_integral_value())
 
+def stored_facts(spark: SparkSession, out_path: str, days: list | None = None) -> DataFrame:
+    """The fact table with the batch of each row, all of it or some days; empty before the first write."""
+    root = f"{out_path}/order_wide"
+    chosen = "*" if days is None else "{" + ",".join(NO_DAY if d is None else str(d) for d in days) + "}"
+    try:
+        return spark.read.schema(FACT_SCHEMA).option("basePath", root).parquet(f"{root}/dt={chosen}")
+    except AnalysisException:
+        return spark.createDataFrame([], FACT_SCHEMA)
 
-def _half_up_share(f: int, a: int, t: int) -> int:
-    """``f * a / t`` rounded half up (towards +inf), exact integers."""
-    if t == 0:
-        return 0
-    if t < 0:
-        f, t = -f, -t
-    return (2 * f * a + t) // (2 * t)
 
+def allocate_new_lines(pairs: DataFrame, earlier: DataFrame, batch_id: int) -> DataFrame:
+    """Allocate the amount paid over the lines of a micro-batch, after the lines of earlier batches.
 
-def allocate_order(key, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    """Allocate the amount paid over one order's lines as they are processed.
-
-    Works on plain column lists: the group is small (an order's lines), so
-    per-group pandas operations would cost more than the arithmetic.
+    ``earlier`` holds stored facts; those of this batch or a later one are a replay's own
+    and are ignored.  A line's share depends on the lines before it only, so the stored
+    shares stay as they are.  Repeated and already stored lines are dropped.
     """
-    if state.hasTimedOut:
-        state.remove()
-        return
-    if state.exists:
-        run, shares, closed, seen_text = state.get
-        run, shares = int(run), int(shares)
-    else:
-        run, shares, closed, seen_text = 0, 0, False, ""
-    seen = set(int(x) for x in (seen_text or "").split(",") if x)
-    chunks = list(batches)
-    pdf = chunks[0] if len(chunks) == 1 else pd.concat(chunks, ignore_index=True)
-    ids = pdf["order_detail_id"].tolist()
-    order = sorted(range(len(ids)), key=ids.__getitem__)
-    keep = []
-    for i in order:
-        if ids[i] not in seen:
-            seen.add(ids[i])
-            keep.append(i)
-    if not keep:
-        return
-    price, num = pdf["sku_price"].tolist(), pdf["sku_num"].tolist()
-    total, paid = pdf["original_total_amount"].tolist(), pdf["final_total_amount"].tolist()
-    amounts = []
-    for i in keep:
-        p = _cents(price[i])
-        a = None if p is None or num[i] is None or pd.isna(num[i]) else p * int(num[i])
-        t, f = _cents(total[i]), _cents(paid[i])
-        if a is not None:
-            run += a
-        if t is None or f is None or a is None:
-            amounts.append(None)
-            continue
-        if not closed and run == t:
-            share = f - shares
-            closed = True
-        else:
-            share = _half_up_share(f, a, t)
-        shares += share
-        amounts.append(Decimal(share).scaleb(-2))
-    state.update((run, shares, closed, ",".join(str(x) for x in sorted(seen))))
-    latest = pd.Timestamp(pdf["event_time"].max())
-    state.setTimeoutTimestamp(int(latest.timestamp() * 1000) + STATE_TTL_SECONDS * 1000)
-    out = pdf.iloc[keep]
-    out = out.assign(final_detail_amount=amounts)
-    yield out[_OUT_COLUMNS]
+    key = ["order_id", "order_detail_id"]
+    before = (earlier.where(F.col("batch") < batch_id)
+              .select(*key, "sku_price", "sku_num", "original_total_amount", "final_total_amount", "batch")
+              .join(pairs.select("order_id").distinct(), "order_id", "left_semi"))
+    new = pairs.dropDuplicates(key).join(before.select(*key), key, "left_anti")
+    lines = new.withColumn("batch", F.lit(batch_id).cast("long")).unionByName(before, allowMissingColumns=True)
+    return orders.allocate_payment(lines, line_key=["batch", "order_detail_id"]).where(F.col("batch") == batch_id)
 
 
 def paired_lines(spark: SparkSession, topics: str, tolerance_seconds: int = JOIN_TOLERANCE_SECONDS,
@@ -140,44 +86,40 @@ def paired_lines(spark: SparkSession, topics: str, tolerance_seconds: int = JOIN
     cond = (ll["order_id"] == hh["h_id"]) & (ll["l_time"] > hh["h_time"] - tol) & (ll["l_time"] < hh["h_time"] + tol)
     joined = ll.join(hh, cond, "inner")
     return joined.select(
-        *[F.col("h_create_time").alias("create_time") if f.name == "create_time" else F.col(f.name)
-          for f in _PAIR_SCHEMA.fields if f.name != "event_time"],
-        F.col("l_time").alias("event_time"),
+        *[F.col("h_create_time").alias(c) if c == "create_time" else F.col(c)
+          for c in schemas.ORDER_WIDE_COLUMNS if c != "final_detail_amount"],
+        F.col("l_time").alias("received_at"),
     )
 
 
 def wide_stream(spark: SparkSession, topics: str, out_path: str, checkpoint: str,
                 tolerance_seconds: int = JOIN_TOLERANCE_SECONDS, available_now: bool = True):
     """Start the wide-table job: pair, allocate, append facts, republish."""
-    pairs = paired_lines(spark, topics, tolerance_seconds)
-    allocated = pairs.groupBy("order_id").applyInPandasWithState(
-        allocate_order, _OUT_SCHEMA, _STATE_SCHEMA, "append", GroupStateTimeout.EventTimeTimeout
-    )
 
-    def write(batch: DataFrame, batch_id: int) -> None:
-        batch.persist()
+    def write(pairs: DataFrame, batch_id: int) -> None:
+        pairs.persist()
         try:
-            if batch.isEmpty():
+            days = [r["dt"] for r in pairs.select("dt").distinct().collect()]
+            if not days:
                 return
-            facts = batch.select(*schemas.ORDER_WIDE_COLUMNS, F.col("event_time").alias("received_at"))
-            facts.write.mode("overwrite").partitionBy("dt").parquet(f"{out_path}/order_wide/batch={batch_id}")
-            value = F.to_json(F.struct(*[F.col(c) for c in schemas.ORDER_WIDE_COLUMNS]))
-            batch.select(F.col("order_detail_id").cast("string").alias("key"), value.alias("value"),
-                         F.col("event_time").alias("received_at")).write.mode("append").parquet(
-                f"{out_path}/topics/dws_order_wide")
+            earlier = stored_facts(pairs.sparkSession, out_path, days)
+            facts = allocate_new_lines(pairs, earlier, batch_id).select(*FACT_SCHEMA.names).persist()
+            (facts.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+             .partitionBy("dt", "batch").parquet(f"{out_path}/order_wide"))
+            value = F.to_json(F.struct(*schemas.ORDER_WIDE_COLUMNS))
+            facts.select(F.col("order_detail_id").cast("string").alias("key"), value.alias("value"),
+                         "received_at").write.mode("append").parquet(f"{out_path}/topics/dws_order_wide")
+            facts.unpersist()
         finally:
-            batch.unpersist()
+            pairs.unpersist()
 
-    return start(allocated.writeStream.foreachBatch(write), checkpoint, available_now)
+    pairs = paired_lines(spark, topics, tolerance_seconds)
+    return start(pairs.writeStream.foreachBatch(write), checkpoint, available_now)
 
 
 def read_wide(spark: SparkSession, out_path: str) -> DataFrame:
-    """The wide fact table: rows of all batches, one per line id."""
-    rows = spark.read.option("basePath", f"{out_path}/order_wide").parquet(f"{out_path}/order_wide/batch=*")
-    first = F.min_by(F.struct(*[c for c in schemas.ORDER_WIDE_COLUMNS if c != "order_detail_id"]), F.col("batch"))
-    return rows.groupBy("order_detail_id").agg(first.alias("w")).select(
-        "order_detail_id", *[F.col(f"w.{c}").alias(c) for c in schemas.ORDER_WIDE_COLUMNS if c != "order_detail_id"]
-    )
+    """The wide fact table, one row per order line."""
+    return stored_facts(spark, out_path).select(*schemas.ORDER_WIDE_COLUMNS)
 
 
 def brand_stat_stream(spark: SparkSession, topics: str, out_path: str, checkpoint: str,

@@ -66,13 +66,14 @@ def test_router_restart_gives_same_rows(spark, small_dir):
 
 def test_wide_stream_allocation_laws(spark, small_dir):
     work = tempfile.mkdtemp(prefix="wide-")
-    src = os.path.join(work, "in")
-    _cut_by_day(row_changes(spark, small_dir), src, None)
-    q, wh = warehouse_stream(spark, change_stream(spark, src + "/*", max_files_per_trigger=3),
-                             os.path.join(work, "wh"), os.path.join(work, "ck"))
-    finish(q)
-    out = os.path.join(work, "wide")
-    finish(wide.wide_stream(spark, wh.path("topics"), out, os.path.join(out, "_ck")))
+    src, out = os.path.join(work, "in"), os.path.join(work, "wide")
+    # Both jobs stop after the first week and resume from their checkpoints when more has arrived.
+    for days in (slice(0, 7), slice(7, None)):
+        _cut_by_day(row_changes(spark, small_dir), src, days)
+        q, wh = warehouse_stream(spark, change_stream(spark, src + "/*"), os.path.join(work, "wh"),
+                                 os.path.join(work, "ck"))
+        finish(q)
+        finish(wide.wide_stream(spark, wh.path("topics"), out, os.path.join(out, "_ck")))
     rows = wide.read_wide(spark, out)
     # Each line once, and only lines paired within the tolerance.
     pairs = {(r.order_id, r.order_detail_id) for r in feeds.order_line_pairs(spark, small_dir).collect()}
@@ -90,3 +91,21 @@ def test_wide_stream_allocation_laws(spark, small_dir):
     complete = per_order.where("a = t").select("order_id")
     joined = rows.join(complete, "order_id").join(batch, "order_detail_id")
     assert joined.where(F.col("b") != F.col("final_detail_amount")).count() == 0
+
+
+def test_allocation_goes_on_from_stored_lines(spark):
+    columns = ("order_id long, order_detail_id long, sku_price decimal(10,2), sku_num long, "
+               "original_total_amount decimal(16,2), final_total_amount decimal(16,2)")
+    third, paid = Decimal("10.00"), Decimal("20.00")
+
+    def lines(*ids):
+        return spark.createDataFrame([(1, k, third, 1, Decimal("30.00"), paid) for k in ids], columns)
+
+    none = lines().selectExpr("*", "cast(null as decimal(16,2)) final_detail_amount", "0L batch")
+    stored = wide.allocate_new_lines(lines(7, 7), none, 0)
+    stored = stored.unionByName(wide.allocate_new_lines(lines(9, 7), stored, 1))
+    last = wide.allocate_new_lines(lines(3, 9), stored, 2)
+    assert [(r["order_detail_id"], r["final_detail_amount"]) for r in last.collect()] == [(3, Decimal("6.66"))]
+    # A replay of the second batch ignores its own stored rows.
+    again = wide.allocate_new_lines(lines(9, 7), stored.unionByName(last), 1).collect()
+    assert [(r["order_detail_id"], r["final_detail_amount"]) for r in again] == [(9, Decimal("6.67"))]
