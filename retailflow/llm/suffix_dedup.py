@@ -1,8 +1,10 @@
 """Repeated byte strings removed with suffix arrays.
 
 Blocks of text that occur once under their label are ruled out first, and copies of
-a block are folded, first within their text, then across texts.  What is left (the borders of repeated passages) is dealt to
-tasks by label and cut into shards.  Each shard gets a suffix array by
+a block are folded, first within their text, then across texts.  What is left (the
+borders of repeated passages) is dealt to tasks by label; segments that agree with no
+other one beside their label's run are ruled out, the rest is cut into shards.  Each
+shard gets a suffix array by
 Larsson-Sadakane refinement and its common prefixes by Kasai's method; the strings of
 different shards are merged by binary search.
 """
@@ -16,7 +18,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from retailflow.llm.blocks import covered, cut_blocks, fold_copies, prefix_sums, run_hashes
+from retailflow.llm.blocks import covered, cut_blocks, fold_copies, prefix_sums, run_hashes, span_hashes
 from retailflow.llm.common import stored, utf8
 from retailflow.llm.factor_dedup import index_blocks
 
@@ -127,10 +129,42 @@ def merge_shards(strings: list[np.ndarray]) -> list[np.ndarray]:
             for distinct, back in own]
 
 
-def border_repeats(rows: pd.DataFrame, length: int, shard_bytes: int) -> pd.DataFrame:
-    """Repeated strings among segments (``doc_id``, ``first``, ``segment``): ``doc_id``, ``start``, ``end``."""
+def run_sides(segments: list[bytes], length: int, grain: int) -> np.ndarray:
+    """Two hashes per segment: its label's run with the bytes before it, and with those behind it.
+
+    The run takes ``grain`` bytes of a string of ``length``, so at least half of the others
+    stand on one side of it: segments with a string in common agree on that side.  A side
+    that the segment is too short for is 0.
+    """
+    ends = np.cumsum([len(s) for s in segments])
+    starts = np.append(0, ends[:-1])
+    sums = prefix_sums(byte_units(b"".join(segments)))
+    places = starts[:, None] + np.arange(length - grain + 1)
+    run = starts + run_hashes(sums, grain)[places].argmin(axis=1)
+    half = (length - grain + 1) // 2
+    left, right = run - half, run + grain + half
+    return np.stack([np.where(left >= starts, span_hashes(sums, np.maximum(left, 0), run + grain), np.uint64(0)),
+                     np.where(right <= ends, span_hashes(sums, run, np.minimum(right, ends[-1])), np.uint64(0))])
+
+
+def with_twin(hashes: np.ndarray) -> np.ndarray:
+    """Which hashes other than 0 occur more than once."""
+    _, which, times = np.unique(hashes, return_inverse=True, return_counts=True)
+    return (times[which] > 1) & (hashes != 0)
+
+
+def cut_shards(rows: pd.DataFrame, shard_bytes: int) -> list[pd.DataFrame]:
     shard = (rows["segment"].map(len).cumsum() // shard_bytes).to_numpy()
-    parts = [rows[shard == k] for k in np.unique(shard)]
+    return [rows[shard == k] for k in np.unique(shard)]
+
+
+def border_repeats(rows: pd.DataFrame, length: int, grain: int, shard_bytes: int) -> pd.DataFrame:
+    """Repeated strings among segments (``doc_id``, ``first``, ``segment``): ``doc_id``, ``start``, ``end``."""
+    if len(rows):
+        left, right = np.concatenate([run_sides(part["segment"].tolist(), length, grain)
+                                      for part in cut_shards(rows, shard_bytes)], axis=1)
+        rows = rows[with_twin(left) | with_twin(right)]
+    parts = cut_shards(rows, shard_bytes)
     found, strings = [], []
     for part in parts:
         segments = part["segment"].tolist()
@@ -159,7 +193,7 @@ def repeated_strings(docs: DataFrame, length: int = LENGTH, grain: int = GRAIN,
     def searched(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         rows = list(frames)
         if rows:
-            yield border_repeats(pd.concat(rows), length, shard_bytes)
+            yield border_repeats(pd.concat(rows), length, grain, shard_bytes)
 
     known = docs.where("doc_id is not null").select("doc_id", "text")
     index = stored(index_blocks(known, lambda raw: fold_copies(
