@@ -65,48 +65,52 @@ def dau_stream_merge_check(spark: SparkSession, base_dir: str) -> DataFrame:
     return reports.device_differences(dau_stream_load(spark, base_dir), log_plans.dau_info(spark, base_dir))
 
 
-def run_warehouse(spark: SparkSession, base_dir: str, parts=("orders", "lines"), name: str = "warehouse") -> Warehouse:
-    """Run the change-feed warehouse job over the stored row feed."""
+def run_warehouse(spark: SparkSession, base_dir: str, parts=("orders", "lines"), name: str = "warehouse",
+                  **options) -> Warehouse:
+    """Run the change-feed warehouse job over the stored row feed; ``options`` go to ``warehouse_stream``."""
     use_utc(spark)
     run = run_folder(spark, name)
     q, wh = warehouse_stream(spark, change_stream(spark, table_glob(base_dir, "row_changes")), run,
-                             f"{run}/_checkpoint", parts)
+                             f"{run}/_checkpoint", parts, **options)
     finish(q)
     return wh
 
 
-def _dimension_load(spark: SparkSession, base_dir: str, table: str) -> DataFrame:
-    return run_warehouse(spark, base_dir, parts=(), name=f"{table}_load").dimension(table)
+def _dimension_load(spark: SparkSession, base_dir: str, table: str, apply_deletes: bool) -> DataFrame:
+    needed = ["base_trademark", "base_category3", "spu_info", table] if table == "sku_info" else [table]
+    return run_warehouse(spark, base_dir, parts=(), name=f"{table}_load", tables=needed,
+                         apply_deletes=apply_deletes).dimension(table)
 
 
-def province_dimension_load(spark: SparkSession, base_dir: str) -> DataFrame:
+def province_dimension_load(spark: SparkSession, base_dir: str, apply_deletes: bool = False) -> DataFrame:
     """Current-state provinces kept from the feed."""
-    return _dimension_load(spark, base_dir, "base_province")
+    return _dimension_load(spark, base_dir, "base_province", apply_deletes)
 
 
-def user_dimension_load(spark: SparkSession, base_dir: str, as_of=dimensions.DEFAULT_AS_OF) -> DataFrame:
+def user_dimension_load(spark: SparkSession, base_dir: str, as_of=dimensions.DEFAULT_AS_OF,
+                        apply_deletes: bool = False) -> DataFrame:
     """Current-state users kept from the feed, with age band and gender label."""
-    return dimensions.user_profile(_dimension_load(spark, base_dir, "user_info"), as_of)
+    return dimensions.user_profile(_dimension_load(spark, base_dir, "user_info", apply_deletes), as_of)
 
 
-def trademark_dimension_load(spark: SparkSession, base_dir: str) -> DataFrame:
+def trademark_dimension_load(spark: SparkSession, base_dir: str, apply_deletes: bool = False) -> DataFrame:
     """Current-state brands kept from the feed."""
-    return _dimension_load(spark, base_dir, "base_trademark")
+    return _dimension_load(spark, base_dir, "base_trademark", apply_deletes)
 
 
-def category3_dimension_load(spark: SparkSession, base_dir: str) -> DataFrame:
+def category3_dimension_load(spark: SparkSession, base_dir: str, apply_deletes: bool = False) -> DataFrame:
     """Current-state level-3 categories kept from the feed."""
-    return _dimension_load(spark, base_dir, "base_category3")
+    return _dimension_load(spark, base_dir, "base_category3", apply_deletes)
 
 
-def spu_dimension_load(spark: SparkSession, base_dir: str) -> DataFrame:
+def spu_dimension_load(spark: SparkSession, base_dir: str, apply_deletes: bool = False) -> DataFrame:
     """Current-state product families kept from the feed."""
-    return _dimension_load(spark, base_dir, "spu_info")
+    return _dimension_load(spark, base_dir, "spu_info", apply_deletes)
 
 
-def sku_dimension_load(spark: SparkSession, base_dir: str) -> DataFrame:
+def sku_dimension_load(spark: SparkSession, base_dir: str, apply_deletes: bool = False) -> DataFrame:
     """Current-state SKUs kept from the feed, named as of each change."""
-    return _dimension_load(spark, base_dir, "sku_info").select(
+    return _dimension_load(spark, base_dir, "sku_info", apply_deletes).select(
         "id", "spu_id", "tm_id", "category3_id", "price", "sku_name", "create_time", "tm_name", "category3_name",
         "spu_name")
 

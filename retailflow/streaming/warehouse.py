@@ -125,11 +125,11 @@ LINE_DELTA_SCHEMA = _schema(
 TOPIC_SCHEMA = _schema("key string, value string, received_at timestamp")
 
 
-def process_batch(wh: Warehouse, batch: DataFrame, batch_id: int, parts: set[str]) -> None:
-    """Apply one micro-batch of raw row-feed records to the warehouse."""
+def process_batch(wh: Warehouse, batch: DataFrame, batch_id: int, parts: set[str], tables: set[str]) -> None:
+    """Apply one micro-batch of raw row-feed records to the dimensions ``tables`` and to the facts in ``parts``."""
     routed = cdc.route_row_changes(batch).persist()
     try:
-        _apply_dimensions(wh, routed, batch_id)
+        _apply_dimensions(wh, routed, batch_id, tables)
         if "orders" in parts:
             _apply_orders(wh, routed, batch_id)
         if "lines" in parts:
@@ -143,13 +143,17 @@ def _quarantine(wh: Warehouse, typed: DataFrame, table: str, batch_id: int) -> N
                  wh.path(f"quarantine/{table}"), batch_id)
 
 
-def _apply_dimensions(wh: Warehouse, routed: DataFrame, batch_id: int) -> None:
+def _apply_dimensions(wh: Warehouse, routed: DataFrame, batch_id: int, tables: set[str]) -> None:
     for table, cols in SIMPLE_DIMENSIONS.items():
+        if table not in tables:
+            continue
         typed = cdc.decode_table_rows(routed, table)
         _quarantine(wh, typed, table, batch_id)
         delta = typed.where("ok").select("id", *cols, F.col("change_offset").alias("_seq"),
                                          F.col("change_type").alias("_op"))
         commit_batch(delta, wh.path(f"dim/{table}"), batch_id)
+    if "sku_info" not in tables:
+        return
     # SKUs are named from the brand, category and SPU states including this batch.
     typed = cdc.decode_table_rows(routed, "sku_info")
     _quarantine(wh, typed, "sku_info", batch_id)
@@ -227,17 +231,22 @@ def _republish(df: DataFrame, key: str, path: str) -> None:
 
 def warehouse_stream(spark: SparkSession, records: DataFrame, root: str, checkpoint: str,
                      parts: Iterable[str] = ("orders", "lines"), available_now: bool = True,
-                     as_of=dimensions.DEFAULT_AS_OF, apply_deletes: bool = False):
-    """Start the warehouse job over a stream of raw row-feed records."""
+                     as_of=dimensions.DEFAULT_AS_OF, apply_deletes: bool = False,
+                     tables: Iterable[str] = (*SIMPLE_DIMENSIONS, "sku_info")):
+    """Start the warehouse job over a stream of raw row-feed records.
+
+    ``tables`` are the dimensions to keep: orders need provinces and users, lines need
+    SKUs, and SKUs need brands, categories and product families.
+    """
     wh = Warehouse(spark, root, as_of, apply_deletes)
-    wanted = set(parts)
+    wanted, kept = set(parts), set(tables)
     unique = dedup_records(records, ["change_offset"])
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         batch.persist()
         try:
             if not batch.isEmpty():
-                process_batch(wh, batch, batch_id, wanted)
+                process_batch(wh, batch, batch_id, wanted, kept)
         finally:
             batch.unpersist()
 
