@@ -35,9 +35,9 @@ def marked_words(text: Column) -> Column:
     return F.filter(F.coalesce(words, F.array().cast("array<string>")), lambda w: ~w.isin("", "1"))
 
 
-def template(words: Column) -> Column:
-    """A hash of every word, with every marked one reduced to its mark."""
-    return F.transform(words, lambda w: F.xxhash64(F.when(w < "3", F.substring(w, 1, 1)).otherwise(w)))
+def coded(words: Column) -> Column:
+    """Every word as a number: marked words as their mark, the others as a hash."""
+    return F.transform(words, lambda w: F.when(w < "3", F.substring(w, 1, 1).cast("long")).otherwise(F.xxhash64(w)))
 
 
 def window(items: str, at: Column) -> list[Column]:
@@ -46,12 +46,13 @@ def window(items: str, at: Column) -> list[Column]:
 
 
 def windows(rows: DataFrame, *kept: str) -> DataFrame:
-    """Each window's template hash, place and the text's words; ``rows`` has ``kept`` and ``text``."""
+    """Each window's hash and place ``at``, with the text's words and codes; ``rows`` has ``kept`` and ``text``."""
     cut = rows.select(*kept, marked_words(F.col("text")).alias("words"))
-    cut = cut.select(*kept, "words", template(F.col("words")).alias("template"))
-    starts = F.when(F.size("words") >= WINDOW, F.sequence(F.lit(0), F.size("words") - WINDOW))
-    return cut.select(*kept, "words", F.posexplode(
-        F.transform(starts, lambda k: F.xxhash64(*window("template", k)))).alias("at", "hash"))
+    cut = cut.select(*kept, "words", coded(F.col("words")).alias("codes"))
+    # The hash is made after the explosion, where Spark compiles it; inside a lambda it would be interpreted.
+    cut = cut.select(*kept, "words", "codes", F.posexplode("codes").alias("at", "code"))
+    return (cut.where(F.col("at") <= F.size("codes") - WINDOW)
+            .withColumn("hash", F.xxhash64(*window("codes", F.col("at")))))
 
 
 def one_to_one(pairs: Column) -> Column:
@@ -61,33 +62,65 @@ def one_to_one(pairs: Column) -> Column:
             & (distinct == F.size(F.array_distinct(F.transform(pairs, lambda p: p["found"])))))
 
 
+def benchmark_windows(benchmark: DataFrame) -> DataFrame:
+    """The windows of all items, with their words and the item's number of words and of distinct windows."""
+    items = windows(benchmark.where("item_id is not null"), "item_id")
+    items = items.where(F.size(F.filter(F.array(*window("codes", F.col("at"))), lambda c: c.between(0, 2))) <= MAX_SLOTS)
+    items = items.select("item_id", "hash", F.col("at").alias("place"), F.size("words").alias("n_words"),
+                         F.array(*window("words", F.col("at"))).alias("asked"))
+    sizes = items.groupBy("item_id").agg(F.count_distinct("hash").alias("n_windows"))
+    return items.join(sizes, "item_id")
+
+
+def occurrences(matches: DataFrame) -> DataFrame:
+    """The matches of a document and an item, grouped into the places where the item may stand.
+
+    A place is given by how far a match is shifted against the item.  Words put in or left
+    out change the shift, so the groups are: one shift; shifts that differ by less than the
+    item's length, in overlapping bands; and the whole document.  Where a group holds several
+    matches of one item window, the one counts whose shift has most matches.
+    """
+    pair = ["doc_id", "item_id"]
+    shifts = matches.groupBy(*pair, "shift").agg(
+        F.max("n_words").alias("n_words"), F.max("n_windows").alias("n_windows"),
+        F.collect_set(F.struct("place", "hash", "verbatim", "slots")).alias("matches"))
+    band = F.floor(F.col("shift") / F.greatest(F.floor(F.col("n_words") / 2), F.lit(1)))
+    groups = [(0, F.col("shift")), (1, band), (1, band - 1), (2, F.lit(0))]
+    groups = F.array(*[F.struct(F.lit(kind).alias("kind"), at.cast("long").alias("at")) for kind, at in groups])
+    shifts = shifts.select(*pair, "shift", "n_windows", "matches", F.explode(groups).alias("group"))
+    return (shifts.select("*", F.size("matches").alias("support"), F.explode("matches").alias("match"))
+            .groupBy(*pair, "group", "match.place").agg(
+                F.max("n_windows").alias("n_windows"),
+                F.max(F.when(F.col("match.verbatim"), F.col("match.hash"))).alias("verbatim"),
+                F.max_by("match", F.struct("support", "shift")).alias("match"))
+            .groupBy(*pair, "group").agg(
+                F.max("n_windows").alias("n_windows"),
+                F.size(F.collect_set("match.hash")).alias("n_found"),
+                F.size(F.collect_set("verbatim")).alias("n_verbatim"),
+                F.flatten(F.collect_set("match.slots")).alias("slots")))  # an item's windows bound these sets
+
+
 def find_benchmark_items(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     """Documents that hold at least half of a benchmark item's template windows.
 
     The windows must be verbatim, or the placeholders' values must correspond one to
-    one over all of them.  Returns ``doc_id``, ``item_id``, ``share`` of the item's
-    distinct windows that were found, and ``verbatim_share``.  Items and documents of
+    one in one place where the item stands.  Returns ``doc_id``, ``item_id``, ``share`` of the
+    item's distinct windows that were found, and ``verbatim_share``.  Items and documents of
     fewer than five words match nothing.  Rows with an equal ``doc_id`` or ``item_id``
     count as one; rows without an id are left out.
     """
-    items = windows(benchmark.where("item_id is not null"), "item_id").select(
-        "item_id", "hash", F.array(*window("words", F.col("at"))).alias("asked"))
-    items = items.where(F.size(F.filter("asked", lambda w: w < "3")) <= MAX_SLOTS)
-    items = stored(items.dropDuplicates(["item_id", "hash", "asked"]), "benchmark-windows")
-    sizes = items.groupBy("item_id").agg(F.count_distinct("hash").alias("n_windows"))
+    items = stored(benchmark_windows(benchmark), "benchmark-windows")
     small = items.count() <= BROADCAST_WINDOWS  # a larger benchmark is joined by a shuffle
 
     found = windows(docs.where("doc_id is not null"), "doc_id").join(F.broadcast(items) if small else items, "hash")
-    found = found.select("doc_id", "item_id", "hash", "asked", F.array(*window("words", F.col("at"))).alias("found"))
-    slots = F.filter(F.arrays_zip("asked", "found"), lambda p: p["asked"] < "3")
-    matched = found.groupBy("doc_id", "item_id", "hash").agg(
-        F.max(F.col("asked") == F.col("found")).cast("int").alias("verbatim"),
-        F.min(slots).alias("slots"))
-    shares = matched.groupBy("doc_id", "item_id").agg(
-        F.count("*").alias("n_found"), F.sum("verbatim").alias("n_verbatim"),
-        F.flatten(F.collect_set("slots")).alias("slots"))  # an item's windows bound this set
-    return (shares.join(F.broadcast(sizes) if small else sizes, "item_id")
-            .select("doc_id", "item_id", (F.col("n_found") / F.col("n_windows")).alias("share"),
-                    (F.col("n_verbatim") / F.col("n_windows")).alias("verbatim_share"), "slots")
-            .where((F.col("verbatim_share") >= MIN_SHARE) | ((F.col("share") >= MIN_SHARE) & one_to_one(F.col("slots"))))
-            .drop("slots"))
+    found = found.select("doc_id", "item_id", "hash", "place", (F.col("at") - F.col("place")).alias("shift"),
+                         "n_words", "n_windows", "asked", F.array(*window("words", F.col("at"))).alias("found"))
+    matches = found.select("*", (F.col("asked") == F.col("found")).alias("verbatim"),
+                           F.filter(F.arrays_zip("asked", "found"), lambda p: p["asked"] < "3").alias("slots"))
+    # Dealt once by document and item; the groupings that follow need no other exchange.
+    groups = occurrences(matches.drop("asked", "found").repartition("doc_id", "item_id"))
+    share, verbatim_share = F.col("n_found") / F.col("n_windows"), F.col("n_verbatim") / F.col("n_windows")
+    leaks = (verbatim_share >= MIN_SHARE) | ((share >= MIN_SHARE) & one_to_one(F.col("slots")))
+    return (groups.groupBy("doc_id", "item_id")
+            .agg(F.max(share).alias("share"), F.max(verbatim_share).alias("verbatim_share"), F.max(leaks).alias("leaks"))
+            .where("leaks").drop("leaks"))

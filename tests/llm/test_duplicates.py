@@ -120,6 +120,24 @@ def test_questions_asked_again_with_other_values(spark):
     assert set(found) == {1, 2} and found[1] == 1 and found[2] < 0.5
 
 
+def leaks(spark, item: str, *texts: str) -> dict[int, float]:
+    """The verbatim share of every text, by its place, that holds the item."""
+    found = decontamination.find_benchmark_items(
+        spark.createDataFrame(list(enumerate(texts)), DOCS), spark.createDataFrame([(1, item)], "item_id long, text string"))
+    return {r["doc_id"]: r["verbatim_share"] for r in found.collect()}
+
+
+def test_a_question_is_found_beside_other_matches_of_its_template(spark):
+    asked = "If Anna has 12 apples and gives Bob 3.5 kg of them, how many apples does Anna keep?"
+    maria = "If Maria has 40 apples and gives Tom 7 kg of them, how many apples does Maria keep?"
+    clara = "If Clara has 90 apples and gives Paul 8 kg of them, how many apples does Clara keep?"
+    assert set(leaks(spark, asked, f"{maria} {clara}", f"{maria} Some words stand between them. {clara}")) == {0, 1}
+    twice = "the first box has 3 red apples in it and the second box has 5 red apples in it"
+    again = "the first box has 4 red apples in it and the second box has 9 red apples in it"
+    longer = "the first box has 4 red apples in it and then also the second box has 9 red apples in it"
+    assert set(leaks(spark, twice, again, longer)) == {0, 1}
+
+
 def test_every_stage_takes_odd_and_empty_tables(spark, odd_dir, texts):
     columns = "doc_id long, text string, lang string, source string, n_chars long, label string, spans int"
     rows = [(k, t, None, None, None, "x", 1) for k, t in texts.items()] + [(None, texts[8], "en", "s", 1, None, None)]
