@@ -35,8 +35,18 @@ def marked_words(text: Column) -> Column:
     return F.filter(F.coalesce(words, F.array().cast("array<string>")), lambda w: ~w.isin("", "1"))
 
 
-def coded(words: Column) -> Column:
-    """Every word as a number: marked words as their mark, the others as a hash."""
+def plain(word: Column) -> Column:
+    """The word without its mark."""
+    return F.when(word < "3", F.substring(word, 2, 1 << 30)).otherwise(word)
+
+
+def plain_codes(words: Column) -> Column:
+    """A hash of every word, whatever its mark: the same for a text in capitals or in lower case."""
+    return F.transform(words, lambda w: F.xxhash64(plain(w)))
+
+
+def template_codes(words: Column) -> Column:
+    """Marked words as their mark, the others as a hash."""
     return F.transform(words, lambda w: F.when(w < "3", F.substring(w, 1, 1).cast("long")).otherwise(F.xxhash64(w)))
 
 
@@ -45,14 +55,21 @@ def window(items: str, at: Column) -> list[Column]:
     return [F.get(F.col(items), at + k) for k in range(WINDOW)]
 
 
+def window_hash(codes: str, at: Column) -> Column:
+    return F.xxhash64(*window(codes, at))
+
+
 def windows(rows: DataFrame, *kept: str) -> DataFrame:
-    """Each window's hash and place ``at``, with the text's words and codes; ``rows`` has ``kept`` and ``text``."""
+    """The hashes of each window's plain words and of its template, and its place ``at``.
+
+    ``rows`` has ``kept`` and ``text``.  The text's words and the codes that were hashed stay.
+    """
     cut = rows.select(*kept, marked_words(F.col("text")).alias("words"))
-    cut = cut.select(*kept, "words", coded(F.col("words")).alias("codes"))
+    forms = F.array_distinct(F.array(plain_codes(F.col("words")), template_codes(F.col("words"))))
+    cut = cut.select(*kept, "words", F.explode(forms).alias("codes"))
     # The hash is made after the explosion, where Spark compiles it; inside a lambda it would be interpreted.
     cut = cut.select(*kept, "words", "codes", F.posexplode("codes").alias("at", "code"))
-    return (cut.where(F.col("at") <= F.size("codes") - WINDOW)
-            .withColumn("hash", F.xxhash64(*window("codes", F.col("at")))))
+    return cut.where(F.col("at") <= F.size("codes") - WINDOW).withColumn("hash", window_hash("codes", F.col("at")))
 
 
 def one_to_one(pairs: Column) -> Column:
@@ -63,13 +80,24 @@ def one_to_one(pairs: Column) -> Column:
 
 
 def benchmark_windows(benchmark: DataFrame) -> DataFrame:
-    """The windows of all items, with their words and the item's number of words and of distinct windows."""
-    items = windows(benchmark.where("item_id is not null"), "item_id")
-    items = items.where(F.size(F.filter(F.array(*window("codes", F.col("at"))), lambda c: c.between(0, 2))) <= MAX_SLOTS)
-    items = items.select("item_id", "hash", F.col("at").alias("place"), F.size("words").alias("n_words"),
-                         F.array(*window("words", F.col("at"))).alias("asked"))
-    sizes = items.groupBy("item_id").agg(F.count_distinct("hash").alias("n_windows"))
-    return items.join(sizes, "item_id")
+    """The windows of all items under each ``hash`` that a document's window may have.
+
+    ``exact`` is the hash of a window's plain words.  ``template`` is null where a window has too
+    many placeholders: only its exact words are looked for.
+    """
+    words = marked_words(F.col("text")).alias("words")
+    items = benchmark.where("item_id is not null").select("item_id", words)
+    items = items.select("*", plain_codes(F.col("words")).alias("plain"), template_codes(F.col("words")).alias("marked"))
+    items = items.select("*", F.posexplode("words").alias("place", "word")).where(F.col("place") <= F.size("words") - WINDOW)
+    slots = F.size(F.filter(F.array(*window("marked", F.col("place"))), lambda c: c.between(0, 2)))
+    items = items.select("item_id", "place", F.size("words").alias("n_words"),
+                         F.array(*window("words", F.col("place"))).alias("asked"),
+                         window_hash("plain", F.col("place")).alias("exact"),
+                         F.when(slots <= MAX_SLOTS, window_hash("marked", F.col("place"))).alias("template"))
+    sizes = items.groupBy("item_id").agg(
+        F.size(F.collect_set("exact")).alias("n_exact"), F.size(F.collect_set("template")).alias("n_templates"))
+    hashes = F.array_distinct(F.array_compact(F.array("exact", "template")))
+    return items.join(sizes, "item_id").select("*", F.explode(hashes).alias("hash"))
 
 
 def occurrences(matches: DataFrame) -> DataFrame:
@@ -81,46 +109,51 @@ def occurrences(matches: DataFrame) -> DataFrame:
     matches of one item window, the one counts whose shift has most matches.
     """
     pair = ["doc_id", "item_id"]
+    sizes = [F.max(name).alias(name) for name in ("n_exact", "n_templates")]
     shifts = matches.groupBy(*pair, "shift").agg(
-        F.max("n_words").alias("n_words"), F.max("n_windows").alias("n_windows"),
-        F.collect_set(F.struct("place", "hash", "verbatim", "slots")).alias("matches"))
+        F.max("n_words").alias("n_words"), *sizes,
+        F.collect_set(F.struct("place", "exact", "template", "verbatim", "slots")).alias("matches"))
     band = F.floor(F.col("shift") / F.greatest(F.floor(F.col("n_words") / 2), F.lit(1)))
     groups = [(0, F.col("shift")), (1, band), (1, band - 1), (2, F.lit(0))]
     groups = F.array(*[F.struct(F.lit(kind).alias("kind"), at.cast("long").alias("at")) for kind, at in groups])
-    shifts = shifts.select(*pair, "shift", "n_windows", "matches", F.explode(groups).alias("group"))
+    shifts = shifts.select(*pair, "shift", "n_exact", "n_templates", "matches", F.explode(groups).alias("group"))
     return (shifts.select("*", F.size("matches").alias("support"), F.explode("matches").alias("match"))
             .groupBy(*pair, "group", "match.place").agg(
-                F.max("n_windows").alias("n_windows"),
-                F.max(F.when(F.col("match.verbatim"), F.col("match.hash"))).alias("verbatim"),
+                *sizes,
+                F.max(F.when(F.col("match.verbatim"), F.col("match.exact"))).alias("verbatim"),
                 F.max_by("match", F.struct("support", "shift")).alias("match"))
             .groupBy(*pair, "group").agg(
-                F.max("n_windows").alias("n_windows"),
-                F.size(F.collect_set("match.hash")).alias("n_found"),
+                *sizes,
+                F.size(F.collect_set("match.template")).alias("n_found"),
                 F.size(F.collect_set("verbatim")).alias("n_verbatim"),
                 F.flatten(F.collect_set("match.slots")).alias("slots")))  # an item's windows bound these sets
 
 
 def find_benchmark_items(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
-    """Documents that hold at least half of a benchmark item's template windows.
+    """Documents that hold at least half of a benchmark item's windows.
 
-    The windows must be verbatim, or the placeholders' values must correspond one to
-    one in one place where the item stands.  Returns ``doc_id``, ``item_id``, ``share`` of the
-    item's distinct windows that were found, and ``verbatim_share``.  Items and documents of
-    fewer than five words match nothing.  Rows with an equal ``doc_id`` or ``item_id``
-    count as one; rows without an id are left out.
+    The windows must be verbatim, in capitals or not, or have the item's templates, where the
+    placeholders' values correspond one to one in one place where the item stands.  Returns
+    ``doc_id``, ``item_id``, ``share`` of the item's distinct windows that were found, and
+    ``verbatim_share``.  Items and documents of fewer than five words match nothing.  Rows with
+    an equal ``doc_id`` or ``item_id`` count as one; rows without an id are left out.
     """
     items = stored(benchmark_windows(benchmark), "benchmark-windows")
     small = items.count() <= BROADCAST_WINDOWS  # a larger benchmark is joined by a shuffle
 
     found = windows(docs.where("doc_id is not null"), "doc_id").join(F.broadcast(items) if small else items, "hash")
-    found = found.select("doc_id", "item_id", "hash", "place", (F.col("at") - F.col("place")).alias("shift"),
-                         "n_words", "n_windows", "asked", F.array(*window("words", F.col("at"))).alias("found"))
-    matches = found.select("*", (F.col("asked") == F.col("found")).alias("verbatim"),
-                           F.filter(F.arrays_zip("asked", "found"), lambda p: p["asked"] < "3").alias("slots"))
+    found = found.select("doc_id", *items.drop("hash").columns, (F.col("at") - F.col("place")).alias("shift"),
+                         F.array(*window("words", F.col("at"))).alias("found"))
+    pairs = F.transform(F.arrays_zip("asked", "found"),
+                        lambda p: F.struct(p["asked"].alias("asked"), plain(p["found"]).alias("found")))
+    matches = found.select("*", F.forall(pairs, lambda p: plain(p["asked"]) == p["found"]).alias("verbatim"),
+                           F.when(F.col("template").isNotNull(), F.filter(pairs, lambda p: p["asked"] < "3")).alias("slots"))
     # Dealt once by document and item; the groupings that follow need no other exchange.
     groups = occurrences(matches.drop("asked", "found").repartition("doc_id", "item_id"))
-    share, verbatim_share = F.col("n_found") / F.col("n_windows"), F.col("n_verbatim") / F.col("n_windows")
+    share, verbatim_share = (F.when(size > 0, n / size).otherwise(0) for n, size in (
+        (F.col("n_found"), F.col("n_templates")), (F.col("n_verbatim"), F.col("n_exact"))))
     leaks = (verbatim_share >= MIN_SHARE) | ((share >= MIN_SHARE) & one_to_one(F.col("slots")))
     return (groups.groupBy("doc_id", "item_id")
-            .agg(F.max(share).alias("share"), F.max(verbatim_share).alias("verbatim_share"), F.max(leaks).alias("leaks"))
+            .agg(F.max(F.greatest(share, verbatim_share)).alias("share"), F.max(verbatim_share).alias("verbatim_share"),
+                 F.max(leaks).alias("leaks"))
             .where("leaks").drop("leaks"))

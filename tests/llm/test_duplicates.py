@@ -138,6 +138,13 @@ def test_a_question_is_found_beside_other_matches_of_its_template(spark):
     assert set(leaks(spark, twice, again, longer)) == {0, 1}
 
 
+def test_a_copy_in_capitals_or_lower_case_is_verbatim(spark):
+    asked = "If Anna has 12 apples and gives Bob 3.5 kg of them, how many apples does Anna keep?"
+    german = "Der Bauer verkauft Äpfel, Birnen, Pflaumen und Kirschen auf dem Markt in Köln."
+    assert leaks(spark, asked, asked.lower(), asked.upper()) == {0: 1, 1: 1}
+    assert leaks(spark, german, german.lower(), german.upper()) == {0: 1, 1: 1}
+
+
 def test_every_stage_takes_odd_and_empty_tables(spark, odd_dir, texts):
     columns = "doc_id long, text string, lang string, source string, n_chars long, label string, spans int"
     rows = [(k, t, None, None, None, "x", 1) for k, t in texts.items()] + [(None, texts[8], "en", "s", 1, None, None)]
