@@ -16,6 +16,7 @@ from retailflow.llm.common import stored
 WINDOW = 5
 MIN_SHARE = 0.5
 MAX_SLOTS = 3  # placeholders in a window; more leave too few words to tell templates apart
+PLAIN_STARTS, NAMED_STARTS = "3", "4"  # the marks before these are placeholders: sentences start with a word, or a name
 BROADCAST_WINDOWS = 500_000  # about 100 bytes each
 UNITS = ("km|cm|mm|m|kg|g|mg|lb|lbs|oz|l|ml|s|ms|h|min|mph|km/h|hours?|minutes?|seconds?|days?|weeks?|months?|years?|"
          "miles?|feet|foot|inch|inches|yards?|meters?|metres?|litres?|liters?|grams?|dollars?|euros?|cents?|percent")
@@ -25,19 +26,21 @@ NUMBER = rf"([0-9](?<![\p{{L}}\p{{N}}][0-9])[0-9]*(?:[.,][0-9]+)*)(?:[ ]?({UNITS
 def marked_words(text: Column) -> Column:
     """Lower-cased words of a text; numbers start with ``0``, units with ``1`` and names with ``2``.
 
-    A name is a capitalised word inside a sentence.  Null texts have no words.
+    A name is a capitalised word inside a sentence.  Other capitalised words start with ``3``:
+    at the start of a sentence, a name looks like any word.  Null texts have no words.
     """
     # Each pattern starts with the character that is cheapest to rule out; few texts have digits.
     numbers = F.regexp_replace(F.regexp_replace(text, NUMBER, "0$1 1$2 "), r"([0-9])[.,](?=[0-9])", "$1")
     marked = F.when(text.rlike("[0-9]"), numbers).otherwise(text)
     marked = F.regexp_replace(marked, r" (?=\p{Lu}\p{Ll})(?<=[\p{Ll}\p{N},;] )", " 2")
+    marked = F.regexp_replace(marked, r"(\p{Lu})(?=\p{Ll})(?<![\p{L}\p{N}].)", "3$1")
     words = F.split(F.lower(marked), r"[^\p{L}\p{N}]+")
     return F.filter(F.coalesce(words, F.array().cast("array<string>")), lambda w: ~w.isin("", "1"))
 
 
 def plain(word: Column) -> Column:
     """The word without its mark."""
-    return F.when(word < "3", F.substring(word, 2, 1 << 30)).otherwise(word)
+    return F.when(word < "4", F.substring(word, 2, 1 << 30)).otherwise(word)
 
 
 def plain_codes(words: Column) -> Column:
@@ -45,9 +48,10 @@ def plain_codes(words: Column) -> Column:
     return F.transform(words, lambda w: F.xxhash64(plain(w)))
 
 
-def template_codes(words: Column) -> Column:
-    """Marked words as their mark, the others as a hash."""
-    return F.transform(words, lambda w: F.when(w < "3", F.substring(w, 1, 1).cast("long")).otherwise(F.xxhash64(w)))
+def template_codes(words: Column, end: str) -> Column:
+    """Words with a mark before ``end`` as their mark, the others as a hash; all names have one mark."""
+    return F.transform(words, lambda w: F.when(w < end, F.least(F.substring(w, 1, 1).cast("long"), F.lit(2)))
+                       .otherwise(F.xxhash64(plain(w))))
 
 
 def window(items: str, at: Column) -> list[Column]:
@@ -60,18 +64,27 @@ def window_hash(codes: str, at: Column) -> Column:
 
 
 def windows(rows: DataFrame, *kept: str) -> DataFrame:
-    """The hashes of each window's plain words and of its template, and its place ``at``.
+    """The hashes of each window's plain words and of its templates, and its place ``at``.
 
     ``rows`` has ``kept`` and ``text``.  The text's words and the codes that were hashed stay.
     """
     cut = rows.select(*kept, marked_words(F.col("text")).alias("words"))
-    forms = F.array_distinct(F.array(plain_codes(F.col("words")), template_codes(F.col("words"))))
+    forms = F.array_distinct(F.array(plain_codes(F.col("words")), template_codes(F.col("words"), PLAIN_STARTS),
+                                     template_codes(F.col("words"), NAMED_STARTS)))
     cut = cut.select(*kept, "words", F.explode(forms).alias("codes"))
     # The hash is made after the explosion, where Spark compiles it; inside a lambda it would be interpreted.
     cut = cut.select(*kept, "words", "codes", F.posexplode("codes").alias("at", "code"))
     return cut.where(F.col("at") <= F.size("codes") - WINDOW).withColumn("hash", window_hash("codes", F.col("at")))
 
 
+def placeholder_pairs(asked: str, found: str, end: str) -> Column:
+    """The item's value and the document's value of every word with a mark before ``end``."""
+    pairs = F.filter(F.arrays_zip(asked, found), lambda p: p[asked] < F.col(end))
+    mark = lambda p: F.least(F.substring(p[asked], 1, 1), F.lit("2"))
+    return F.transform(pairs, lambda p: F.struct(
+        mark(p).alias("mark"), plain(p[asked]).alias("asked"), plain(p[found]).alias("found")))
+
+
 def one_to_one(pairs: Column) -> Column:
     """Whether each asked value stands for one found value and the other way round."""
     distinct = F.size(F.array_distinct(pairs))
@@ -83,21 +96,28 @@ def benchmark_windows(benchmark: DataFrame) -> DataFrame:
     """The windows of all items under each ``hash`` that a document's window may have.
 
     ``exact`` is the hash of a window's plain words.  ``template`` is null where a window has too
-    many placeholders: only its exact words are looked for.
+    many placeholders: only its exact words are looked for.  It takes the first words of sentences
+    as words; a window has another hash where they are names.
     """
     words = marked_words(F.col("text")).alias("words")
     items = benchmark.where("item_id is not null").select("item_id", words)
-    items = items.select("*", plain_codes(F.col("words")).alias("plain"), template_codes(F.col("words")).alias("marked"))
+    items = items.select("*", plain_codes(F.col("words")).alias("plain"),
+                         template_codes(F.col("words"), PLAIN_STARTS).alias("marked"),
+                         template_codes(F.col("words"), NAMED_STARTS).alias("named"))
     items = items.select("*", F.posexplode("words").alias("place", "word")).where(F.col("place") <= F.size("words") - WINDOW)
-    slots = F.size(F.filter(F.array(*window("marked", F.col("place"))), lambda c: c.between(0, 2)))
+
+    def template(codes: str) -> Column:
+        slots = F.size(F.filter(F.array(*window(codes, F.col("place"))), lambda c: c.between(0, 2)))
+        return F.when(slots <= MAX_SLOTS, window_hash(codes, F.col("place")))
+
     items = items.select("item_id", "place", F.size("words").alias("n_words"),
                          F.array(*window("words", F.col("place"))).alias("asked"),
                          window_hash("plain", F.col("place")).alias("exact"),
-                         F.when(slots <= MAX_SLOTS, window_hash("marked", F.col("place"))).alias("template"))
+                         template("marked").alias("template"), template("named").alias("named"))
     sizes = items.groupBy("item_id").agg(
         F.size(F.collect_set("exact")).alias("n_exact"), F.size(F.collect_set("template")).alias("n_templates"))
-    hashes = F.array_distinct(F.array_compact(F.array("exact", "template")))
-    return items.join(sizes, "item_id").select("*", F.explode(hashes).alias("hash"))
+    hashes = F.array_distinct(F.array_compact(F.array("exact", "template", "named")))
+    return items.join(sizes, "item_id").select("*", F.explode(hashes).alias("hash")).drop("named")
 
 
 def occurrences(matches: DataFrame) -> DataFrame:
@@ -106,9 +126,10 @@ def occurrences(matches: DataFrame) -> DataFrame:
     A place is given by how far a match is shifted against the item.  Words put in or left
     out change the shift, so the groups are: one shift; shifts that differ by less than the
     item's length, in overlapping bands; and the whole document.  Where a group holds several
-    matches of one item window, the one counts whose shift has most matches.
+    matches of one item window, the one counts whose shift has most matches.  Matches that take
+    the starts of sentences as names (``marks``) are grouped apart from those that do not need to.
     """
-    pair = ["doc_id", "item_id"]
+    pair = ["doc_id", "item_id", "marks"]
     sizes = [F.max(name).alias(name) for name in ("n_exact", "n_templates")]
     shifts = matches.groupBy(*pair, "shift").agg(
         F.max("n_words").alias("n_words"), *sizes,
@@ -144,10 +165,11 @@ def find_benchmark_items(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     found = windows(docs.where("doc_id is not null"), "doc_id").join(F.broadcast(items) if small else items, "hash")
     found = found.select("doc_id", *items.drop("hash").columns, (F.col("at") - F.col("place")).alias("shift"),
                          F.array(*window("words", F.col("at"))).alias("found"))
-    pairs = F.transform(F.arrays_zip("asked", "found"),
-                        lambda p: F.struct(p["asked"].alias("asked"), plain(p["found"]).alias("found")))
-    matches = found.select("*", F.forall(pairs, lambda p: plain(p["asked"]) == p["found"]).alias("verbatim"),
-                           F.when(F.col("template").isNotNull(), F.filter(pairs, lambda p: p["asked"] < "3")).alias("slots"))
+    verbatim = F.transform("asked", plain) == F.transform("found", plain)
+    same = verbatim | (template_codes(F.col("asked"), PLAIN_STARTS) == template_codes(F.col("found"), PLAIN_STARTS))
+    marks = F.when(same, F.array(F.lit(PLAIN_STARTS), F.lit(NAMED_STARTS))).otherwise(F.array(F.lit(NAMED_STARTS)))
+    matches = found.select("*", verbatim.alias("verbatim"), F.explode(marks).alias("marks"))
+    matches = matches.withColumn("slots", F.when(F.col("template").isNotNull(), placeholder_pairs("asked", "found", "marks")))
     # Dealt once by document and item; the groupings that follow need no other exchange.
     groups = occurrences(matches.drop("asked", "found").repartition("doc_id", "item_id"))
     share, verbatim_share = (F.when(size > 0, n / size).otherwise(0) for n, size in (

@@ -145,6 +145,13 @@ def test_a_copy_in_capitals_or_lower_case_is_verbatim(spark):
     assert leaks(spark, german, german.lower(), german.upper()) == {0: 1, 1: 1}
 
 
+def test_names_at_the_start_of_sentences_may_change(spark):
+    asked = "Tom has 3 red apples. Sara has 5 green apples. Paul has 2 apples."
+    again = "Mary has 4 red apples. John has 7 green apples. Anna has 9 apples."
+    other = "Mary sold 4 red cars. John sold 7 green cars. Anna sold 9 cars."
+    assert set(leaks(spark, asked, again, other, f"Then {again}")) == {0, 2}
+
+
 def test_every_stage_takes_odd_and_empty_tables(spark, odd_dir, texts):
     columns = "doc_id long, text string, lang string, source string, n_chars long, label string, spans int"
     rows = [(k, t, None, None, None, "x", 1) for k, t in texts.items()] + [(None, texts[8], "en", "s", 1, None, None)]
