@@ -54,9 +54,9 @@ def template_codes(words: Column, end: str) -> Column:
                        .otherwise(F.xxhash64(plain(w))))
 
 
-def window(items: str, at: Column) -> list[Column]:
+def window(items: str, at: Column, width: int = WINDOW) -> list[Column]:
     """The items of one window, by index: slicing would copy the whole array for each window."""
-    return [F.get(F.col(items), at + k) for k in range(WINDOW)]
+    return [F.get(F.col(items), at + k) for k in range(width)]
 
 
 def window_hash(codes: str, at: Column) -> Column:
@@ -80,9 +80,8 @@ def windows(rows: DataFrame, *kept: str) -> DataFrame:
 def placeholder_pairs(asked: str, found: str, end: str) -> Column:
     """The item's value and the document's value of every word with a mark before ``end``."""
     pairs = F.filter(F.arrays_zip(asked, found), lambda p: p[asked] < F.col(end))
-    mark = lambda p: F.least(F.substring(p[asked], 1, 1), F.lit("2"))
     return F.transform(pairs, lambda p: F.struct(
-        mark(p).alias("mark"), plain(p[asked]).alias("asked"), plain(p[found]).alias("found")))
+        F.least(F.substring(p[asked], 1, 1), F.lit("2")).alias("mark"), plain(p[asked]).alias("asked"), plain(p[found]).alias("found")))
 
 
 def one_to_one(pairs: Column) -> Column:
@@ -100,7 +99,7 @@ def benchmark_windows(benchmark: DataFrame) -> DataFrame:
     as words; a window has another hash where they are names.
     """
     words = marked_words(F.col("text")).alias("words")
-    items = benchmark.where("item_id is not null").select("item_id", words)
+    items = benchmark.select("item_id", words)
     items = items.select("*", plain_codes(F.col("words")).alias("plain"),
                          template_codes(F.col("words"), PLAIN_STARTS).alias("marked"),
                          template_codes(F.col("words"), NAMED_STARTS).alias("named"))
@@ -150,19 +149,34 @@ def occurrences(matches: DataFrame) -> DataFrame:
                 F.flatten(F.collect_set("match.slots")).alias("slots")))  # an item's windows bound these sets
 
 
+def find_short_items(docs: DataFrame, items: DataFrame, widths: list[int]) -> DataFrame:
+    """Documents that hold all words of an item in a row; ``items`` has ``item_id`` and ``plain``, of these sizes."""
+    def hashes(at: Column, fits) -> Column:
+        return F.array_compact(F.array(*[
+            F.when(fits(at + width), F.xxhash64(F.lit(width), *window("plain", at, width))) for width in widths]))
+
+    asked = items.select("item_id", F.explode(hashes(F.lit(0), lambda end: end == F.size("plain"))).alias("hash"))
+    found = docs.select("doc_id", plain_codes(marked_words(F.col("text"))).alias("plain"))
+    found = found.select("doc_id", "plain", F.posexplode("plain").alias("at", "code"))
+    found = found.select("doc_id", F.explode(hashes(F.col("at"), lambda end: end <= F.size("plain"))).alias("hash"))
+    return found.join(asked.distinct(), "hash").select("doc_id", "item_id").distinct()
+
+
 def find_benchmark_items(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     """Documents that hold at least half of a benchmark item's windows.
 
     The windows must be verbatim, in capitals or not, or have the item's templates, where the
     placeholders' values correspond one to one in one place where the item stands.  Returns
     ``doc_id``, ``item_id``, ``share`` of the item's distinct windows that were found, and
-    ``verbatim_share``.  Items and documents of fewer than five words match nothing.  Rows with
-    an equal ``doc_id`` or ``item_id`` count as one; rows without an id are left out.
+    ``verbatim_share``.  Items of fewer than five words must be held word by word; an item of
+    one common word is thus found in every document with that word.  Rows with an equal
+    ``doc_id`` or ``item_id`` count as one; rows without an id are left out.
     """
+    docs, benchmark = docs.where("doc_id is not null"), benchmark.where("item_id is not null")
     items = stored(benchmark_windows(benchmark), "benchmark-windows")
     small = items.count() <= BROADCAST_WINDOWS  # a larger benchmark is joined by a shuffle
 
-    found = windows(docs.where("doc_id is not null"), "doc_id").join(F.broadcast(items) if small else items, "hash")
+    found = windows(docs, "doc_id").join(F.broadcast(items) if small else items, "hash")
     found = found.select("doc_id", *items.drop("hash").columns, (F.col("at") - F.col("place")).alias("shift"),
                          F.array(*window("words", F.col("at"))).alias("found"))
     verbatim = F.transform("asked", plain) == F.transform("found", plain)
@@ -175,7 +189,16 @@ def find_benchmark_items(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     share, verbatim_share = (F.when(size > 0, n / size).otherwise(0) for n, size in (
         (F.col("n_found"), F.col("n_templates")), (F.col("n_verbatim"), F.col("n_exact"))))
     leaks = (verbatim_share >= MIN_SHARE) | ((share >= MIN_SHARE) & one_to_one(F.col("slots")))
-    return (groups.groupBy("doc_id", "item_id")
-            .agg(F.max(F.greatest(share, verbatim_share)).alias("share"), F.max(verbatim_share).alias("verbatim_share"),
-                 F.max(leaks).alias("leaks"))
-            .where("leaks").drop("leaks"))
+    leaked = (groups.groupBy("doc_id", "item_id")
+              .agg(F.max(F.greatest(share, verbatim_share)).alias("share"), F.max(verbatim_share).alias("verbatim_share"),
+                   F.max(leaks).alias("leaks"))
+              .where("leaks").drop("leaks"))
+
+    short = benchmark.select("item_id", plain_codes(marked_words(F.col("text"))).alias("plain"))
+    short = short.where(F.size("plain").between(1, WINDOW - 1))
+    widths = sorted(r["width"] for r in short.select(F.size("plain").alias("width")).distinct().collect())
+    if not widths:
+        return leaked
+    whole = find_short_items(docs, short, widths).select("*", F.lit(1.0).alias("share"), F.lit(1.0).alias("verbatim_share"))
+    return leaked.unionByName(whole).groupBy("doc_id", "item_id").agg(
+        F.max("share").alias("share"), F.max("verbatim_share").alias("verbatim_share"))

@@ -152,6 +152,11 @@ def test_names_at_the_start_of_sentences_may_change(spark):
     assert set(leaks(spark, asked, again, other, f"Then {again}")) == {0, 2}
 
 
+def test_items_of_numbers_and_short_items_are_found(spark):
+    for item in ("12 + 45 + 7 + 30 + 6", "Anna, Bob, Clara, Dora, Emil and Fred", "What is 12 * 7?"):
+        assert leaks(spark, item, f"Some words. {item} More words.", "What is 12 * 8? 12 + 45 + 7", item) == {0: 1, 2: 1}
+
+
 def test_every_stage_takes_odd_and_empty_tables(spark, odd_dir, texts):
     columns = "doc_id long, text string, lang string, source string, n_chars long, label string, spans int"
     rows = [(k, t, None, None, None, "x", 1) for k, t in texts.items()] + [(None, texts[8], "en", "s", 1, None, None)]
