@@ -3,7 +3,7 @@
 Numbers, units and names are replaced by typed placeholders, so a question asked
 again with other values keeps its template.  Windows of template words are
 hash-joined with those of the benchmark; a match counts when the placeholders'
-values correspond one to one.  Everything is Spark SQL.
+values are replaced consistently.  Everything is Spark SQL.
 """
 
 from __future__ import annotations
@@ -84,11 +84,16 @@ def placeholder_pairs(asked: str, found: str, end: str) -> Column:
         F.least(F.substring(p[asked], 1, 1), F.lit("2")).alias("mark"), plain(p[asked]).alias("asked"), plain(p[found]).alias("found")))
 
 
-def one_to_one(pairs: Column) -> Column:
-    """Whether each asked value stands for one found value and the other way round."""
-    distinct = F.size(F.array_distinct(pairs))
-    return ((distinct == F.size(F.array_distinct(F.transform(pairs, lambda p: p["asked"]))))
-            & (distinct == F.size(F.array_distinct(F.transform(pairs, lambda p: p["found"])))))
+def consistent(pairs: Column) -> Column:
+    """Whether each asked value stands for one found value, and each found name for one asked name.
+
+    Two numbers of a question may get the same new value: small numbers often coincide.
+    """
+    def one_each(pairs: Column, side: str) -> Column:
+        values = F.transform(pairs, lambda p: F.struct(p["mark"], p[side]))
+        return F.size(F.array_distinct(values)) == F.size(F.array_distinct(pairs))
+
+    return one_each(pairs, "asked") & one_each(F.filter(pairs, lambda p: p["mark"] == "2"), "found")
 
 
 def benchmark_windows(benchmark: DataFrame) -> DataFrame:
@@ -166,7 +171,7 @@ def find_benchmark_items(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     """Documents that hold at least half of a benchmark item's windows.
 
     The windows must be verbatim, in capitals or not, or have the item's templates, where the
-    placeholders' values correspond one to one in one place where the item stands.  Returns
+    placeholders' values are replaced consistently in one place where the item stands.  Returns
     ``doc_id``, ``item_id``, ``share`` of the item's distinct windows that were found, and
     ``verbatim_share``.  Items of fewer than five words must be held word by word; an item of
     one common word is thus found in every document with that word.  Rows with an equal
@@ -188,7 +193,7 @@ def find_benchmark_items(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     groups = occurrences(matches.drop("asked", "found").repartition("doc_id", "item_id"))
     share, verbatim_share = (F.when(size > 0, n / size).otherwise(0) for n, size in (
         (F.col("n_found"), F.col("n_templates")), (F.col("n_verbatim"), F.col("n_exact"))))
-    leaks = (verbatim_share >= MIN_SHARE) | ((share >= MIN_SHARE) & one_to_one(F.col("slots")))
+    leaks = (verbatim_share >= MIN_SHARE) | ((share >= MIN_SHARE) & consistent(F.col("slots")))
     leaked = (groups.groupBy("doc_id", "item_id")
               .agg(F.max(F.greatest(share, verbatim_share)).alias("share"), F.max(verbatim_share).alias("verbatim_share"),
                    F.max(leaks).alias("leaks"))

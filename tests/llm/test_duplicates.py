@@ -157,6 +157,12 @@ def test_items_of_numbers_and_short_items_are_found(spark):
         assert leaks(spark, item, f"Some words. {item} More words.", "What is 12 * 8? 12 + 45 + 7", item) == {0: 1, 2: 1}
 
 
+def test_two_numbers_may_get_the_same_new_value(spark):
+    asked = "a basket holds 3 apples and 5 pears, how many fruits are in the basket?"
+    again = "a basket holds 4 apples and 4 pears, how many fruits are in the basket?"
+    assert set(leaks(spark, asked, again)) == {0}
+
+
 def test_every_stage_takes_odd_and_empty_tables(spark, odd_dir, texts):
     columns = "doc_id long, text string, lang string, source string, n_chars long, label string, spans int"
     rows = [(k, t, None, None, None, "x", 1) for k, t in texts.items()] + [(None, texts[8], "en", "s", 1, None, None)]
