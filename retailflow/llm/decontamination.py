@@ -15,6 +15,7 @@ from retailflow.llm.common import stored
 
 WINDOW = 5
 MIN_SHARE = 0.5
+COPIED_WINDOWS = 46  # consecutive verbatim windows, 50 words, that tell a copy from an item of any length
 MAX_SLOTS = 3  # placeholders in a window; more leave too few words to tell templates apart
 PLAIN_STARTS, NAMED_STARTS = "3", "4"  # the marks before these are placeholders: sentences start with a word, or a name
 BROADCAST_WINDOWS = 500_000  # about 100 bytes each
@@ -124,6 +125,15 @@ def benchmark_windows(benchmark: DataFrame) -> DataFrame:
     return items.join(sizes, "item_id").select("*", F.explode(hashes).alias("hash")).drop("named")
 
 
+def holds_long_copy(matches: Column) -> Column:
+    """Whether the verbatim matches of one shift have enough consecutive places."""
+    places = F.array_sort(F.array_distinct(F.transform(F.filter(matches, lambda m: m["verbatim"]), lambda m: m["place"])))
+    last = COPIED_WINDOWS - 1
+    ends = F.slice(places, COPIED_WINDOWS, F.greatest(F.size(places) - last, F.lit(0)))
+    return F.exists(F.arrays_zip(places.alias("start"), ends.alias("end")),
+                    lambda p: F.coalesce(p["end"] - p["start"] == last, F.lit(False)))
+
+
 def occurrences(matches: DataFrame) -> DataFrame:
     """The matches of a document and an item, grouped into the places where the item may stand.
 
@@ -135,20 +145,22 @@ def occurrences(matches: DataFrame) -> DataFrame:
     """
     pair = ["doc_id", "item_id", "marks"]
     sizes = [F.max(name).alias(name) for name in ("n_exact", "n_templates")]
+    kept = [*sizes, F.max("copied").alias("copied")]
     shifts = matches.groupBy(*pair, "shift").agg(
         F.max("n_words").alias("n_words"), *sizes,
         F.collect_set(F.struct("place", "exact", "template", "verbatim", "slots")).alias("matches"))
+    shifts = shifts.withColumn("copied", holds_long_copy(F.col("matches")))
     band = F.floor(F.col("shift") / F.greatest(F.floor(F.col("n_words") / 2), F.lit(1)))
     groups = [(0, F.col("shift")), (1, band), (1, band - 1), (2, F.lit(0))]
     groups = F.array(*[F.struct(F.lit(kind).alias("kind"), at.cast("long").alias("at")) for kind, at in groups])
-    shifts = shifts.select(*pair, "shift", "n_exact", "n_templates", "matches", F.explode(groups).alias("group"))
+    shifts = shifts.select(*pair, "shift", "n_exact", "n_templates", "copied", "matches", F.explode(groups).alias("group"))
     return (shifts.select("*", F.size("matches").alias("support"), F.explode("matches").alias("match"))
             .groupBy(*pair, "group", "match.place").agg(
-                *sizes,
+                *kept,
                 F.max(F.when(F.col("match.verbatim"), F.col("match.exact"))).alias("verbatim"),
                 F.max_by("match", F.struct("support", "shift")).alias("match"))
             .groupBy(*pair, "group").agg(
-                *sizes,
+                *kept,
                 F.size(F.collect_set("match.template")).alias("n_found"),
                 F.size(F.collect_set("verbatim")).alias("n_verbatim"),
                 F.flatten(F.collect_set("match.slots")).alias("slots")))  # an item's windows bound these sets
@@ -168,7 +180,7 @@ def find_short_items(docs: DataFrame, items: DataFrame, widths: list[int]) -> Da
 
 
 def find_benchmark_items(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
-    """Documents that hold at least half of a benchmark item's windows.
+    """Documents that hold at least half of a benchmark item's windows, or 50 words of it in a row.
 
     The windows must be verbatim, in capitals or not, or have the item's templates, where the
     placeholders' values are replaced consistently in one place where the item stands.  Returns
@@ -193,7 +205,7 @@ def find_benchmark_items(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     groups = occurrences(matches.drop("asked", "found").repartition("doc_id", "item_id"))
     share, verbatim_share = (F.when(size > 0, n / size).otherwise(0) for n, size in (
         (F.col("n_found"), F.col("n_templates")), (F.col("n_verbatim"), F.col("n_exact"))))
-    leaks = (verbatim_share >= MIN_SHARE) | ((share >= MIN_SHARE) & consistent(F.col("slots")))
+    leaks = F.col("copied") | (verbatim_share >= MIN_SHARE) | ((share >= MIN_SHARE) & consistent(F.col("slots")))
     leaked = (groups.groupBy("doc_id", "item_id")
               .agg(F.max(F.greatest(share, verbatim_share)).alias("share"), F.max(verbatim_share).alias("verbatim_share"),
                    F.max(leaks).alias("leaks"))

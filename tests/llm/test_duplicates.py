@@ -163,6 +163,12 @@ def test_two_numbers_may_get_the_same_new_value(spark):
     assert set(leaks(spark, asked, again)) == {0}
 
 
+def test_a_long_part_of_a_longer_item_is_found(spark):
+    words = [f"word{chr(97 + k // 26)}{chr(97 + k % 26)}" for k in range(250)]
+    parts = [words[60:160], words[60:110], words[60:109], words[60:100] + ["other"] + words[100:140]]
+    assert set(leaks(spark, " ".join(words), *map(" ".join, parts))) == {0, 1}
+
+
 def test_every_stage_takes_odd_and_empty_tables(spark, odd_dir, texts):
     columns = "doc_id long, text string, lang string, source string, n_chars long, label string, spans int"
     rows = [(k, t, None, None, None, "x", 1) for k, t in texts.items()] + [(None, texts[8], "en", "s", 1, None, None)]
