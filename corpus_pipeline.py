@@ -7,6 +7,9 @@ stage's result to the cluster's shared checkpoint folder and reads it back.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+from functools import wraps
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -15,19 +18,43 @@ from retailflow.llm.common import read_columns, stored
 from retailflow.llm.pieces import read_tokenizer
 
 
+Stage = Callable[[SparkSession, DataFrame, str], DataFrame]
+
+
+def by_row(stage: Stage) -> Stage:
+    """The stage, working on every row, also where ids are missing or repeated.
+
+    Such rows get numbers in the order of their ids, those without one last, while the stage
+    runs.  The numbers are written first, as they would differ if computed again.
+    """
+    @wraps(stage)
+    def numbered(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
+        if docs.groupBy("doc_id").count().where("doc_id is null or count > 1").isEmpty():
+            return stage(spark, docs, base_dir)
+        number = F.monotonically_increasing_id()
+        rows = docs.withColumnRenamed("doc_id", "given_id").withColumn("row", number)  # splits equal ids over tasks
+        rows = rows.orderBy(F.col("given_id").asc_nulls_last(), "row").drop("row").withColumn("doc_id", number)
+        kept = stage(spark, stored(rows, "numbered-rows"), base_dir)
+        return kept.drop("doc_id").withColumnRenamed("given_id", "doc_id").select(*docs.columns)
+
+    return numbered
+
+
 def keep_good_quality(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
     """Documents that pass the quality rules; null and very short texts do not."""
     model = quality_rules.train_quality(docs, read_columns(spark, base_dir, "labels", "doc_id", "quality"))
     return docs.where(quality_rules.is_kept(quality_rules.quality_measures(F.col("text"), model)))
 
 
+@by_row
 def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
-    """One document of each group of near duplicates: the one with the smallest id.  Rows without an id stay."""
+    """One document of each group of near duplicates: the one with the smallest id."""
     groups = simhash.simhash_groups(docs)
     copies = groups.where("component_id < doc_id").select("doc_id").distinct()
     return docs.join(copies, "doc_id", "left_anti").select(*docs.columns)
 
 
+@by_row
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
     """Documents without the passages that an earlier one holds; ``n_chars`` follows the new text."""
     cut = factor_dedup.remove_repeats(docs, "without_repeats")
@@ -36,8 +63,9 @@ def cut_repeated_passages(spark: SparkSession, docs: DataFrame, base_dir: str) -
     return cut.select(*[new[c].alias(c) if c in new else F.col(c) for c in docs.columns])
 
 
+@by_row
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
-    """Documents that hold no benchmark item.  Rows without an id stay."""
+    """Documents that hold no benchmark item."""
     benchmark = read_columns(spark, base_dir, "benchmark", "item_id", "text")
     leaks = decontamination.find_benchmark_items(docs.select("doc_id", "text"), benchmark).select("doc_id").distinct()
     return docs.join(leaks, "doc_id", "left_anti").select(*docs.columns)

@@ -8,6 +8,7 @@ import corpus_pipeline
 import numpy as np
 import pytest
 import xxhash
+from pyspark.sql import functions as F
 from retailflow.llm import decontamination, factor_dedup, simhash, suffix_dedup
 
 DOCS = "doc_id long, text string"
@@ -169,6 +170,20 @@ def test_a_long_part_of_a_longer_item_is_found(spark):
     assert set(leaks(spark, " ".join(words), *map(" ".join, parts))) == {0, 1}
 
 
+def test_stages_work_on_rows_without_an_id_or_with_a_repeated_one(spark, odd_dir, texts):
+    item = spark.read.parquet(f"{odd_dir}/benchmark.parquet").first()["text"]
+    other = " ".join(f"x{k}" for k in range(90))
+    rows = [(None, texts[8]), (7, other), (None, texts[8]), (7, item), (None, item), (3, other)]
+    docs = spark.createDataFrame(rows, DOCS).withColumn("n_chars", F.length("text").cast("long"))
+
+    def after(stage):
+        return sorted(((r["doc_id"] or 0, r["text"]) for r in stage(spark, docs, odd_dir).collect()))
+
+    assert after(corpus_pipeline.keep_one_of_near_duplicates) == sorted([(0, texts[8]), (3, other), (7, item)])
+    assert after(corpus_pipeline.drop_benchmark_leaks) == sorted([(0, texts[8]), (0, texts[8]), (3, other), (7, other)])
+    assert [text for _, text in after(corpus_pipeline.cut_repeated_passages)].count(other) == 1
+
+
 def test_every_stage_takes_odd_and_empty_tables(spark, odd_dir, texts):
     columns = "doc_id long, text string, lang string, source string, n_chars long, label string, spans int"
     rows = [(k, t, None, None, None, "x", 1) for k, t in texts.items()] + [(None, texts[8], "en", "s", 1, None, None)]
