@@ -10,8 +10,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from retailflow.llm import (bpe, decontamination, factor_dedup, language, pairwise_quality, quality_rules, simhash,
-                            suffix_dedup, token_counts, url_filter)
+from retailflow.llm import (bpe, decontamination, factor_dedup, language, packing, pairwise_quality, quality_rules,
+                            simhash, suffix_dedup, token_counts, url_filter)
 from retailflow.llm.common import WORD_BREAK, fold, read_columns
 from retailflow.llm.pieces import read_tokenizer
 
@@ -97,3 +97,10 @@ def repeated_bytes(spark: SparkSession, base_dir: str) -> DataFrame:
     """Remove all occurrences of repeated 200-byte strings, and digest the bytes that stay."""
     kept = suffix_dedup.remove_repeated_strings(read_columns(spark, base_dir, "documents", "doc_id", "text"))
     return kept.select("doc_id", "n_bytes", "n_removed", "n_spans", sha256(F.col("kept")).alias("kept_sha256"))
+
+
+def packed_sequences(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Cut every document's tokens into pieces and pack them into training sequences."""
+    docs = read_columns(spark, base_dir, "documents", "doc_id", "text")
+    pieces = packing.token_pieces(docs, read_tokenizer("byte_bpe_50k.json"))
+    return packing.pack_sequences(pieces.select("doc_id", "piece", "start", "length", F.crc32("ids").alias("ids_crc32")))
