@@ -31,6 +31,7 @@ PIECES = "doc_id long, piece int, start long, length long, ids binary"
 # Encoded words that a worker keeps from one batch to the next (about 150 bytes each).
 KEPT_WORDS = 400_000
 LEARNED_AT_ONCE = 20_000
+WORDS_IN_TEXT = 100  # new words are encoded in texts of so many: less overhead than one by one
 ROWS_AT_ONCE = 500
 # A space between two visible characters always starts a new pre-token.
 WORD_START = re.compile("(?<=[!-~¡-ɏ]) (?=[!-~¡-ɏ])")
@@ -46,7 +47,6 @@ class WordEncoder:
         self.n_bytes = np.zeros(max(names.values(), default=0) + 1, dtype=np.int64)
         for name, token in names.items():
             self.n_bytes[token] = len(name.encode() if name in splitter.special else name)
-        self.special = splitter.parts
         self.known: dict[str, bytes] = {}
 
     def cut(self, text: str | None) -> list[str]:
@@ -57,7 +57,8 @@ class WordEncoder:
         """Encode new words in one go and cut the ids where each word's bytes end."""
         for at in range(0, len(words), LEARNED_AT_ONCE):
             part = [" " + word for word in words[at:at + LEARNED_AT_ONCE]]
-            ids = np.array(self.encode(["".join(part)], add_special_tokens=False)[0].ids, dtype="<u4")
+            texts = ["".join(part[first:first + WORDS_IN_TEXT]) for first in range(0, len(part), WORDS_IN_TEXT)]
+            ids = np.concatenate([np.array(e.ids, dtype="<u4") for e in self.encode(texts, add_special_tokens=False)])
             ends = np.cumsum([len(word.encode()) for word in part])
             cuts = np.searchsorted(np.cumsum(self.n_bytes[ids]), ends, side="right") * 4
             packed, start = ids.tobytes(), 0
@@ -70,8 +71,7 @@ class WordEncoder:
         cut = [self.cut(text) for text in texts]
         if len(self.known) > KEPT_WORDS:
             self.known = {}
-        # Words are visible characters at both ends; what begins with a special string may swallow the space.
-        self.learn([word for word in set().union(*(parts[1:] for parts in cut)) - self.known.keys()])
+        self.learn(list(set().union(*(parts[1:] for parts in cut)) - self.known.keys()))
         heads = self.encode([parts[0] if parts else "" for parts in cut], add_special_tokens=False)
         return [np.array(head.ids, dtype="<u4").tobytes() + b"".join(map(self.known.__getitem__, parts[1:]))
                 for head, parts in zip(heads, cut)]
