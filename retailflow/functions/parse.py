@@ -7,56 +7,48 @@ value becomes null (and its row a reject) instead of failing the batch.
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
-
-from retailflow.schemas import CORRUPT
+from pyspark.sql.types import ArrayType, StructType
 
 TEXT_TIME_FORMAT = "yyyy-MM-dd HH:mm:ss"
 TEXT_DATE_FORMAT = "yyyy-MM-dd"
-
 _WHOLE = r"^-?[0-9]+$"
 _DIGITS = r"^[0-9]+$"
+STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+JSON_BLANKS = " \t\r\n"
 
 
-def _wrapped(value: Column) -> Column:
-    """The text as the members of a JSON array, so that text after an object shows."""
-    return F.try_parse_json(F.concat(F.lit("["), value, F.lit("]")))
-
-
-def is_one_object(value: Column) -> Column:
-    """True when a text is exactly one JSON object: no text after it, no second value."""
-    array = _wrapped(value)
-    return F.coalesce(
-        F.schema_of_variant(array).startswith("ARRAY<OBJECT") & F.try_variant_get(array, "$[1]", "variant").isNull(),
-        F.lit(False))
+def once(rows: DataFrame, value: Column, name: str) -> DataFrame:
+    """Add a column that is computed once per row, however often it is used.
 
-
-def is_text_member(value: Column, name: str) -> Column:
-    """True when a top-level member of a JSON object is a text, not a number or an object."""
-    member = F.try_variant_get(_wrapped(value), f"$[0].{name}", "variant")
-    return F.coalesce(F.schema_of_variant(member) == "STRING", F.lit(False))
+    Spark copies a column's expression into every later filter; it doesn't move
+    filters below an explode, here of a single value.
+    """
+    return rows.select("*", F.explode(F.array(value)).alias(name))
 
 
-def decode_json(value: Column, schema: StructType) -> Column:
-    """Parse a JSON object into ``schema``; null for any other text.  A member of
-    another type than the schema's is null and leaves the others alone."""
-    return F.when(is_one_object(value),
-                  F.from_json(value, schema, {"columnNameOfCorruptRecord": CORRUPT, "mode": "PERMISSIVE"}))
+def with_json(rows: DataFrame, schema: StructType, name: str, value: str = "value") -> DataFrame:
+    """Add the JSON object that a text column holds, parsed once; null for any other text.
 
+    The text is read as the only element of an array, so that text after the object
+    shows.  A member of another type than the schema's is null and leaves the others alone.
+    """
+    text = F.col(value)
+    parsed = once(rows, F.from_json(F.concat(F.lit("["), text, F.lit("]")), ArrayType(schema), STRICT_JSON), name)
+    whole = (F.size(name) == 1) & F.rtrim(text, F.lit(JSON_BLANKS)).endswith("}")
+    return parsed.withColumn(name, F.when(whole, F.get(name, F.lit(0))))
 
-def is_json_object(parsed: Column) -> Column:
-    """True when ``decode_json`` found a JSON object."""
-    return parsed.isNotNull()
 
+def text_member(member: Column) -> Column:
+    """The text of a variant member that is a text; null for numbers, objects and absent members."""
+    return F.when(F.schema_of_variant(member) == "STRING", member.cast("string"))
 
-def is_nonempty_object_text(text: Column) -> Column:
-    """True when a member read as text held a JSON object with at least one key.
 
-    Spark re-serialises nested objects compactly, so an empty object is ``{}``.
-    """
-    return text.isNotNull() & text.startswith("{") & (text != F.lit("{}"))
+def object_member(member: Column) -> Column:
+    """The JSON text of a variant member that is an object with at least one key, else null."""
+    text = F.to_json(member)  # a quoted text keeps its quotes, so it doesn't pass for an object
+    return F.when(text.startswith("{") & (text != "{}"), text)
 
 
 def whole_number(text: Column, trim_blanks: bool = False) -> Column:

@@ -8,7 +8,7 @@ text until routed, then each table's members are read as text and coerced.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -16,14 +16,14 @@ from pyspark.sql import functions as F
 from retailflow import schemas
 from retailflow.functions.parse import (
     decimal_text,
-    decode_json,
     digits_number,
-    is_json_object,
-    is_text_member,
-    is_nonempty_object_text,
+    object_member,
+    once,
     text_date,
+    text_member,
     text_time,
     whole_number,
+    with_json,
 )
 
 ROW_FEED = "row_changes"
@@ -31,14 +31,18 @@ BATCH_FEED = "batch_changes"
 
 
 def decode_envelopes(records: DataFrame, batched: bool = False) -> DataFrame:
-    """Add the parsed envelope ``_env`` and ``decodable``: a JSON object with a
-    text ``table`` and a text ``type``."""
-    schema = schemas.BATCH_ENVELOPE if batched else schemas.ROW_ENVELOPE
-    env = decode_json(F.col("value"), schema)
-    ok = F.coalesce(is_json_object(F.col("_env")), F.lit(False))
-    return records.withColumn("_env", env).withColumn(
-        "decodable", ok & is_text_member(F.col("value"), "table") & is_text_member(F.col("value"), "type")
-    )
+    """Add the envelope's members and ``decodable``: a JSON object with a text ``table`` and a text ``type``.
+
+    ``table_name`` and ``change_type`` are null unless they are texts.  ``data`` is JSON
+    text, null unless it is an object with members; in a batched feed it is an array of texts.
+    """
+    env = with_json(records, schemas.BATCH_ENVELOPE if batched else schemas.ROW_ENVELOPE, "_env")
+    data = F.col("_env.data") if batched else object_member(F.col("_env.data"))
+    return env.select(
+        *records.columns, text_member(F.col("_env.table")).alias("table_name"),
+        text_member(F.col("_env.type")).alias("change_type"), whole_number(F.col("_env.ts")).alias("commit_ts"),
+        data.alias("data"),
+    ).withColumn("decodable", F.col("table_name").isNotNull() & F.col("change_type").isNotNull())
 
 
 def envelope_rejects(records: DataFrame, feed: str, batched: bool = False) -> DataFrame:
@@ -64,26 +68,11 @@ def route_row_changes(
     dimension table.  Output: ``change_offset, received_at, table_name, topic,
     change_type, commit_ts, data``.  Copies are not removed here.
     """
-    env = decode_envelopes(records)
-    table = F.col("_env.table")
-    kind = F.col("_env.type")
-    keep = (
-        F.col("decodable")
-        & is_nonempty_object_text(F.col("_env.data"))
-        & (
-            (table.isin(*order_tables) & kind.isin(*order_types))
-            | table.isin(*dimension_tables)
-        )
-    )
-    return env.where(keep).select(
-        "change_offset",
-        "received_at",
-        table.alias("table_name"),
-        F.concat(F.lit("ods_"), table).alias("topic"),
-        kind.alias("change_type"),
-        whole_number(F.col("_env.ts")).alias("commit_ts"),
-        F.col("_env.data").alias("data"),
-    )
+    table, kind = F.col("table_name"), F.col("change_type")
+    wanted = (table.isin(*order_tables) & kind.isin(*order_types)) | table.isin(*dimension_tables)
+    return decode_envelopes(records).where(F.col("decodable") & wanted & F.col("data").isNotNull()).select(
+        "change_offset", "received_at", "table_name", F.concat(F.lit("ods_"), table).alias("topic"), "change_type",
+        "commit_ts", "data")
 
 
 def route_batch_changes(records: DataFrame, kept_types: Sequence[str] = ("INSERT",)) -> DataFrame:
@@ -92,182 +81,100 @@ def route_batch_changes(records: DataFrame, kept_types: Sequence[str] = ("INSERT
     Output: ``change_offset, received_at, position, table_name, topic,
     change_type, data`` with ``position`` the element index from 0.
     """
-    env = decode_envelopes(records, batched=True)
-    kept = env.where(F.col("decodable") & F.col("_env.type").isin(*kept_types) & F.col("_env.data").isNotNull())
+    kept = decode_envelopes(records, batched=True).where(F.col("decodable") & F.col("change_type").isin(*kept_types))
     return kept.select(
-        "change_offset",
-        "received_at",
-        F.col("_env.table").alias("table_name"),
-        F.col("_env.type").alias("change_type"),
-        F.posexplode("_env.data").alias("position", "data"),
+        "change_offset", "received_at", "table_name", "change_type", F.posexplode("data").alias("position", "data"),
     ).select(
-        "change_offset",
-        "received_at",
-        F.col("position").cast("int").alias("position"),
-        "table_name",
-        F.concat(F.lit("ods_"), F.col("table_name")).alias("topic"),
-        "change_type",
-        "data",
-    )
+        "change_offset", "received_at", "position", "table_name",
+        F.concat(F.lit("ods_"), F.col("table_name")).alias("topic"), "change_type", "data")
 
 
-def read_members(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """Add ``_row``: the routed ``data`` read as a struct of text members."""
-    return rows.withColumn("_row", F.from_json(F.col("data"), schemas.text_struct(*columns)))
-
-
-def _m(name: str) -> Column:
-    return F.col("_row").getField(name)
-
-
-# Per table: key expression and typed members, read from ``_row``.
-def decode_order_info(rows: DataFrame) -> DataFrame:
-    """Typed order headers; ``ok`` is false when id or create_time does not read."""
-    r = read_members(rows, schemas.ORDER_INFO_COLUMNS)
-    typed = r.select(
-        "*",
-        whole_number(_m("id")).alias("id"),
-        whole_number(_m("user_id")).alias("user_id"),
-        whole_number(_m("province_id")).cast("int").alias("province_id"),
-        _m("order_status").alias("order_status"),
-        decimal_text(_m("final_total_amount")).alias("final_total_amount"),
-        decimal_text(_m("benefit_reduce_amount")).alias("benefit_reduce_amount"),
-        decimal_text(_m("original_total_amount")).alias("original_total_amount"),
-        decimal_text(_m("feight_fee")).alias("feight_fee"),
-        text_time(_m("create_time")).alias("create_time"),
-        text_time(_m("operate_time")).alias("operate_time"),
-        text_time(_m("expire_time")).alias("expire_time"),
-        _m("out_trade_no").alias("out_trade_no"),
-    )
-    return typed.withColumn("ok", F.col("id").isNotNull() & F.col("create_time").isNotNull()).drop("_row")
-
-
-def decode_order_detail(rows: DataFrame) -> DataFrame:
-    """Typed order lines; ``ok`` is false when id does not read or the
-    quantity is not whole digits."""
-    r = read_members(rows, schemas.ORDER_DETAIL_COLUMNS)
-    typed = r.select(
-        "*",
-        whole_number(_m("id")).alias("id"),
-        whole_number(_m("order_id")).alias("order_id"),
-        whole_number(_m("sku_id")).alias("sku_id"),
-        _m("sku_name").alias("sku_name"),
-        decimal_text(_m("order_price"), 10, 2).alias("order_price"),
-        digits_number(_m("sku_num")).alias("sku_num"),
-        text_time(_m("create_time")).alias("create_time"),
-    )
-    return typed.withColumn("ok", F.col("id").isNotNull() & F.col("sku_num").isNotNull()).drop("_row")
-
-
-def decode_province(rows: DataFrame) -> DataFrame:
-    r = read_members(rows, schemas.PROVINCE_COLUMNS)
-    return r.select(
-        "*",
-        whole_number(_m("id")).alias("id"),
-        _m("name").alias("name"),
-        _m("area_code").alias("area_code"),
-        _m("iso_code").alias("iso_code"),
-    ).withColumn("ok", F.col("id").isNotNull()).drop("_row")
-
-
-def decode_user(rows: DataFrame) -> DataFrame:
-    r = read_members(rows, schemas.USER_INFO_COLUMNS)
-    return r.select(
-        "*",
-        whole_number(_m("id")).alias("id"),
-        _m("user_level").alias("user_level"),
-        text_date(_m("birthday")).alias("birthday"),
-        _m("gender").alias("gender"),
-    ).withColumn("ok", F.col("id").isNotNull()).drop("_row")
-
-
-def decode_trademark(rows: DataFrame) -> DataFrame:
-    r = read_members(rows, schemas.TRADEMARK_COLUMNS)
-    return r.select(
-        "*",
-        whole_number(_m("tm_id"), trim_blanks=True).alias("id"),
-        _m("tm_name").alias("tm_name"),
-    ).withColumn("ok", F.col("id").isNotNull()).drop("_row")
-
-
-def decode_category3(rows: DataFrame) -> DataFrame:
-    r = read_members(rows, schemas.CATEGORY3_COLUMNS)
-    return r.select(
-        "*",
-        whole_number(_m("id")).alias("id"),
-        _m("name").alias("name"),
-        whole_number(_m("category2_id")).alias("category2_id"),
-    ).withColumn("ok", F.col("id").isNotNull()).drop("_row")
-
-
-def decode_spu(rows: DataFrame) -> DataFrame:
-    r = read_members(rows, schemas.SPU_INFO_COLUMNS)
-    return r.select(
-        "*",
-        whole_number(_m("id")).alias("id"),
-        _m("spu_name").alias("spu_name"),
-    ).withColumn("ok", F.col("id").isNotNull()).drop("_row")
-
-
-def decode_sku(rows: DataFrame) -> DataFrame:
-    r = read_members(rows, schemas.SKU_INFO_COLUMNS)
-    return r.select(
-        "*",
-        whole_number(_m("id")).alias("id"),
-        whole_number(_m("spu_id")).alias("spu_id"),
-        whole_number(_m("tm_id")).alias("tm_id"),
-        whole_number(_m("category3_id")).alias("category3_id"),
-        decimal_text(_m("price"), 10, 0).alias("price"),
-        _m("sku_name").alias("sku_name"),
-        text_time(_m("create_time")).alias("create_time"),
-    ).withColumn("ok", F.col("id").isNotNull()).drop("_row")
-
-
-DECODERS = {
-    "order_info": decode_order_info,
-    "order_detail": decode_order_detail,
-    "base_province": decode_province,
-    "user_info": decode_user,
-    "base_trademark": decode_trademark,
-    "base_category3": decode_category3,
-    "spu_info": decode_spu,
-    "sku_info": decode_sku,
-}
+def _text(member: Column) -> Column:
+    return member
+
 
-# Typed members of each table, in output order.
-TYPED_COLUMNS = {
-    "order_info": ("id", "user_id", "province_id", "order_status", "final_total_amount",
-                   "benefit_reduce_amount", "original_total_amount", "feight_fee", "create_time",
-                   "operate_time", "expire_time", "out_trade_no"),
-    "order_detail": ("id", "order_id", "sku_id", "sku_name", "order_price", "sku_num", "create_time"),
-    "base_province": ("id", "name", "area_code", "iso_code"),
-    "user_info": ("id", "user_level", "birthday", "gender"),
-    "base_trademark": ("id", "tm_name"),
-    "base_category3": ("id", "name", "category2_id"),
-    "spu_info": ("id", "spu_name"),
-    "sku_info": ("id", "spu_id", "tm_id", "category3_id", "price", "sku_name", "create_time"),
+def _trimmed_number(member: Column) -> Column:
+    return whole_number(member, trim_blanks=True)
+
+
+def _money(precision: int, scale: int) -> Callable[[Column], Column]:
+    return lambda member: decimal_text(member, precision, scale)
+
+
+# How each table's members are read from text, in output order.
+TYPED_MEMBERS: dict[str, dict[str, Callable[[Column], Column]]] = {
+    "order_info": {
+        "id": whole_number, "user_id": whole_number, "province_id": lambda m: whole_number(m).try_cast("int"),
+        "order_status": _text, "final_total_amount": _money(16, 2), "benefit_reduce_amount": _money(16, 2),
+        "original_total_amount": _money(16, 2), "feight_fee": _money(16, 2), "create_time": text_time,
+        "operate_time": text_time, "expire_time": text_time, "out_trade_no": _text},
+    "order_detail": {
+        "id": whole_number, "order_id": whole_number, "sku_id": whole_number, "sku_name": _text,
+        "order_price": _money(10, 2), "sku_num": digits_number, "create_time": text_time},
+    "base_province": {"id": whole_number, "name": _text, "area_code": _text, "iso_code": _text},
+    "user_info": {"id": whole_number, "user_level": _text, "birthday": text_date, "gender": _text},
+    "base_trademark": {"id": _trimmed_number, "tm_name": _text},
+    "base_category3": {"id": whole_number, "name": _text, "category2_id": whole_number},
+    "spu_info": {"id": whole_number, "spu_name": _text},
+    "sku_info": {
+        "id": whole_number, "spu_id": whole_number, "tm_id": whole_number, "category3_id": whole_number,
+        "price": _money(10, 0), "sku_name": _text, "create_time": text_time},
 }
+TYPED_COLUMNS = {table: tuple(members) for table, members in TYPED_MEMBERS.items()}
+# Members under another name in the feed, and members besides the id without which a row is a reject.
+SOURCE_NAMES = {"base_trademark": {"id": "tm_id"}}
+NEEDED = {"order_info": "create_time", "order_detail": "sku_num"}
+
+
+def member_names(*tables: str) -> list[str]:
+    """The feed's names of all members read for the given tables."""
+    return sorted({SOURCE_NAMES.get(t, {}).get(name, name) for t in tables for name in TYPED_MEMBERS[t]})
+
+
+def typed_members(table: str, row: str = "_row") -> list[Column]:
+    """A table's typed members, from a struct of texts."""
+    names = SOURCE_NAMES.get(table, {})
+    return [read(F.col(row).getField(names.get(name, name))).alias(name) for name, read in TYPED_MEMBERS[table].items()]
 
 
 def decode_table_rows(routed: DataFrame, table: str) -> DataFrame:
-    """Routed rows of one table, typed, with ``ok`` marking rows that decode."""
-    return DECODERS[table](routed.where(F.col("table_name") == table))
+    """Routed rows of one table with their typed members; ``ok`` is false for rows that do not decode.
+
+    Those are rows without a readable id, orders without a creation time, and lines whose
+    quantity is not whole digits.
+    """
+    rows = once(routed.where(F.col("table_name") == table),
+                F.from_json(F.col("data"), schemas.text_struct(*member_names(table))), "_row")
+    typed = rows.select(*routed.columns, *typed_members(table))
+    return typed.withColumn("ok", F.col("id").isNotNull() & F.col(NEEDED.get(table, "id")).isNotNull())
+
 
+def decode_rows(routed: DataFrame) -> DataFrame:
+    """Routed rows of all tables at once: ``row_key``, ``status`` and the ``typed`` members as JSON.
 
-def encode_records(df: DataFrame, key: str | None = None) -> DataFrame:
-    """Serialise each row as JSON text for the next layer (``key``, ``value``)."""
-    value = F.to_json(F.struct(*[F.col(c) for c in df.columns]))
-    if key is None:
-        return df.select(value.alias("value"))
-    return df.select(F.col(key).cast("string").alias("key"), value.alias("value"))
+    ``status`` is 'ok', 'reject' (see ``decode_table_rows``) or 'untyped' for tables
+    without a declared schema, whose data passes unchanged.
+    """
+    rows = once(routed, F.from_json(F.col("data"), schemas.text_struct(*member_names(*TYPED_MEMBERS))), "_row")
+    table, key, typed = F.col("table_name"), F.lit(None).cast("bigint"), F.lit(None).cast("string")
+    for name in TYPED_MEMBERS:
+        members = dict(zip(TYPED_MEMBERS[name], typed_members(name)))
+        fits = members["id"].isNotNull() & members[NEEDED.get(name, "id")].isNotNull()
+        key = F.when(table == name, members["id"]).otherwise(key)
+        typed = F.when(table == name, F.when(fits, F.to_json(F.struct(*members.values())))).otherwise(typed)
+    status = (F.when(~table.isin(*TYPED_MEMBERS), F.lit("untyped"))
+              .when(F.col("typed").isNull(), F.lit("reject")).otherwise(F.lit("ok")))
+    return (rows.select(*routed.columns, key.alias("row_key"), typed.alias("typed")).withColumn("status", status)
+            .withColumn("typed", F.when(F.col("status") == "untyped", F.col("data")).otherwise(F.col("typed"))))
 
 
 def canonical_members(data_text: Column) -> Column:
-    """A row's members as canonical text: keys sorted, null members dropped,
-    every value as its text, so spellings of the same content compare equal."""
-    m = F.from_json(data_text, "map<string,string>")
-    m = F.map_filter(m, lambda k, v: v.isNotNull())
-    return F.to_json(F.array_sort(F.map_entries(m)))
+    """A row's members as canonical text: keys sorted, null members dropped, every value as its
+    text and decimal numbers without closing zeros, so spellings of the same content compare equal."""
+    m = F.map_filter(F.from_json(data_text, "map<string,string>"), lambda k, v: v.isNotNull())
+    plain = F.transform_values(m, lambda k, v: F.when(
+        v.rlike(r"^-?[0-9]+\.[0-9]*0$"), F.regexp_replace(v, r"\.?0+$", "")).otherwise(v))
+    return F.to_json(F.array_sort(F.map_entries(plain)))
 
 
 def _row_key(table: Column, text: Column) -> Column:
@@ -278,20 +185,14 @@ def _row_key(table: Column, text: Column) -> Column:
 
 def inserted_rows_by_feed(row_records: DataFrame, batch_records: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Inserted rows of each feed as ``(table_name, row_id, members)``."""
-    renv = decode_envelopes(row_records)
-    rrows = renv.where(
-        F.col("decodable") & (F.col("_env.type") == "insert") & F.col("_env.data").startswith("{")
-    ).select(F.col("_env.table").alias("table_name"), F.col("_env.data").alias("data"))
-    brows = route_batch_changes(batch_records, ("INSERT",)).select("table_name", "data")
+    rows = decode_envelopes(row_records).where("decodable and change_type = 'insert' and data is not null")
+    batched = route_batch_changes(batch_records, ("INSERT",))
 
     def keyed(df: DataFrame) -> DataFrame:
-        return df.select(
-            "table_name",
-            _row_key(F.col("table_name"), F.col("data")).alias("row_id"),
-            canonical_members(F.col("data")).alias("members"),
-        ).where(F.col("row_id").isNotNull())
+        key = once(df.select("table_name", "data"), _row_key(F.col("table_name"), F.col("data")), "row_id")
+        return key.where("row_id is not null").select("table_name", "row_id", canonical_members(F.col("data")).alias("members"))
 
-    return keyed(rrows), keyed(brows)
+    return keyed(rows), keyed(batched)
 
 
 def feed_reconciliation(row_records: DataFrame, batch_records: DataFrame) -> DataFrame:

@@ -70,7 +70,6 @@ def denormalize_sku(skus: DataFrame, spus: DataFrame, trademarks: DataFrame, cat
     ``trademarks`` is keyed by the brand key's text (``tm_key``) and matched to
     the plain decimal spelling of ``tm_id``; ``spus`` is ``(id, spu_name)`` and
     ``categories`` ``(id, name)``.  Left joins: a miss keeps the SKU with nulls.
-    The three lookups are catalogue-sized and broadcast after a bounded count.
     """
     tm = trademarks.select("tm_key", "tm_name")
     cat = categories.select(F.col("id").alias("_cat_id"), F.col("name").alias("category3_name"))
@@ -111,8 +110,7 @@ def tag_holidays(holidays: DataFrame, workdays: Sequence[int] = (2, 3, 4, 5, 6))
     """Calendar of every year in ``holidays``, each day tagged with the lowest
     holiday id whose range (same year, bounds inclusive) covers it, else 0.
 
-    The range join is an equi-join on year plus a between condition; the
-    holiday table is broadcast after a bounded count.
+    The range join is an equi-join on year plus a between condition.
     """
     years = holidays.where(F.col("year_id").isNotNull()).select(F.col("year_id").alias("year")).distinct()
     cal = calendar(years, workdays).drop("holiday_id")

@@ -8,26 +8,29 @@ epoch milliseconds (quoted digits count).
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from retailflow import schemas
-from retailflow.functions.parse import decode_json, epoch_millis, is_json_object, two_digit_hour
+from retailflow.functions.parse import epoch_millis, two_digit_hour, with_json
 
 # Epoch milliseconds that map to years 0001..9999.
 _MIN_MS = -62135596800000
 _MAX_MS = 253402300799999
 
 
-def classify_lines(records: DataFrame) -> DataFrame:
+def line_time(text: Column) -> Column:
+    """A line's epoch milliseconds; null unless they are a whole number within the years 1 to 9999."""
+    ts = epoch_millis(text)
+    return F.when(ts.between(_MIN_MS, _MAX_MS), ts)
+
+
+def classify_lines(records: DataFrame, schema: StructType = schemas.LOG_LINE) -> DataFrame:
     """Add ``kind`` (``start``, ``event`` or ``reject``) and the parsed line ``_log``."""
-    parsed = decode_json(F.col("value"), schemas.LOG_LINE)
-    return records.withColumn("_log", parsed).withColumn(
-        "kind",
-        F.when(~F.coalesce(is_json_object(F.col("_log")), F.lit(False)), F.lit("reject"))
-        .when(F.col("_log.start").isNotNull(), F.lit("start"))
-        .otherwise(F.lit("event")),
-    )
+    kind = (F.when(F.col("_log").isNull(), F.lit("reject"))
+            .when(F.col("_log.start").isNotNull(), F.lit("start")).otherwise(F.lit("event")))
+    return with_json(records, schema, "_log").withColumn("kind", kind)
 
 
 def split_logs(records: DataFrame) -> DataFrame:
@@ -48,8 +51,7 @@ def parse_start_logs(records: DataFrame) -> DataFrame:
     ar, ch, vc, ts, dt, hr, mi``.  Event lines and rejects are dropped.
     """
     starts = classify_lines(records).where(F.col("kind") == "start")
-    ts = epoch_millis(F.col("_log.ts"))
-    ts = F.when(ts.between(_MIN_MS, _MAX_MS), ts)
+    ts = line_time(F.col("_log.ts"))
     moment = F.timestamp_millis(F.col("ts"))
     return (
         starts.select(

@@ -4,7 +4,6 @@ order-by-line table and the exact allocation of the amount paid."""
 from __future__ import annotations
 
 import datetime as dt
-from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -60,8 +59,8 @@ def buyer_status(orders: DataFrame) -> DataFrame:
 
 
 def province_lookup(provinces: DataFrame) -> DataFrame:
-    """One row per province id; several rows of one id give the smallest name."""
-    w = F.min(F.struct("name", "area_code", "iso_code")).alias("p")
+    """One row per province id; of several rows the one with the smallest name, a missing name coming last."""
+    w = F.min(F.struct(F.col("name").isNull(), "name", "area_code", "iso_code")).alias("p")
     return provinces.groupBy("id").agg(w).select(
         F.col("id").alias("_prov_id"),
         F.col("p.name").alias("province_name"),
@@ -246,8 +245,3 @@ def pair_by_arrival(headers: DataFrame, lines: DataFrame, tolerance_seconds: flo
     return pairs.groupBy("order_id", "order_detail_id").agg(first).select(
         "order_id", "order_detail_id", "p.header_received_at", "p.line_received_at"
     )
-
-
-def wide_columns(df: DataFrame, extra: Sequence[str] = ()) -> DataFrame:
-    """Select the wide table's columns in order, plus any extras."""
-    return df.select(*schemas.ORDER_WIDE_COLUMNS, *extra)

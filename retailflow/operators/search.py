@@ -70,14 +70,6 @@ def search_documents(spus: DataFrame, skus: DataFrame, text: str, sku_id: int, d
     )
 
 
-def product_documents(spus: DataFrame, skus: DataFrame) -> DataFrame:
-    """Product-family documents with their nested SKU list ``(id, sku_name)``,
-    for export to a search index.  A family holds a catalogue-bounded number
-    of SKUs."""
-    lists = skus.groupBy("spu_id").agg(F.collect_list(F.struct("id", "sku_name")).alias("skus"))
-    return spus.join(lists, spus["id"] == lists["spu_id"], "left").drop("spu_id")
-
-
 def get_documents(docs: DataFrame, ids: DataFrame) -> DataFrame:
     """Documents whose id is in ``ids`` (column ``id``); repeats and unknown ids
     are harmless (a semi-join)."""

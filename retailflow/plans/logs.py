@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from retailflow import schemas
 from retailflow.operators import logs, reports
 from retailflow.session import run_folder, use_utc
-from retailflow.sinks.tables import read_by_day, write_by_day
+from retailflow.sinks.tables import rebuilt_by_day
 from retailflow.sources.tables import app_log
 
 
@@ -29,8 +29,7 @@ def dau_info_backfill(spark: SparkSession, base_dir: str, out_path: str | None =
     Only the days present in the rebuild are replaced in ``out_path``.
     """
     path = out_path or run_folder(spark, "dau_info")
-    write_by_day(dau_info(spark, base_dir), path)
-    return read_by_day(spark, path, schemas.DAU_COLUMNS)
+    return rebuilt_by_day(dau_info(spark, base_dir), path)
 
 
 def dau_total(spark: SparkSession, base_dir: str) -> DataFrame:

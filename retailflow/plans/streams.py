@@ -10,12 +10,12 @@ sinks committed.  Calling a job's streaming functions with
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from retailflow import schemas
 from retailflow.operators import dimensions, reports
 from retailflow.plans import logs as log_plans
 from retailflow.session import run_folder, use_utc
+from retailflow.sinks.tables import read_back
 from retailflow.sources.streams import change_stream, table_glob, app_log_stream
 from retailflow.streaming import logs as log_streams
 from retailflow.streaming import router, wide
@@ -29,7 +29,7 @@ def route_row_changes(spark: SparkSession, base_dir: str) -> DataFrame:
     run = run_folder(spark, "route_row_changes")
     qs = router.route_row_stream(change_stream(spark, table_glob(base_dir, "row_changes")), run, f"{run}/_checkpoints")
     router.run(qs)
-    return spark.read.parquet(f"{run}/rows").select(*router.ROUTED_ROW_COLUMNS)
+    return read_back(spark, f"{run}/rows", router.ROUTED_ROWS)
 
 
 def route_batch_changes(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -39,7 +39,7 @@ def route_batch_changes(spark: SparkSession, base_dir: str) -> DataFrame:
     qs = router.route_batch_stream(change_stream(spark, table_glob(base_dir, "batch_changes")), run,
                                    f"{run}/_checkpoints")
     router.run(qs)
-    return spark.read.parquet(f"{run}/rows").select(*router.ROUTED_BATCH_COLUMNS)
+    return read_back(spark, f"{run}/rows", router.ROUTED_ELEMENTS)
 
 
 def split_and_archive_logs(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -48,8 +48,7 @@ def split_and_archive_logs(spark: SparkSession, base_dir: str) -> DataFrame:
     run = run_folder(spark, "split_and_archive_logs")
     finish(log_streams.split_and_archive(app_log_stream(spark, table_glob(base_dir, "app_log")), run,
                                          f"{run}/_checkpoint"))
-    arch = spark.read.option("basePath", f"{run}/archive").parquet(f"{run}/archive/batch=*")
-    return arch.select("log_partition", "log_offset", "archive_date", "kind", "line")
+    return read_back(spark, f"{run}/archive/batch=*", log_streams.ARCHIVE, f"{run}/archive")
 
 
 def dau_stream_load(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -151,6 +150,3 @@ def brand_stat_stream_load(spark: SparkSession, base_dir: str) -> DataFrame:
     _, out = _wide(spark, base_dir, wide.JOIN_TOLERANCE_SECONDS, "brand_stat_stream")
     finish(wide.brand_stat_stream(spark, f"{out}/topics", out, f"{out}/_brand_checkpoint"))
     return wide.read_brand_stat(spark, out)
-
-
-__all__ = [n for n in dir() if not n.startswith("_")] + ["F"]

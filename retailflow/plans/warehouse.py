@@ -12,7 +12,7 @@ from retailflow import schemas
 from retailflow.operators import dimensions, orders, reports, search
 from retailflow.plans import logs as log_plans
 from retailflow.session import run_folder, use_utc
-from retailflow.sinks.tables import read_by_day, write_by_day
+from retailflow.sinks.tables import rebuilt_by_day
 from retailflow.sources.tables import read_table
 
 DEFAULT_DAY = dt.date(2024, 3, 10)
@@ -110,16 +110,14 @@ def order_wide_daily_compaction(spark: SparkSession, base_dir: str, out_path: st
     day and line, stored by day; only the days at hand are replaced."""
     path = out_path or run_folder(spark, "order_wide_compacted")
     columns = [*schemas.ORDER_WIDE_COLUMNS, "batch_id"]
-    write_by_day(orders.current_facts(_t(spark, base_dir, "order_wide_deltas", columns)), path)
-    return read_by_day(spark, path, columns)
+    return rebuilt_by_day(orders.current_facts(_t(spark, base_dir, "order_wide_deltas", columns)), path)
 
 
 def order_wide_backfill(spark: SparkSession, base_dir: str, out_path: str | None = None) -> DataFrame:
     """Rebuild the day-partitioned wide fact table and read it back; only the
     rebuilt days are replaced."""
     path = out_path or run_folder(spark, "order_wide")
-    write_by_day(order_wide_table(spark, base_dir), path)
-    return read_by_day(spark, path, schemas.ORDER_WIDE_COLUMNS)
+    return rebuilt_by_day(order_wide_table(spark, base_dir), path)
 
 
 def first_order_flags(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -15,10 +15,9 @@ from pyspark.sql.types import (
     StructType,
     TimestampType,
     IntegerType,
+    VariantType,
 )
 
-CORRUPT = "_corrupt"
-
 # Raw broker records.
 APP_LOG = StructType([
     StructField("log_offset", LongType()),
@@ -44,25 +43,22 @@ LOG_LINE = StructType([
     ])),
     StructField("start", StringType()),
     StructField("ts", StringType()),
-    StructField(CORRUPT, StringType()),
 ])
 
-# One-row-per-message change envelope: data stays JSON text until routed.
+# One-row-per-message change envelope; members whose JSON type matters are variants.
 ROW_ENVELOPE = StructType([
-    StructField("table", StringType()),
-    StructField("type", StringType()),
+    StructField("table", VariantType()),
+    StructField("type", VariantType()),
     StructField("ts", StringType()),
-    StructField("data", StringType()),
-    StructField(CORRUPT, StringType()),
+    StructField("data", VariantType()),
 ])
 
 # Batched change envelope: data is an array of row objects kept as JSON text.
 BATCH_ENVELOPE = StructType([
-    StructField("table", StringType()),
-    StructField("type", StringType()),
+    StructField("table", VariantType()),
+    StructField("type", VariantType()),
     StructField("ts", StringType()),
     StructField("data", ArrayType(StringType())),
-    StructField(CORRUPT, StringType()),
 ])
 
 

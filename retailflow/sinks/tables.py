@@ -8,11 +8,10 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.utils import AnalysisException
+from pyspark.sql.types import LongType, StructField, StructType
 
 
 def write_by_day(df: DataFrame, path: str, day_col: str = "dt") -> None:
@@ -25,9 +24,23 @@ def write_by_day(df: DataFrame, path: str, day_col: str = "dt") -> None:
      .partitionBy(day_col).parquet(path))
 
 
-def read_by_day(spark: SparkSession, path: str, columns: Sequence[str]) -> DataFrame:
-    """Read a day-partitioned table back with its columns in order."""
-    return spark.read.parquet(path).select(*columns)
+def read_back(spark: SparkSession, path: str, schema: StructType, base: str | None = None) -> DataFrame:
+    """A written table, or the parts of the table ``base`` that a pattern names; empty if nothing is there.
+
+    Only a missing folder counts as empty: any other fault is raised.
+    """
+    try:
+        return spark.read.schema(schema).option("basePath", base or path).parquet(path)
+    except AnalysisException as fault:
+        if fault.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return spark.createDataFrame([], schema)
+
+
+def rebuilt_by_day(df: DataFrame, path: str, day_col: str = "dt") -> DataFrame:
+    """Write ``df`` by day and return the table as it stands in ``path``, also without any rows."""
+    write_by_day(df, path, day_col)
+    return read_back(df.sparkSession, path, df.schema).select(*df.columns)
 
 
 def commit_batch(df: DataFrame, path: str, batch_id: int) -> None:
@@ -43,15 +56,8 @@ def commit_batch(df: DataFrame, path: str, batch_id: int) -> None:
 # batch see exactly what its first attempt saw.  No file is ever rewritten in
 # place, and no batch copies the whole table.
 
-def read_deltas(spark: SparkSession, path: str, schema, before: int | None = None) -> DataFrame:
+def read_deltas(spark: SparkSession, path: str, schema: StructType, before: int | None = None) -> DataFrame:
     """All delta rows of a table (optionally only batches before ``before``)."""
-    from pyspark.sql.types import LongType, StructField, StructType
-
-    full = StructType(list(schema.fields) + [StructField("batch", LongType())])
-    try:
-        df = spark.read.schema(full).option("basePath", path).parquet(f"{path}/batch=*")
-    except AnalysisException:
-        return spark.createDataFrame([], full)
-    if before is not None:
-        df = df.where(F.col("batch") < F.lit(before))
-    return df
+    full = StructType([*schema.fields, StructField("batch", LongType())])
+    rows = read_back(spark, f"{path}/batch=*", full, path)
+    return rows if before is None else rows.where(F.col("batch") < F.lit(before))

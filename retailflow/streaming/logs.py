@@ -7,11 +7,13 @@ from pyspark.sql import functions as F
 
 from retailflow import schemas
 from retailflow.operators import logs
-from retailflow.sinks.tables import commit_batch
+from retailflow.sinks.tables import commit_batch, read_back
 from retailflow.streaming.router import dedup_records
 from retailflow.streaming.runner import start
 
 DAY_STATE = "24 hours"
+ARCHIVE = schemas.columns_schema("log_partition int, log_offset bigint, archive_date date, kind string, line string")
+DAU = schemas.columns_schema("mid string, uid string, ar string, ch string, vc string, hr string, mi string, ts bigint, dt date")
 
 
 def split_and_archive(records: DataFrame, out_path: str, checkpoint: str, available_now: bool = True):
@@ -67,7 +69,7 @@ def dau_stream(records: DataFrame, out_path: str, checkpoint: str, available_now
 
 def read_dau(spark, out_path: str) -> DataFrame:
     """The daily active device table: the per-batch rows merged on ``(dt, mid)``."""
-    rows = spark.read.option("basePath", f"{out_path}/dau_info").parquet(f"{out_path}/dau_info/batch=*")
+    rows = read_back(spark, f"{out_path}/dau_info/batch=*", DAU, f"{out_path}/dau_info")
     return logs.first_daily_start(rows.select(
         "dt", "mid", "ts", F.lit(0).alias("log_partition"), F.lit(0).alias("log_offset"), "uid", "ar", "ch", "vc",
     )).select(*schemas.DAU_COLUMNS)

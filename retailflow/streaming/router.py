@@ -60,6 +60,5 @@ def run(queries, timeout_seconds: float | None = None) -> None:
         finish(q, timeout_seconds)
 
 
-ROUTED_ROW_COLUMNS = ("change_offset", "topic", "change_type", "commit_ts", "data")
-ROUTED_BATCH_COLUMNS = ("change_offset", "position", "topic", "data")
-__all__ = ["route_row_stream", "route_batch_stream", "dedup_records", "run", "schemas"]
+ROUTED_ROWS = schemas.columns_schema("change_offset bigint, topic string, change_type string, commit_ts bigint, data string")
+ROUTED_ELEMENTS = schemas.columns_schema("change_offset bigint, position int, topic string, data string")

@@ -13,7 +13,6 @@ and lines are republished as JSON for the wide-table job.
 
 from __future__ import annotations
 
-import datetime as dt
 from collections.abc import Iterable
 
 from pyspark.sql import DataFrame, SparkSession
@@ -49,15 +48,11 @@ class Warehouse:
         self.root = root.rstrip("/")
         self.as_of = as_of
         self.apply_deletes = apply_deletes
-        self._schemas: dict[str, StructType] = {}
 
     def path(self, name: str) -> str:
         return f"{self.root}/{name}"
 
     # -- keyed state ------------------------------------------------------
-    def remember_schema(self, name: str, df: DataFrame) -> None:
-        self._schemas[name] = df.schema
-
     def deltas(self, name: str, schema: StructType, before: int | None = None) -> DataFrame:
         return read_deltas(self.spark, self.path(name), schema, before).drop("batch")
 
@@ -260,4 +255,3 @@ def decode_topic(messages: DataFrame, schema: StructType) -> DataFrame:
 
 ORDER_MESSAGE_SCHEMA = StructType([f for f in ORDER_DELTA_SCHEMA.fields if f.name not in ("received_at", "change_offset")])
 LINE_MESSAGE_SCHEMA = StructType([f for f in LINE_DELTA_SCHEMA.fields if f.name not in ("received_at", "change_offset")])
-__all__ = ["Warehouse", "warehouse_stream", "decode_topic", "TOPIC_SCHEMA", "dt"]

@@ -14,11 +14,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType, TimestampType
-from pyspark.sql.utils import AnalysisException
 
 from retailflow import schemas
 from retailflow.operators import orders, reports
-from retailflow.sinks.tables import commit_batch
+from retailflow.sinks.tables import commit_batch, read_back
 from retailflow.streaming.runner import start
 from retailflow.streaming.warehouse import LINE_MESSAGE_SCHEMA, ORDER_MESSAGE_SCHEMA, TOPIC_SCHEMA, decode_topic
 
@@ -35,17 +34,22 @@ WIDE_SCHEMA = schemas.columns_schema(
 )
 FACT_SCHEMA = StructType([*WIDE_SCHEMA.fields, StructField("received_at", TimestampType()),
                           StructField("batch", LongType())])
+BRAND_SCHEMA = schemas.columns_schema(
+    "stat_time timestamp, trademark_id bigint, trademark_name string, amount decimal(38,2)")
 NO_DAY = "__HIVE_DEFAULT_PARTITION__"  # Spark's folder name for a null partition value
 
 
+def topic_stream(spark: SparkSession, path: str) -> DataFrame:
+    """Messages of a republished topic as a stream; its folder is made first, as nothing may have been sent yet."""
+    spark.createDataFrame([], TOPIC_SCHEMA).write.mode("append").parquet(path)
+    return spark.readStream.schema(TOPIC_SCHEMA).parquet(path)
+
+
 def stored_facts(spark: SparkSession, out_path: str, days: list | None = None) -> DataFrame:
     """The fact table with the batch of each row, all of it or some days; empty before the first write."""
     root = f"{out_path}/order_wide"
     chosen = "*" if days is None else "{" + ",".join(NO_DAY if d is None else str(d) for d in days) + "}"
-    try:
-        return spark.read.schema(FACT_SCHEMA).option("basePath", root).parquet(f"{root}/dt={chosen}")
-    except AnalysisException:
-        return spark.createDataFrame([], FACT_SCHEMA)
+    return read_back(spark, f"{root}/dt={chosen}", FACT_SCHEMA, root)
 
 
 def allocate_new_lines(pairs: DataFrame, earlier: DataFrame, batch_id: int) -> DataFrame:
@@ -68,9 +72,9 @@ def paired_lines(spark: SparkSession, topics: str, tolerance_seconds: int = JOIN
                  state_seconds: int = STATE_TTL_SECONDS) -> DataFrame:
     """Stream of (header, line) pairs whose arrivals differ by less than the tolerance."""
     delay = f"{state_seconds} seconds"
-    h = decode_topic(spark.readStream.schema(TOPIC_SCHEMA).parquet(f"{topics}/dwd_order_info"), ORDER_MESSAGE_SCHEMA)
+    h = decode_topic(topic_stream(spark, f"{topics}/dwd_order_info"), ORDER_MESSAGE_SCHEMA)
     h = h.withColumnRenamed("received_at", "h_time").withWatermark("h_time", delay).dropDuplicatesWithinWatermark(["id"])
-    li = decode_topic(spark.readStream.schema(TOPIC_SCHEMA).parquet(f"{topics}/dwd_order_detail"), LINE_MESSAGE_SCHEMA)
+    li = decode_topic(topic_stream(spark, f"{topics}/dwd_order_detail"), LINE_MESSAGE_SCHEMA)
     li = li.withColumnRenamed("received_at", "l_time").withWatermark("l_time", delay).dropDuplicatesWithinWatermark(["id"])
     hh = h.select(
         F.col("id").alias("h_id"), "order_status", F.col("create_time").alias("h_create_time"), "user_id",
@@ -130,7 +134,7 @@ def brand_stat_stream(spark: SparkSession, topics: str, out_path: str, checkpoin
     with the query's progress (replays overwrite), and readers sum the
     increments of a window, so every window is counted exactly once.
     """
-    msgs = spark.readStream.schema(TOPIC_SCHEMA).parquet(f"{topics}/dws_order_wide")
+    msgs = topic_stream(spark, f"{topics}/dws_order_wide")
     wide = decode_topic(msgs, WIDE_SCHEMA).withWatermark("received_at", f"{STATE_TTL_SECONDS} seconds") \
         .dropDuplicatesWithinWatermark(["order_detail_id"])
 
@@ -145,6 +149,6 @@ def brand_stat_stream(spark: SparkSession, topics: str, out_path: str, checkpoin
 
 def read_brand_stat(spark: SparkSession, out_path: str) -> DataFrame:
     """The brand series: increments of all batches summed per window and brand."""
-    rows = spark.read.option("basePath", f"{out_path}/brand_stat").parquet(f"{out_path}/brand_stat/batch=*")
+    rows = read_back(spark, f"{out_path}/brand_stat/batch=*", BRAND_SCHEMA, f"{out_path}/brand_stat")
     return rows.groupBy("stat_time", "trademark_id", "trademark_name").agg(
         F.sum("amount").cast(reports.AMOUNT).alias("amount"))

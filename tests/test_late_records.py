@@ -7,10 +7,11 @@ import json
 
 import pytest
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from retailflow.functions.parse import is_one_object, is_text_member
-from retailflow.operators import logs, reports
-from retailflow.operators.orders import allocate_payment
+from retailflow.functions.parse import with_json
+from retailflow.operators import cdc, logs, reports
+from retailflow.operators.orders import allocate_payment, province_lookup
 from retailflow.streaming import router
 
 NOON = dt.datetime(2024, 3, 5, 12)
@@ -37,13 +38,18 @@ def test_records_that_arrive_late_are_routed_once(spark, tmp_path):
     ('{"a":1}', True), ("{}", True), ('{"a":1} x', False), ("{'a':1}", False), ('{"a":1},{"a":2}', False),
     ("[1]", False), ("5", False), ("null", False), ("", False), (None, False), ('{"a":', False)])
 def test_only_one_whole_object_counts(spark, text, whole):
-    row = spark.createDataFrame([(text,)], "value string").select(is_one_object(F.col("value"))).first()
-    assert row[0] is whole
+    rows = with_json(spark.createDataFrame([(text,)], "value string"), StructType().add("a", "string"), "found")
+    assert rows.select(F.col("found").isNotNull()).first()[0] is whole
 
 
-def test_text_members_are_told_from_numbers(spark):
-    rows = spark.createDataFrame([('{"table":"t"}',), ('{"table":5}',), ('{"table":{}}',), ("{}",)], "value string")
-    assert [r[0] for r in rows.select(is_text_member(F.col("value"), "table")).collect()] == [True, False, False, False]
+def test_table_and_data_must_have_their_json_types(spark):
+    rest = ('"type":"insert","table":"user_info"', '"data":{"id":5}')
+    values = ["{%s,%s}" % rest, '{"type":"insert","table":5,%s}' % rest[1], '{"type":"insert","table":{},%s}' % rest[1],
+              '{%s,"data":"{\\"id\\":5}"}' % rest[0], '{%s,"data":{}}' % rest[0], '{%s,"data":[{"id":5}]}' % rest[0]]
+    records = spark.createDataFrame([(k, NOON, v) for k, v in enumerate(values)], FEED)
+    found = cdc.decode_envelopes(records).orderBy("change_offset").collect()
+    assert [r["decodable"] for r in found] == [True, False, False, True, True, True]
+    assert [r["change_offset"] for r in cdc.route_row_changes(records).collect()] == [0]
 
 
 def test_a_member_of_another_type_leaves_a_start_line_a_start(spark):
@@ -60,13 +66,24 @@ def test_headline_shows_revenue_of_undated_orders(spark):
         (NOON.date(), "dau"): 3, (NOON.date(), "new_mid"): 3, (NOON.date(), "order_amount"): 5}
 
 
-def test_an_absurd_quantity_spares_other_orders(spark):
-    # The first order's quantity is a made-up barcode.
-    rows = spark.createDataFrame(
-        [(1, 1, "99.00", 9_000_000_000_000_000, "10.00", "500000.00"), (2, 2, "5.00", 2, "10.00", "9.00")],
-        "order_id long, order_detail_id long, price string, sku_num long, total string, paid string")
-    wide = rows.select("order_id", "order_detail_id", F.col("price").cast("decimal(10,2)").alias("sku_price"), "sku_num",
-                       F.col("total").cast("decimal(16,2)").alias("original_total_amount"),
-                       F.col("paid").cast("decimal(16,2)").alias("final_total_amount"))
-    shares = {r["order_id"]: r["final_detail_amount"] for r in allocate_payment(wide).collect()}
-    assert shares[1] is None and float(shares[2]) == 9
+def test_an_absurd_quantity_spares_other_lines(spark):
+    # Quantities made up for the test: a barcode, and the largest that the column holds.
+    paid, most = "99999999999999.99", 999_999_999_999_999_999
+    rows = [(1, 1, "99.00", 9_000_000_000_000_000, "10.00", "500000.00"), (2, 2, "5.00", 2, "10.00", "9.00"),
+            (3, 3, "99999999.99", most, "0.01", paid), (3, 4, "99999999.99", most, "0.01", paid), (3, 5, "0.00", 1, "0.01", paid),
+            (4, 6, "99999999.99", -most, "-0.01", paid), (4, 7, "0.01", 1, "-0.01", "1.00")]
+    lines = spark.createDataFrame(
+        rows, "order_id long, order_detail_id long, price string, sku_num long, total string, paid string")
+    wide = lines.select("order_id", "order_detail_id", F.col("price").cast("decimal(10,2)").alias("sku_price"), "sku_num",
+                        F.col("total").cast("decimal(16,2)").alias("original_total_amount"),
+                        F.col("paid").cast("decimal(16,2)").alias("final_total_amount"))
+    shares = {r["order_detail_id"]: r["final_detail_amount"] for r in allocate_payment(wide).collect()}
+    assert [k for k, share in shares.items() if share is None] == [1, 3, 4, 6]
+    assert [float(shares[k]) for k in (2, 5, 7)] == [9, 0, -1]
+
+
+def test_a_named_province_beats_one_without_a_name(spark):
+    rows = spark.createDataFrame([(1, None, "0", "a"), (1, "Beijing", "2", "b"), (1, "Wuhan", "1", "c"), (2, None, "3", "d")],
+                                 "id long, name string, area_code string, iso_code string")
+    found = {tuple(r) for r in province_lookup(rows).collect()}
+    assert found == {(1, "Beijing", "2", "b"), (2, None, "3", "d")}

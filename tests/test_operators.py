@@ -10,7 +10,6 @@ from pyspark.sql import functions as F
 
 from retailflow.operators import cdc, dimensions, logs, orders, reports
 from retailflow.functions.text import highlight, keyword_tokens, matches_keyword
-from retailflow.streaming.wide import _half_up_share
 
 LINE_SCHEMA = ("order_id bigint, order_detail_id bigint, sku_price decimal(10,2), sku_num bigint, "
                "original_total_amount decimal(16,2), final_total_amount decimal(16,2)")
@@ -42,13 +41,6 @@ def test_allocation_null_totals_give_null(spark):
     assert out[0].final_detail_amount is None
 
 
-def test_streaming_share_rounding_matches_batch_rule():
-    assert _half_up_share(101, 100, 200) == 51
-    assert _half_up_share(1000, 1000, 3000) == 333
-    assert _half_up_share(0, 5, 10) == 0
-    assert _half_up_share(5, 5, 0) == 0
-
-
 def test_start_log_classification(spark):
     # Made-up log lines: start as {}, null, absent, a cut-off line, quoted ts.
     values = [
@@ -110,7 +102,7 @@ def test_batch_routing_rules(spark):
     rows = cdc.route_batch_changes(_records(spark, values)).orderBy("position").collect()
     assert [(r.change_offset, r.position, r.topic) for r in rows] == [(0, 0, "ods_base_trademark"),
                                                                        (0, 1, "ods_base_trademark")]
-    typed = cdc.decode_trademark(cdc.route_batch_changes(_records(spark, values))).orderBy("id").collect()
+    typed = cdc.decode_table_rows(cdc.route_batch_changes(_records(spark, values)), "base_trademark").orderBy("id").collect()
     assert [(r.id, r.tm_name) for r in typed] == [(1, "a_b"), (2, "c")]
 
 
@@ -118,7 +110,7 @@ def test_quoted_and_numeric_ids_decode(spark):
     values = ['{"table":"spu_info","type":"insert","data":{"id":"7","spu_name":"a"}}',
               '{"table":"spu_info","type":"insert","data":{"id":7,"spu_name":"b"}}',
               '{"table":"spu_info","type":"insert","data":{"id":"x7","spu_name":"c"}}']
-    typed = cdc.decode_spu(cdc.route_row_changes(_records(spark, values))).orderBy("change_offset").collect()
+    typed = cdc.decode_table_rows(cdc.route_row_changes(_records(spark, values)), "spu_info").orderBy("change_offset").collect()
     assert [(r.id, r.ok) for r in typed] == [(7, True), (7, True), (None, False)]
 
 
