@@ -34,14 +34,17 @@ def decode_envelopes(records: DataFrame, batched: bool = False) -> DataFrame:
     """Add the envelope's members and ``decodable``: a JSON object with a text ``table`` and a text ``type``.
 
     ``table_name`` and ``change_type`` are null unless they are texts.  ``data`` is JSON
-    text, null unless it is an object with members; in a batched feed it is an array of texts.
+    text, null unless it is an object with members, and ``row_id`` the row's key in it; in a
+    batched feed ``data`` is an array of texts.
     """
     env = with_json(records, schemas.BATCH_ENVELOPE if batched else schemas.ROW_ENVELOPE, "_env")
-    data = F.col("_env.data") if batched else object_member(F.col("_env.data"))
+    data, table = F.col("_env.data"), text_member(F.col("_env.table"))
+    payload = [data] if batched else [object_member(data).alias("data"), whole_number(
+        F.when(table == "base_trademark", F.try_variant_get(data, "$.tm_id", "string"))
+        .otherwise(F.try_variant_get(data, "$.id", "string"))).alias("row_id")]
     return env.select(
-        *records.columns, text_member(F.col("_env.table")).alias("table_name"),
-        text_member(F.col("_env.type")).alias("change_type"), whole_number(F.col("_env.ts")).alias("commit_ts"),
-        data.alias("data"),
+        *records.columns, table.alias("table_name"), text_member(F.col("_env.type")).alias("change_type"),
+        whole_number(F.col("_env.ts")).alias("commit_ts"), *payload,
     ).withColumn("decodable", F.col("table_name").isNotNull() & F.col("change_type").isNotNull())
 
 

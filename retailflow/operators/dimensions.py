@@ -31,9 +31,10 @@ def current_state(changes: DataFrame, key: str, columns: Sequence[str], apply_de
     return winners.select(key, *[F.col("_w").getField(c).alias(c) for c in columns], F.col("_w._seq").alias("_seq"))
 
 
-def age_years(birthday: Column, as_of: dt.date | str) -> Column:
-    """Whole 365-day periods from ``birthday`` to ``as_of``, rounded down."""
-    return F.floor(F.datediff(F.lit(str(as_of)).cast("date"), birthday) / F.lit(365)).cast("int")
+def age_years(birthday: Column, as_of: dt.date | str | Column) -> Column:
+    """Whole 365-day periods from ``birthday`` to ``as_of`` (a date or a date column), rounded down."""
+    day = as_of if isinstance(as_of, Column) else F.lit(str(as_of)).cast("date")
+    return F.floor(F.datediff(day, birthday) / F.lit(365)).cast("int")
 
 
 def age_band(age: Column, labels: Sequence[str] = AGE_BANDS) -> Column:

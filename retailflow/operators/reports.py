@@ -21,6 +21,19 @@ def dau_total_approx(starts: DataFrame, rsd: float = 0.01) -> DataFrame:
     return starts.groupBy("dt").agg(F.approx_count_distinct("mid", rsd).alias("dau_approx"))
 
 
+def device_summaries(starts: DataFrame, precision: int = 14) -> DataFrame:
+    """A HyperLogLog sketch of each day's devices (some 10 KB, about 1 % error); sketches can be merged."""
+    return starts.groupBy("dt").agg(F.hll_sketch_agg("mid", precision).alias("devices"))
+
+
+def devices_by_period(summaries: DataFrame) -> DataFrame:
+    """Approximate distinct devices per calendar week (from Monday) and month, from daily summaries."""
+    periods = F.explode(F.array(*[F.struct(
+        F.lit(p).alias("period"), F.trunc("dt", p).alias("period_start")) for p in ("week", "month")])).alias("p")
+    return summaries.select("devices", periods).groupBy("p.period", "p.period_start").agg(
+        F.hll_sketch_estimate(F.hll_union_agg("devices")).alias("devices_approx"))
+
+
 def dau_hourly(starts: DataFrame) -> DataFrame:
     """Devices per day and hour of their first start that day."""
     return first_start_hour(starts).groupBy("dt", "hr").agg(F.count(F.lit(1)).alias("dau"))
@@ -157,3 +170,21 @@ def headline_totals(dau: DataFrame, new: DataFrame, revenue: DataFrame) -> DataF
                  F.coalesce(F.col(key), F.lit(0)).cast(AMOUNT).alias("value"))
         for key, name in METRIC_NAMES.items()])
     return days.select("dt", F.explode(metrics).alias("metric")).select("dt", "metric.*")
+
+
+def bought_together(lines: DataFrame, n: int = 10) -> DataFrame:
+    """For each SKU the ``n`` others that share most orders with it, ties by smaller id.
+
+    An order counts once per pair of SKUs.  Pairs are counted in one direction and turned
+    round afterwards, which halves the shuffle.
+    """
+    items = lines.where("order_id is not null and sku_id is not null").select("order_id", "sku_id").distinct()
+    other = items.select("order_id", F.col("sku_id").alias("other_sku_id"))
+    pairs = (items.join(other, "order_id").where("sku_id < other_sku_id").groupBy("sku_id", "other_sku_id")
+             .agg(F.count("*").alias("orders_together")))
+    both = pairs.union(pairs.select("other_sku_id", "sku_id", "orders_together"))
+    order = Window.partitionBy("sku_id").orderBy(F.desc("orders_together"), "other_sku_id")
+    top = both.withColumn("place", F.row_number().over(order)).where(F.col("place") <= n)
+    baskets = items.groupBy("sku_id").agg(F.count("*").alias("orders"))
+    return top.join(baskets, "sku_id").select(
+        "sku_id", "other_sku_id", "place", "orders_together", (F.col("orders_together") / F.col("orders")).alias("share"))

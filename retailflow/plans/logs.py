@@ -6,10 +6,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from retailflow import schemas
-from retailflow.operators import logs, reports
+from retailflow.operators import events, logs, reports
 from retailflow.session import run_folder, use_utc
-from retailflow.sinks.tables import rebuilt_by_day
-from retailflow.sources.tables import app_log
+from retailflow.sinks.tables import read_back, rebuilt_by_day
+from retailflow.sources.tables import app_log, read_table
 
 
 def start_logs(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -65,6 +65,32 @@ def dau_hour_compare(spark: SparkSession, base_dir: str) -> DataFrame:
     return reports.hour_compare(hourly, days, "dau", F.lit(0).cast("bigint"))
 
 
+def purchase_funnel(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Users per day on the way from a visit to a paid order."""
+    use_utc(spark)
+    records = app_log(spark, base_dir)
+    lines = events.read_lines(records).where("valid").select(F.to_date(F.timestamp_millis("ts")).alias("dt"), "uid")
+    orders = read_table(spark, base_dir, "order_info", ["user_id", "create_time", "order_status"])
+    return events.purchase_funnel(lines, events.flatten_events(records), orders)
+
+
+def visit_sessions(spark: SparkSession, base_dir: str, gap_minutes: int = 30) -> DataFrame:
+    """Each device's visits with their length, page views, entry and exit page."""
+    use_utc(spark)
+    return events.visit_sessions(app_log(spark, base_dir), gap_minutes)
+
+
+def active_devices_by_period(spark: SparkSession, base_dir: str, out_path: str | None = None) -> DataFrame:
+    """Approximate devices per week and month, from stored summaries of each day.
+
+    Summaries are added to ``out_path``, so that late lines only need their own day's.
+    """
+    path = out_path or run_folder(spark, "device_summaries")
+    daily = reports.device_summaries(start_logs(spark, base_dir))
+    daily.write.mode("append").parquet(path)
+    return reports.devices_by_period(read_back(spark, path, daily.schema))
+
+
 # DuckDB statement for the per-day distinct device count, over the app_log view.
 VALID_START_LOGS_SQL = """
 with recs as (
@@ -138,3 +164,51 @@ from axis a
 left join hourly t on t.dt = a.dt and t.hr = a.hr
 left join hourly y on y.dt = a.dt - interval 1 day and y.hr = a.hr
 """
+
+VALID_LINES_SQL = """
+with objects as (
+  select value, value::json as j from app_log where value is not null and json_valid(value) and json_type(value) = 'OBJECT'
+), lines as (
+  select distinct value, j, j->>'$.common.mid' as mid, cast(j->>'$.ts' as bigint) as ts,
+         try_cast(j->>'$.common.uid' as bigint) as uid, coalesce(json_type(j, '$.start'), 'NULL') = 'NULL' as is_event
+  from objects where j->>'$.common.mid' is not null and regexp_full_match(j->>'$.ts', '-?[0-9]+')
+)
+"""
+
+PURCHASE_FUNNEL_SQL = VALID_LINES_SQL + """
+, visits as (select distinct cast(make_timestamp(ts * 1000) as date) as dt, uid from lines where uid is not null),
+views as (
+  select distinct cast(make_timestamp(ts * 1000) as date) as dt, uid from lines
+  where is_event and json_type(j, '$.page') = 'OBJECT' and j->>'$.page.page_id' = 'good_detail'
+), actions as (
+  select ts, uid, unnest(cast(j->'$.actions' as json[])) as a from lines where is_event and json_type(j, '$.actions') = 'ARRAY'
+), carts as (
+  select distinct cast(make_timestamp(coalesce(try_cast(a->>'$.ts' as bigint), ts) * 1000) as date) as dt, uid from actions
+  where a->>'$.action_id' = 'cart_add'
+), bought as (
+  select cast(create_time as date) as dt, user_id as uid, max(order_status in ('1002', '1004', '1005', '1006')) as paid
+  from order_info group by 1, 2
+)
+select v.dt, count(*) as visitors, count(w.uid) as viewers, count(c.uid) as carters, count(b.uid) as buyers,
+       count(case when b.paid then 1 end) as payers
+from visits v left join views w on w.dt = v.dt and w.uid = v.uid
+left join carts c on c.dt = w.dt and c.uid = w.uid left join bought b on b.dt = c.dt and b.uid = c.uid
+group by v.dt
+"""
+
+VISIT_SESSIONS_SQL = VALID_LINES_SQL + """
+, marked as (
+  select *, is_event and coalesce(json_type(j, '$.page'), 'NULL') = 'OBJECT' as is_page,
+         coalesce(ts - lag(ts) over (partition by mid order by ts) >= 1800000, true) as is_new
+  from lines
+), cut as (
+  select *, sum(is_new::int) over (partition by mid order by ts range unbounded preceding) as visit,
+         case when is_page then j->>'$.page.page_id' end as page_id
+  from marked
+)
+select mid, min(ts) as start_ts, max(ts) as end_ts, cast(make_timestamp(min(ts) * 1000) as date) as dt,
+       count(*) as log_lines, count(*) filter (is_page) as page_views,
+       first(page_id order by ts, page_id) filter (page_id is not null) as entry_page,
+       first(page_id order by ts desc, page_id desc) filter (page_id is not null) as exit_page
+from cut group by mid, visit
+"""

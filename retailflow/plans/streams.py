@@ -51,6 +51,15 @@ def split_and_archive_logs(spark: SparkSession, base_dir: str) -> DataFrame:
     return read_back(spark, f"{run}/archive/batch=*", log_streams.ARCHIVE, f"{run}/archive")
 
 
+def event_log_stream_load(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Streaming event tables of the app log; returns the page views, displays, actions and errors."""
+    use_utc(spark)
+    run = run_folder(spark, "event_log_stream_load")
+    finish(log_streams.event_stream(app_log_stream(spark, table_glob(base_dir, "app_log")), f"{run}/events",
+                                    f"{run}/_checkpoint"))
+    return log_streams.read_events(spark, f"{run}/events")
+
+
 def dau_stream_load(spark: SparkSession, base_dir: str) -> DataFrame:
     """Streaming daily active devices; returns the merged day-partitioned table."""
     use_utc(spark)

@@ -202,6 +202,11 @@ def top_brands(spark: SparkSession, base_dir: str, n: int = 10, start_time=None,
     return reports.top_brands(brand_revenue_series(spark, base_dir), n, start_time, end_time)
 
 
+def bought_together(spark: SparkSession, base_dir: str, n: int = 10) -> DataFrame:
+    """The SKUs most often bought in the same order as each SKU."""
+    return reports.bought_together(_t(spark, base_dir, "order_detail", ["order_id", "sku_id"]), n)
+
+
 def province_sales(spark: SparkSession, base_dir: str) -> DataFrame:
     """Units and allocated revenue per province."""
     provinces = _t(spark, base_dir, "base_province", ["id", "name", "area_code", "iso_code"])
@@ -472,3 +477,16 @@ select id, user_id, order_status, final_total_amount, create_time, create_date,
        user_age_group, user_gender
 from orders where id in (select order_id from order_detail)
 """
+
+BOUGHT_TOGETHER_SQL = """
+with items as (select distinct order_id, sku_id from order_detail where order_id is not null and sku_id is not null),
+pairs as (
+  select a.sku_id, b.sku_id as other_sku_id, count(*) as orders_together
+  from items a join items b on a.order_id = b.order_id and a.sku_id <> b.sku_id group by 1, 2
+), ranked as (
+  select *, row_number() over (partition by sku_id order by orders_together desc, other_sku_id) as place from pairs
+)
+select r.sku_id, other_sku_id, place, orders_together,
+       orders_together / (select count(*) from items i where i.sku_id = r.sku_id) as share
+from ranked r where place <= 10
+"""

@@ -2,11 +2,11 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from retailflow import schemas
-from retailflow.operators import logs
+from retailflow.operators import events, logs
 from retailflow.sinks.tables import commit_batch, read_back
 from retailflow.streaming.router import dedup_records
 from retailflow.streaming.runner import start
@@ -73,3 +73,24 @@ def read_dau(spark, out_path: str) -> DataFrame:
     return logs.first_daily_start(rows.select(
         "dt", "mid", "ts", F.lit(0).alias("log_partition"), F.lit(0).alias("log_offset"), "uid", "ar", "ch", "vc",
     )).select(*schemas.DAU_COLUMNS)
+
+
+EVENTS = schemas.columns_schema(
+    "log_partition int, log_offset bigint, position int, mid string, uid string, ts bigint, page_id string, "
+    "item_type string, item string, code string, value string, kind string, dt date")
+
+
+def event_stream(records: DataFrame, out_path: str, checkpoint: str, available_now: bool = True):
+    """Flatten page views, displays, actions and errors into one table per kind, stored by day.
+
+    Each table is the folder ``kind=<kind>``; lines that do not decode stand in
+    ``kind=quarantine``.  The sink commits files together with the query's progress.
+    """
+    rows = events.flatten_events(dedup_records(records, ["log_partition", "log_offset"]))
+    return start(rows.writeStream.format("parquet").partitionBy("kind", "dt"), checkpoint, available_now, path=out_path)
+
+
+def read_events(spark: SparkSession, out_path: str) -> DataFrame:
+    """The rows of all event tables."""
+    return read_back(spark, out_path, EVENTS).where(F.col("kind") != events.QUARANTINE).select(
+        "log_partition", "log_offset", "kind", "position", "mid", "uid", "dt", "ts", "page_id", "item_type", "item", "code")

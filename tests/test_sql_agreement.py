@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from retailflow.plans import feeds, logs, warehouse
+from retailflow.plans import feeds, logs, replica, warehouse
 from tests.oracle import assert_same, duck
 
 CASES = [
@@ -35,6 +35,9 @@ CASES = [
     (warehouse.tag_holidays, warehouse.TAG_HOLIDAYS_SQL),
     (warehouse.revenue_hour_compare, warehouse.REVENUE_HOUR_COMPARE_SQL),
     (warehouse.get_documents, warehouse.GET_DOCUMENTS_SQL),
+    (warehouse.bought_together, warehouse.BOUGHT_TOGETHER_SQL),
+    (logs.purchase_funnel, logs.PURCHASE_FUNNEL_SQL),
+    (logs.visit_sessions, logs.VISIT_SESSIONS_SQL),
     (feeds.order_line_pairs, feeds.ORDER_LINE_PAIRS_SQL),
     (feeds.change_rejects, feeds.CHANGE_REJECTS_SQL),
 ]
@@ -45,3 +48,9 @@ CASES = [
 def test_job_matches_sql(spark, request, which, job, sql):
     base = request.getfixturevalue(which)
     assert_same(job(spark, base), duck(base), sql)
+
+
+@pytest.mark.parametrize("which", ["small_dir", "odd_dir"])
+def test_replica_matches_sql(spark, request, which):
+    base = request.getfixturevalue(which)
+    assert_same(replica.source_table_replica(spark, base).drop("data"), duck(base), replica.SOURCE_REPLICA_SQL)
