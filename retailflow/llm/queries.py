@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from retailflow.llm import (bpe, decontamination, factor_dedup, language, packing, pairwise_quality, quality_rules,
                             simhash, suffix_dedup, token_counts, url_filter)
-from retailflow.llm.common import WORD_BREAK, fold, read_columns
+from retailflow.llm.common import WORD_BREAK, fold, read_columns, stored
 from retailflow.llm.pieces import read_tokenizer
 
 ALLOWED_URLS = ["org/", "com/fr/"]
@@ -103,4 +103,6 @@ def packed_sequences(spark: SparkSession, base_dir: str) -> DataFrame:
     """Cut every document's tokens into pieces and pack them into training sequences."""
     docs = read_columns(spark, base_dir, "documents", "doc_id", "text")
     pieces = packing.token_pieces(docs, read_tokenizer("byte_bpe_50k.json"))
-    return packing.pack_sequences(pieces.select("doc_id", "piece", "start", "length", F.crc32("ids").alias("ids_crc32")))
+    digests = pieces.select("doc_id", "piece", "start", "length", F.crc32("ids").alias("ids_crc32"))
+    # Written here, so that no other Python workers run beside those that encode.
+    return packing.pack_sequences(stored(digests, "piece-digests"))
