@@ -1,7 +1,8 @@
 """Benchmark decontamination by question templates.
 
 Numbers, units and names are replaced by typed placeholders, so a question asked
-again with other values keeps its template.  Windows of template words are
+again with other values keeps its template.  Signs between numbers are words: a sum
+keeps its template too, and one with other signs has another.  Windows of template words are
 hash-joined with those of the benchmark; a match counts when the placeholders'
 values are replaced consistently.  Everything is Spark SQL.
 """
@@ -21,9 +22,19 @@ PLAIN_STARTS, NAMED_STARTS = "3", "4"  # the marks before these are placeholders
 BROADCAST_WINDOWS = 500_000  # about 100 bytes each
 UNITS = ("km|cm|mm|m|kg|g|mg|lb|lbs|oz|l|ml|s|ms|h|min|mph|km/h|hours?|minutes?|seconds?|days?|weeks?|months?|years?|"
          "miles?|feet|foot|inch|inches|yards?|meters?|metres?|litres?|liters?|grams?|dollars?|euros?|cents?|percent")
+SIGNS = {"plus": r"\+", "minus": "[-−]", "times": "[*×]", "over": "[/÷]", "equals": "="}
+BEFORE_SIGN, AFTER_SIGN = r"(?<=[0-9)]) ?", " ?(?=[(0-9])"
 NUMBER = rf"([0-9](?<![\p{{L}}\p{{N}}][0-9])[0-9]*(?:[.,][0-9]+)*)(?:[ ]?({UNITS})(?![\p{{L}}\p{{N}}]))?"
 
 
+def spelled_signs(text: Column) -> Column:
+    """The text with the signs between its numbers as words."""
+    spelled = text
+    for word, sign in SIGNS.items():
+        spelled = F.regexp_replace(spelled, BEFORE_SIGN + sign + AFTER_SIGN, f" {word} ")
+    return F.when(text.rlike(f"{BEFORE_SIGN}(?:{'|'.join(SIGNS.values())}){AFTER_SIGN}"), spelled).otherwise(text)
+
+
 def marked_words(text: Column) -> Column:
     """Lower-cased words of a text; numbers start with ``0``, units with ``1`` and names with ``2``.
 
@@ -31,7 +42,7 @@ def marked_words(text: Column) -> Column:
     at the start of a sentence, a name looks like any word.  Null texts have no words.
     """
     # Each pattern starts with the character that is cheapest to rule out; few texts have digits.
-    numbers = F.regexp_replace(F.regexp_replace(text, NUMBER, "0$1 1$2 "), r"([0-9])[.,](?=[0-9])", "$1")
+    numbers = F.regexp_replace(F.regexp_replace(spelled_signs(text), NUMBER, "0$1 1$2 "), r"([0-9])[.,](?=[0-9])", "$1")
     marked = F.when(text.rlike("[0-9]"), numbers).otherwise(text)
     marked = F.regexp_replace(marked, r" (?=\p{Lu}\p{Ll})(?<=[\p{Ll}\p{N},;] )", " 2")
     marked = F.regexp_replace(marked, r"(\p{Lu})(?=\p{Ll})(?<![\p{L}\p{N}].)", "3$1")
@@ -102,7 +113,8 @@ def benchmark_windows(benchmark: DataFrame) -> DataFrame:
 
     ``exact`` is the hash of a window's plain words.  ``template`` is null where a window has too
     many placeholders: only its exact words are looked for.  It takes the first words of sentences
-    as words; a window has another hash where they are names.
+    as words; a window has another hash where they are names.  ``needed`` is the share of the
+    templates that a document must hold: all, where an item is mostly numbers and signs.
     """
     words = marked_words(F.col("text")).alias("words")
     items = benchmark.select("item_id", words)
@@ -115,12 +127,15 @@ def benchmark_windows(benchmark: DataFrame) -> DataFrame:
         slots = F.size(F.filter(F.array(*window(codes, F.col("place"))), lambda c: c.between(0, 2)))
         return F.when(slots <= MAX_SLOTS, window_hash(codes, F.col("place")))
 
-    items = items.select("item_id", "place", F.size("words").alias("n_words"),
+    values = F.filter("words", lambda w: (w < "2") | w.isin(*SIGNS))
+    needed = F.when(2 * F.size(values) > F.size("words"), 1.0).otherwise(MIN_SHARE)
+    items = items.select("item_id", "place", F.size("words").alias("n_words"), needed.alias("needed"),
                          F.array(*window("words", F.col("place"))).alias("asked"),
                          window_hash("plain", F.col("place")).alias("exact"),
                          template("marked").alias("template"), template("named").alias("named"))
     sizes = items.groupBy("item_id").agg(
-        F.size(F.collect_set("exact")).alias("n_exact"), F.size(F.collect_set("template")).alias("n_templates"))
+        F.size(F.collect_set("exact")).alias("n_exact"), F.size(F.collect_set("template")).alias("n_templates"),
+        F.count("template").alias("n_places"))
     hashes = F.array_distinct(F.array_compact(F.array("exact", "template", "named")))
     return items.join(sizes, "item_id").select("*", F.explode(hashes).alias("hash")).drop("named")
 
@@ -144,7 +159,7 @@ def occurrences(matches: DataFrame) -> DataFrame:
     the starts of sentences as names (``marks``) are grouped apart from those that do not need to.
     """
     pair = ["doc_id", "item_id", "marks"]
-    sizes = [F.max(name).alias(name) for name in ("n_exact", "n_templates")]
+    sizes = [F.max(name).alias(name) for name in ("n_exact", "n_templates", "n_places", "needed")]
     kept = [*sizes, F.max("copied").alias("copied")]
     shifts = matches.groupBy(*pair, "shift").agg(
         F.max("n_words").alias("n_words"), *sizes,
@@ -153,15 +168,17 @@ def occurrences(matches: DataFrame) -> DataFrame:
     band = F.floor(F.col("shift") / F.greatest(F.floor(F.col("n_words") / 2), F.lit(1)))
     groups = [(0, F.col("shift")), (1, band), (1, band - 1), (2, F.lit(0))]
     groups = F.array(*[F.struct(F.lit(kind).alias("kind"), at.cast("long").alias("at")) for kind, at in groups])
-    shifts = shifts.select(*pair, "shift", "n_exact", "n_templates", "copied", "matches", F.explode(groups).alias("group"))
+    shifts = shifts.select(*pair, "shift", "n_exact", "n_templates", "n_places", "needed", "copied", "matches", F.explode(groups).alias("group"))
     return (shifts.select("*", F.size("matches").alias("support"), F.explode("matches").alias("match"))
             .groupBy(*pair, "group", "match.place").agg(
                 *kept,
                 F.max(F.when(F.col("match.verbatim"), F.col("match.exact"))).alias("verbatim"),
-                F.max_by("match", F.struct("support", "shift")).alias("match"))
+                F.max_by("match", F.struct("support", "shift")).alias("match"),
+                F.max_by(F.col("shift") + F.col("match.place"), F.struct("support", "shift")).alias("at"))
             .groupBy(*pair, "group").agg(
                 *kept,
                 F.size(F.collect_set("match.template")).alias("n_found"),
+                F.size(F.collect_set(F.when(F.col("match.template").isNotNull(), F.col("at")))).alias("n_held"),
                 F.size(F.collect_set("verbatim")).alias("n_verbatim"),
                 F.flatten(F.collect_set("match.slots")).alias("slots")))  # an item's windows bound these sets
 
@@ -183,7 +200,8 @@ def find_benchmark_items(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     """Documents that hold at least half of a benchmark item's windows, or 50 words of it in a row.
 
     The windows must be verbatim, in capitals or not, or have the item's templates, where the
-    placeholders' values are replaced consistently in one place where the item stands.  Returns
+    placeholders' values are replaced consistently in one place where the item stands; of an
+    item that is mostly numbers and signs, all templates must be there.  Returns
     ``doc_id``, ``item_id``, ``share`` of the item's distinct windows that were found, and
     ``verbatim_share``.  Items of fewer than five words must be held word by word; an item of
     one common word is thus found in every document with that word.  Rows with an equal
@@ -193,9 +211,12 @@ def find_benchmark_items(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     items = stored(benchmark_windows(benchmark), "benchmark-windows")
     small = items.count() <= BROADCAST_WINDOWS  # a larger benchmark is joined by a shuffle
 
-    found = windows(docs, "doc_id").join(F.broadcast(items) if small else items, "hash")
-    found = found.select("doc_id", *items.drop("hash").columns, (F.col("at") - F.col("place")).alias("shift"),
-                         F.array(*window("words", F.col("at"))).alias("found"))
+    found, held = windows(docs, "doc_id"), F.array(*window("words", F.col("at"))).alias("found")
+    if small:  # the few windows that match take their words after the join
+        found = found.join(F.broadcast(items), "hash").withColumn("found", held)
+    else:  # only a window's own words go through the exchange
+        found = found.select("doc_id", "hash", "at", held).join(items, "hash")
+    found = found.select("doc_id", *items.drop("hash").columns, (F.col("at") - F.col("place")).alias("shift"), "found")
     verbatim = F.transform("asked", plain) == F.transform("found", plain)
     same = verbatim | (template_codes(F.col("asked"), PLAIN_STARTS) == template_codes(F.col("found"), PLAIN_STARTS))
     marks = F.when(same, F.array(F.lit(PLAIN_STARTS), F.lit(NAMED_STARTS))).otherwise(F.array(F.lit(NAMED_STARTS)))
@@ -205,7 +226,9 @@ def find_benchmark_items(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     groups = occurrences(matches.drop("asked", "found").repartition("doc_id", "item_id"))
     share, verbatim_share = (F.when(size > 0, n / size).otherwise(0) for n, size in (
         (F.col("n_found"), F.col("n_templates")), (F.col("n_verbatim"), F.col("n_exact"))))
-    leaks = F.col("copied") | (verbatim_share >= MIN_SHARE) | ((share >= MIN_SHARE) & consistent(F.col("slots")))
+    # An item that repeats a template must be held in as many places, not in one that matches them all.
+    asked_again = (share >= F.col("needed")) & (F.col("n_held") >= F.col("needed") * F.col("n_places"))
+    leaks = F.col("copied") | (verbatim_share >= MIN_SHARE) | (asked_again & consistent(F.col("slots")))
     leaked = (groups.groupBy("doc_id", "item_id")
               .agg(F.max(F.greatest(share, verbatim_share)).alias("share"), F.max(verbatim_share).alias("verbatim_share"),
                    F.max(leaks).alias("leaks"))

@@ -154,8 +154,33 @@ def test_names_at_the_start_of_sentences_may_change(spark):
 
 
 def test_items_of_numbers_and_short_items_are_found(spark):
-    for item in ("12 + 45 + 7 + 30 + 6", "Anna, Bob, Clara, Dora, Emil and Fred", "What is 12 * 7?"):
-        assert leaks(spark, item, f"Some words. {item} More words.", "What is 12 * 8? 12 + 45 + 7", item) == {0: 1, 2: 1}
+    for item in ("12 + 45 + 7 + 30 + 6", "Anna, Bob, Clara, Dora, Emil and Fred", "12 * 7", "What is 12?"):
+        assert leaks(spark, item, f"Some words. {item} More words.", "What is 14 * 8? 12 + 45 + 7", item) == {0: 1, 2: 1}
+
+
+def test_sums_asked_again_with_other_numbers(spark):
+    again = ["13 + 46 + 8 + 31 + 9", "Now add 13+46+8+31+9.", "13 + 46 + 8 + 31", "13 + 46 - 8 + 31 + 9", "13, 46, 8, 31, 9"]
+    assert set(leaks(spark, "12 + 45 + 7 + 30 + 6", *again)) == {0, 1}
+    again = ["What is 15 * 8?", "Tell me: what is 15 × 8", "What is 15 + 8?", "What is 15?", "15 * 8"]
+    assert set(leaks(spark, "What is 12 * 7?", *again)) == {0, 1}
+
+
+def test_sums_equal_a_plain_search_for_their_signs(spark, monkeypatch):
+    draw = random.Random(5)
+
+    def terms(signs: str) -> str:
+        numbers = draw.sample(range(2, 999), len(signs) + 1)
+        return "".join(f"{n} {sign} " for n, sign in zip(numbers, signs)) + str(numbers[-1])
+
+    asked = {k: "".join(draw.choices("+-*", k=draw.randint(2, 4))) for k in range(25)}
+    held = {k: "".join(draw.choices("+-*", k=draw.randint(1, 7))) for k in range(60)}
+    benchmark = spark.createDataFrame([(k, terms(s)) for k, s in asked.items()], "item_id long, text string")
+    docs = spark.createDataFrame([(k, f"We work out {terms(s)} by hand.") for k, s in held.items()], DOCS)
+    want = {(d, i) for d, signs in held.items() for i, part in asked.items() if part in signs}
+    for limit in (decontamination.BROADCAST_WINDOWS, 0):
+        monkeypatch.setattr(decontamination, "BROADCAST_WINDOWS", limit)
+        found = decontamination.find_benchmark_items(docs, benchmark).collect()
+        assert {(r["doc_id"], r["item_id"]) for r in found} == want
 
 
 def test_two_numbers_may_get_the_same_new_value(spark):
