@@ -17,7 +17,7 @@ import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
 
-from retailflow.llm.common import chunks
+from retailflow.llm.common import chunks, map_with_ids
 from retailflow.llm.pieces import Splitter
 
 # Encoded pieces that a worker keeps from one batch to the next (about 200 bytes each).
@@ -243,4 +243,4 @@ def encode_documents(docs: DataFrame, tokenizer_json: str) -> DataFrame:
             ids = codec.encode(list(frame["text"]))
             yield pd.DataFrame({"doc_id": frame["doc_id"].array, "ids": ids, "decoded": [codec.decode(i) for i in ids]})
 
-    return docs.select("doc_id", "text").mapInPandas(coded, "doc_id long, ids binary, decoded string")
+    return map_with_ids(docs.select("doc_id", "text"), coded, "ids binary, decoded string")

@@ -7,7 +7,7 @@ helpers work on UTF-8 bytes.
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 
 import numpy as np
 import pandas as pd
@@ -35,6 +35,13 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def map_with_ids(rows: DataFrame, function: Callable[[Iterator[pd.DataFrame]], Iterator[pd.DataFrame]],
+                 schema: str) -> DataFrame:
+    """``mapInPandas`` on rows with a ``doc_id``, which is a text inside: pandas rounds whole numbers beside a null."""
+    found = rows.withColumn("doc_id", F.col("doc_id").cast("string")).mapInPandas(function, f"doc_id string, {schema}")
+    return found.withColumn("doc_id", F.col("doc_id").cast("long"))
+
+
 def spread_sample(rows: DataFrame, key: str, size: int) -> DataFrame:
     """At most ``size`` rows, the first by a hash of ``key``; the same every run."""
     return rows.orderBy(F.xxhash64(F.col(key)), F.col(key)).limit(size)

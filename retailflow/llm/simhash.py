@@ -179,6 +179,8 @@ def simhash_groups(docs: DataFrame, shingle: int = 3, budget: int = 3) -> DataFr
     included.  Null and empty texts have fingerprint 0 and are linked like any other.
     Rows without an id take their group's id and never name a group.  One row per input row.
     """
+    if budget > 3:
+        raise ValueError("links of more than 3 bits are not found")
     marked = stored(docs.select("doc_id", fingerprints(F.col("text"), shingle).alias("fingerprint")), "fingerprints")
     distinct = marked.groupBy("fingerprint").agg(F.min("doc_id").alias("first_id"))
     components = connected_components(near_links(distinct.select("fingerprint"), budget))

@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from retailflow.llm.blocks import covered, cut_blocks, fold_copies, prefix_sums, run_hashes, span_hashes
-from retailflow.llm.common import stored, utf8
+from retailflow.llm.common import map_with_ids, stored, utf8
 from retailflow.llm.factor_dedup import index_blocks
 
 LENGTH = 200
@@ -244,5 +244,5 @@ def remove_repeated_strings(docs: DataFrame, shard_bytes: int = SHARD_BYTES) ->
             out = pd.DataFrame(rows, columns=["kept", "n_bytes", "n_removed", "n_spans"])
             yield out.assign(doc_id=frame["doc_id"].array)
 
-    return (docs.select("doc_id", "text").join(spans, "doc_id", "left")
-            .mapInPandas(cut, "doc_id long, kept binary, n_bytes long, n_removed long, n_spans long"))
+    return map_with_ids(docs.select("doc_id", "text").join(spans, "doc_id", "left"), cut,
+                        "kept binary, n_bytes long, n_removed long, n_spans long")

@@ -209,9 +209,16 @@ def test_stages_work_on_rows_without_an_id_or_with_a_repeated_one(spark, odd_dir
     assert [text for _, text in after(corpus_pipeline.cut_repeated_passages)].count(other) == 1
 
 
+def test_large_ids_stay_exact_beside_a_missing_one(spark):
+    ids = [None, 1152921504606846977, 3]
+    docs = spark.createDataFrame([(k, "some words") for k in ids], DOCS).coalesce(1)
+    assert {r["doc_id"] for r in corpus_pipeline.encode(spark, docs, "").collect()} == set(ids)
+    assert {r["doc_id"] for r in suffix_dedup.remove_repeated_strings(docs).collect()} == set(ids)
+
+
 def test_every_stage_takes_odd_and_empty_tables(spark, odd_dir, texts):
-    columns = "doc_id long, text string, lang string, source string, n_chars long, label string, spans int"
-    rows = [(k, t, None, None, None, "x", 1) for k, t in texts.items()] + [(None, texts[8], "en", "s", 1, None, None)]
+    columns = "doc_id long, text string, lang string, source string, n_chars long, label string, spans int, row int, given_id int, without_repeats int"
+    rows = [(k, t, None, None, None, "x", 1, 2, 3, 4) for k, t in texts.items()] + [(None, texts[8], "en", "s", 1, None, None, None, None, None)]
     for docs in (spark.createDataFrame(rows, columns), spark.createDataFrame([], columns)):
         for name, stage in corpus_pipeline.STAGES[:-1]:
             assert stage(spark, docs, odd_dir).columns == docs.columns, name
