@@ -21,6 +21,14 @@ from retailflow.llm.pieces import read_tokenizer
 Stage = Callable[[SparkSession, DataFrame, str], DataFrame]
 
 
+def free_name(docs: DataFrame, name: str) -> str:
+    """The name, made longer until no column has it."""
+    taken = {column.lower() for column in docs.columns}
+    while name in taken:
+        name += "_"
+    return name
+
+
 def by_row(stage: Stage) -> Stage:
     """The stage, working on every row, also where ids are missing or repeated.
 
@@ -31,11 +39,11 @@ def by_row(stage: Stage) -> Stage:
     def numbered(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
         if docs.groupBy("doc_id").count().where("doc_id is null or count > 1").isEmpty():
             return stage(spark, docs, base_dir)
-        number = F.monotonically_increasing_id()
-        rows = docs.withColumnRenamed("doc_id", "given_id").withColumn("row", number)  # splits equal ids over tasks
-        rows = rows.orderBy(F.col("given_id").asc_nulls_last(), "row").drop("row").withColumn("doc_id", number)
+        number, given, row = F.monotonically_increasing_id(), free_name(docs, "given_id"), free_name(docs, "row")
+        rows = docs.withColumnRenamed("doc_id", given).withColumn(row, number)  # splits equal ids over tasks
+        rows = rows.orderBy(F.col(given).asc_nulls_last(), row).drop(row).withColumn("doc_id", number)
         kept = stage(spark, stored(rows, "numbered-rows"), base_dir)
-        return kept.drop("doc_id").withColumnRenamed("given_id", "doc_id").select(*docs.columns)
+        return kept.drop("doc_id").withColumnRenamed(given, "doc_id").select(*docs.columns)
 
     return numbered
 
@@ -57,8 +65,9 @@ def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, base_dir:
 @by_row
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
     """Documents without the passages that an earlier one holds; ``n_chars`` follows the new text."""
-    cut = factor_dedup.remove_repeats(docs, "without_repeats")
-    text = F.col("without_repeats.text")
+    result = free_name(docs, "without_repeats")
+    cut = factor_dedup.remove_repeats(docs, result)
+    text = F.col(f"{result}.text")
     new = {"text": text, "n_chars": F.length(text).cast("long")}
     return cut.select(*[new[c].alias(c) if c in new else F.col(c) for c in docs.columns])
 
