@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from retailflow import schemas
-from retailflow.operators import events, logs, reports
+from retailflow.operators import events, identities, logs, reports
 from retailflow.session import run_folder, use_utc
 from retailflow.sinks.tables import read_back, rebuilt_by_day
 from retailflow.sources.tables import app_log, read_table
@@ -80,6 +80,12 @@ def visit_sessions(spark: SparkSession, base_dir: str, gap_minutes: int = 30) ->
     return events.visit_sessions(app_log(spark, base_dir), gap_minutes)
 
 
+def device_user_identities(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Devices and signed-in users grouped into persons."""
+    use_utc(spark)
+    return identities.identify_persons(events.read_lines(app_log(spark, base_dir)).where("valid"))
+
+
 def active_devices_by_period(spark: SparkSession, base_dir: str, out_path: str | None = None) -> DataFrame:
     """Approximate devices per week and month, from stored summaries of each day.
 

@@ -18,7 +18,7 @@ from retailflow.session import run_folder, use_utc
 from retailflow.sinks.tables import read_back
 from retailflow.sources.streams import change_stream, table_glob, app_log_stream
 from retailflow.streaming import logs as log_streams
-from retailflow.streaming import router, wide
+from retailflow.streaming import router, status, wide
 from retailflow.streaming.runner import finish
 from retailflow.streaming.warehouse import Warehouse, warehouse_stream
 
@@ -73,6 +73,14 @@ def dau_stream_merge_check(spark: SparkSession, base_dir: str) -> DataFrame:
     return reports.device_differences(dau_stream_load(spark, base_dir), log_plans.dau_info(spark, base_dir))
 
 
+def order_status_stat_stream_load(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Streaming orders and revenue per day and order status; returns the totals as they stand."""
+    use_utc(spark)
+    run = run_folder(spark, "order_status_stat")
+    finish(status.status_stream(change_stream(spark, table_glob(base_dir, "row_changes")), run, f"{run}/_checkpoint"))
+    return status.read_status_totals(spark, run)
+
+
 def run_warehouse(spark: SparkSession, base_dir: str, parts=("orders", "lines"), name: str = "warehouse",
                   **options) -> Warehouse:
     """Run the change-feed warehouse job over the stored row feed; ``options`` go to ``warehouse_stream``."""

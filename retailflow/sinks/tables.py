@@ -13,6 +13,19 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
+from retailflow.session import run_folder
+
+
+def stored(df: DataFrame, name: str) -> DataFrame:
+    """``df`` written to the cluster's shared checkpoint folder and read back.
+
+    Used where several later steps read a result that is dear to compute: the
+    written table survives lost executors and cuts the lineage.
+    """
+    path = run_folder(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
 
 def write_by_day(df: DataFrame, path: str, day_col: str = "dt") -> None:
     """Write ``df`` partitioned by day, replacing only the days it holds.
