@@ -14,7 +14,8 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from retailflow.session import run_folder, table_path
+from retailflow.session import table_path
+from retailflow.sinks.tables import stored as stored
 
 WORD_BREAK = r"[\x20\x09-\x0D]+"
 
@@ -24,17 +25,6 @@ def read_columns(spark: SparkSession, base_dir: str, name: str, *columns: str) -
     return spark.read.parquet(table_path(base_dir, name)).select(*columns)
 
 
-def stored(df: DataFrame, name: str) -> DataFrame:
-    """``df`` written to the cluster's shared checkpoint folder and read back.
-
-    Used where several later steps read a result that is dear to compute: the
-    written table survives lost executors and cuts the lineage.
-    """
-    path = run_folder(df.sparkSession, name)
-    df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
-
-
 def map_with_ids(rows: DataFrame, function: Callable[[Iterator[pd.DataFrame]], Iterator[pd.DataFrame]],
                  schema: str) -> DataFrame:
     """``mapInPandas`` on rows with a ``doc_id``, which is a text inside: pandas rounds whole numbers beside a null."""
