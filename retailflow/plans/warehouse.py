@@ -12,7 +12,7 @@ from retailflow import schemas
 from retailflow.operators import dimensions, orders, reports, search
 from retailflow.plans import logs as log_plans
 from retailflow.session import run_folder, use_utc
-from retailflow.sinks.tables import rebuilt_by_day
+from retailflow.sinks.tables import rebuilt_by_day, upserted
 from retailflow.sources.tables import read_table
 
 DEFAULT_DAY = dt.date(2024, 3, 10)
@@ -78,8 +78,10 @@ def quantity_rejects(spark: SparkSession, base_dir: str) -> DataFrame:
     return orders.valid_quantity_lines(lines)[1]
 
 
-def order_detail_enrich_backfill(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Enriched lines in their output column order."""
+def order_detail_enrich_backfill(spark: SparkSession, base_dir: str, quarantine: str | None = None) -> DataFrame:
+    """Enriched lines in their output column order; lines without a whole quantity are written to ``quarantine``."""
+    rejects = orders.valid_quantity_lines(_t(spark, base_dir, "order_detail"))[1]
+    rejects.write.mode("overwrite").parquet(quarantine or run_folder(spark, "order_detail_quarantine"))
     return enriched_lines(spark, base_dir).select(*schemas.ENRICHED_LINE_COLUMNS)
 
 
@@ -126,9 +128,10 @@ def first_order_flags(spark: SparkSession, base_dir: str) -> DataFrame:
     return orders.flag_first_orders(o).select("id", "user_id", "if_first_order")
 
 
-def user_status_backfill(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Every buyer with their first order."""
-    return orders.buyer_status(_t(spark, base_dir, "order_info", ["id", "user_id", "create_time"]))
+def user_status_backfill(spark: SparkSession, base_dir: str, out_path: str | None = None) -> DataFrame:
+    """Every buyer with their first order, put into the status table in ``out_path``; other users' rows stay."""
+    status = orders.buyer_status(_t(spark, base_dir, "order_info", ["id", "user_id", "create_time"]))
+    return upserted(status, out_path or run_folder(spark, "user_status"), "user_id")
 
 
 def unpaid_orders(spark: SparkSession, base_dir: str) -> DataFrame:

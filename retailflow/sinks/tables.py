@@ -56,6 +56,18 @@ def rebuilt_by_day(df: DataFrame, path: str, day_col: str = "dt") -> DataFrame:
     return read_back(df.sparkSession, path, df.schema).select(*df.columns)
 
 
+def upserted(df: DataFrame, path: str, key: str, buckets: int = 64) -> DataFrame:
+    """Put rows into the table in ``path``, which has one row per key, and return the table.
+
+    Keys are dealt to buckets by hash; only buckets with a new row are read and replaced,
+    so writing the same rows again changes nothing.  ``buckets`` must stay the same.
+    """
+    fresh = df.withColumn("bucket", F.pmod(F.xxhash64(key), F.lit(buckets)).cast("int"))
+    before = read_back(df.sparkSession, path, fresh.schema)
+    before = before.join(fresh.select("bucket").distinct(), "bucket", "left_semi").join(fresh.select(key), key, "left_anti")
+    return rebuilt_by_day(fresh.unionByName(before), path, "bucket").drop("bucket")
+
+
 def commit_batch(df: DataFrame, path: str, batch_id: int) -> None:
     """Write one micro-batch's rows under ``batch=<id>``; a replay overwrites."""
     df.write.mode("overwrite").parquet(f"{path}/batch={batch_id}")
