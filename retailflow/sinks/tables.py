@@ -9,12 +9,15 @@
 from __future__ import annotations
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
 from retailflow.session import run_folder
 
+FOLD_EVERY = 20
+KEYS_IN_RANGE = 1_000_000
+
 
 def stored(df: DataFrame, name: str) -> DataFrame:
     """``df`` written to the cluster's shared checkpoint folder and read back.
@@ -37,17 +40,23 @@ def write_by_day(df: DataFrame, path: str, day_col: str = "dt") -> None:
      .partitionBy(day_col).parquet(path))
 
 
-def read_back(spark: SparkSession, path: str, schema: StructType, base: str | None = None) -> DataFrame:
-    """A written table, or the parts of the table ``base`` that a pattern names; empty if nothing is there.
+def written(spark: SparkSession, path: str, schema: StructType, base: str | None = None) -> DataFrame | None:
+    """A written table, or the parts of the table ``base`` that a pattern names; None if nothing is there.
 
-    Only a missing folder counts as empty: any other fault is raised.
+    Only a missing folder counts as nothing: any other fault is raised.
     """
     try:
         return spark.read.schema(schema).option("basePath", base or path).parquet(path)
     except AnalysisException as fault:
         if fault.getCondition() != "PATH_NOT_FOUND":
             raise
-        return spark.createDataFrame([], schema)
+        return None
+
+
+def read_back(spark: SparkSession, path: str, schema: StructType, base: str | None = None) -> DataFrame:
+    """What ``written`` finds, or an empty table."""
+    rows = written(spark, path, schema, base)
+    return spark.createDataFrame([], schema) if rows is None else rows
 
 
 def rebuilt_by_day(df: DataFrame, path: str, day_col: str = "dt") -> DataFrame:
@@ -86,3 +95,52 @@ def read_deltas(spark: SparkSession, path: str, schema: StructType, before: int
     full = StructType([*schema.fields, StructField("batch", LongType())])
     rows = read_back(spark, f"{path}/batch=*", full, path)
     return rows if before is None else rows.where(F.col("batch") < F.lit(before))
+
+
+def fold_deltas(spark: SparkSession, path: str, schema: StructType, batch_id: int, key: str, order: str) -> None:
+    """Every ``FOLD_EVERY`` batches, store the latest row per key of all earlier ones under ``folded=<id>``.
+
+    Call it before the batch writes.  It reads the fold before it and the deltas since, so
+    its cost follows the size of the table, not the number of changes ever made.
+    """
+    if batch_id == 0 or batch_id % FOLD_EVERY:
+        return
+    rest = [c for c in schema.names if c != key]
+    latest = read_folded(spark, path, schema, batch_id).groupBy(key).agg(F.max_by(F.struct(*rest), order).alias("row"))
+    latest.select(key, "row.*").write.mode("overwrite").parquet(f"{path}/folded={batch_id}")
+
+
+def read_folded(spark: SparkSession, path: str, schema: StructType, before: int) -> DataFrame:
+    """Rows of batches before ``before``: the last fold and the deltas since, or all deltas where none was stored."""
+    start = max(0, before - 1) // FOLD_EVERY * FOLD_EVERY
+    folded = written(spark, f"{path}/folded={start}", schema) if start else None
+    if folded is None:
+        return read_deltas(spark, path, schema, before).drop("batch")
+    recent = ",".join(str(batch) for batch in range(start, before))
+    return folded.unionByName(read_back(spark, f"{path}/batch={{{recent}}}", schema, path).select(*schema.names))
+
+
+# --- tables looked up by key ---------------------------------------------------
+#
+# Rows lie under the range of their key, then under their batch.  A batch reads the
+# ranges that it has keys of, so its cost does not grow with the whole table.
+
+def key_range(key: str) -> Column:
+    return F.floor(F.col(key) / KEYS_IN_RANGE).cast("bigint")
+
+
+def commit_keyed(df: DataFrame, path: str, key: str, batch_id: int) -> None:
+    """Add a micro-batch's rows to a table looked up by a whole-number ``key``; a replay replaces its own."""
+    placed = df.where(F.col(key).isNotNull()).withColumns({"keys": key_range(key), "batch": F.lit(batch_id).cast("long")})
+    (placed.hint("rebalance", "keys").write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+     .partitionBy("keys", "batch").parquet(path))
+
+
+def read_keyed(spark: SparkSession, path: str, schema: StructType, wanted: DataFrame, key: str, before: int) -> DataFrame:
+    """Rows that batches before ``before`` stored in the key ranges of the ``wanted`` rows."""
+    ranges = [str(r["keys"]) for r in wanted.where(F.col(key).isNotNull()).select(key_range(key).alias("keys")).distinct().collect()]
+    if not ranges:
+        return spark.createDataFrame([], schema)
+    placed = StructType([*schema.fields, StructField("keys", LongType()), StructField("batch", LongType())])
+    rows = read_back(spark, f"{path}/keys={{{','.join(ranges)}}}", placed, path)
+    return rows.where(F.col("batch") < before).select(*schema.names)

@@ -6,9 +6,11 @@ dimension (named from the brand, category and SPU states as they stand), then
 orders (first-order flag against the buyer status table, province and user
 attributes) and lines (SKU attributes).  Every table is written as the batch's
 delta under ``batch=<id>`` and read merged per key (see
-``retailflow.sinks.tables``); a batch only reads deltas of earlier batches or
-its own, so a replay reproduces its first attempt exactly.  Enriched orders
-and lines are republished as JSON for the wide-table job.
+``retailflow.sinks.tables``); a batch only reads what earlier batches wrote or
+its own, so a replay reproduces its first attempt exactly.  It reads dimensions
+from their last fold on, and of stored orders, lines and buyers only the key
+ranges that it touches.  Enriched orders and lines are republished as JSON for
+the wide-table job.
 """
 
 from __future__ import annotations
@@ -21,7 +23,7 @@ from pyspark.sql.types import StructType
 
 from retailflow import schemas
 from retailflow.operators import cdc, dimensions, orders
-from retailflow.sinks.tables import commit_batch, read_deltas
+from retailflow.sinks.tables import commit_batch, commit_keyed, fold_deltas, read_deltas, read_folded, read_keyed
 from retailflow.streaming.router import dedup_records
 from retailflow.streaming.runner import start
 
@@ -53,29 +55,19 @@ class Warehouse:
         return f"{self.root}/{name}"
 
     # -- keyed state ------------------------------------------------------
-    def deltas(self, name: str, schema: StructType, before: int | None = None) -> DataFrame:
-        return read_deltas(self.spark, self.path(name), schema, before).drop("batch")
-
     def dimension(self, table: str, before: int | None = None) -> DataFrame:
-        """Current state of a dimension from its deltas (largest change offset wins)."""
+        """Current state of a dimension (largest change offset wins), or its state before a batch."""
         cols = SKU_COLUMNS + SKU_NAMES if table == "sku_info" else SIMPLE_DIMENSIONS[table]
-        schema = dimension_schema(table)
-        d = self.deltas(f"dim/{table}", schema, before)
+        path, schema = self.path(f"dim/{table}"), dimension_schema(table)
+        d = read_deltas(self.spark, path, schema) if before is None else read_folded(self.spark, path, schema, before)
         state = dimensions.current_state(d, "id", list(cols), self.apply_deletes, seq="_seq", op="_op")
         return state.select("id", *cols)
 
-    def buyer_status(self, before: int | None = None) -> DataFrame:
-        d = self.deltas("user_status", STATUS_SCHEMA, before)
-        return d.groupBy("user_id").agg(F.min("first_order_id").alias("first_order_id")).select(
-            "user_id", F.lit("1").alias("if_consumed"), "first_order_id")
-
-    def stored_orders(self, before: int | None = None) -> DataFrame:
-        d = self.deltas("dwd_order_info", ORDER_DELTA_SCHEMA, before)
-        return _first_per_id(d, ORDER_COLUMNS)
+    def stored_orders(self) -> DataFrame:
+        return _first_per_id(read_deltas(self.spark, self.path("dwd_order_info"), ORDER_DELTA_SCHEMA), ORDER_COLUMNS)
 
-    def stored_lines(self, before: int | None = None) -> DataFrame:
-        d = self.deltas("dwd_order_detail", LINE_DELTA_SCHEMA, before)
-        return _first_per_id(d, LINE_COLUMNS)
+    def stored_lines(self) -> DataFrame:
+        return _first_per_id(read_deltas(self.spark, self.path("dwd_order_detail"), LINE_DELTA_SCHEMA), LINE_COLUMNS)
 
 
 def _first_per_id(df: DataFrame, cols: Iterable[str]) -> DataFrame:
@@ -104,6 +96,7 @@ def _schema(spec: str) -> StructType:
     return schemas.columns_schema(spec)
 
 
+ID_SCHEMA = _schema("id bigint")
 STATUS_SCHEMA = _schema("user_id bigint, if_consumed string, first_order_id bigint")
 ORDER_DELTA_SCHEMA = _schema(
     "id bigint, user_id bigint, province_id int, order_status string, final_total_amount decimal(16,2), "
@@ -160,20 +153,21 @@ def _apply_dimensions(wh: Warehouse, routed: DataFrame, batch_id: int, tables: s
     commit_batch(named.select("id", *SKU_COLUMNS, *SKU_NAMES, "_seq", "_op"), wh.path("dim/sku_info"), batch_id)
 
 
-def _new_rows(typed: DataFrame, stored_ids: DataFrame, cols) -> DataFrame:
+def _new_rows(wh: Warehouse, typed: DataFrame, table: str, cols, batch_id: int) -> DataFrame:
     """Decoded rows of ids not stored by an earlier batch, one per id."""
-    fresh = typed.where("ok").join(stored_ids, "id", "left_anti")
-    return _first_per_id(fresh, cols)
+    rows = typed.where("ok")
+    stored = read_keyed(wh.spark, wh.path(f"ids/{table}"), ID_SCHEMA, rows, "id", batch_id)
+    return _first_per_id(rows.join(stored, "id", "left_anti"), cols)
 
 
 def _apply_orders(wh: Warehouse, routed: DataFrame, batch_id: int) -> None:
     typed = cdc.decode_table_rows(routed, "order_info")
     _quarantine(wh, typed, "order_info", batch_id)
     base_cols = [c for c in cdc.TYPED_COLUMNS["order_info"] if c != "out_trade_no"]
-    stored = wh.stored_orders(batch_id).select("id")
-    new = _new_rows(typed, stored, base_cols).persist()
+    new = _new_rows(wh, typed, "order_info", base_cols, batch_id).persist()
     try:
         _store_orders(wh, new, batch_id)
+        commit_keyed(new.select("id"), wh.path("ids/order_info"), "id", batch_id)
     finally:
         new.unpersist()
 
@@ -181,11 +175,10 @@ def _apply_orders(wh: Warehouse, routed: DataFrame, batch_id: int) -> None:
 def _store_orders(wh: Warehouse, new: DataFrame, batch_id: int) -> None:
     # First-order flag: only users with no status row; the earliest of their
     # orders in this batch is the first.
-    status = wh.buyer_status(batch_id).select("user_id", F.lit(True).alias("_known"))
-    unknown = new.join(status, "user_id", "left_anti")
-    firsts = orders.first_order_ids(unknown)
-    commit_batch(firsts.select("user_id", F.lit("1").alias("if_consumed"), "first_order_id"),
-                 wh.path("user_status"), batch_id)
+    status = read_keyed(wh.spark, wh.path("user_status"), STATUS_SCHEMA, new, "user_id", batch_id)
+    firsts = orders.first_order_ids(new.join(status, "user_id", "left_anti"))
+    commit_keyed(firsts.select("user_id", F.lit("1").alias("if_consumed"), "first_order_id"),
+                 wh.path("user_status"), "user_id", batch_id)
     flagged = new.join(firsts.select(F.col("first_order_id").alias("id"), F.lit("1").alias("_f")), "id", "left") \
         .withColumn("if_first_order", F.coalesce(F.col("_f"), F.lit("0"))).drop("_f")
     provinces = wh.dimension("base_province", batch_id + 1)
@@ -203,13 +196,13 @@ def _apply_lines(wh: Warehouse, routed: DataFrame, batch_id: int) -> None:
     typed = cdc.decode_table_rows(routed, "order_detail")
     _quarantine(wh, typed, "order_detail", batch_id)
     base_cols = cdc.TYPED_COLUMNS["order_detail"]
-    stored = wh.stored_lines(batch_id).select("id")
-    new = _new_rows(typed, stored, base_cols)
+    new = _new_rows(wh, typed, "order_detail", base_cols, batch_id)
     enriched = orders.enrich_lines(new, wh.dimension("sku_info", batch_id + 1))
     out = enriched.select(*LINE_COLUMNS, "received_at", "change_offset").persist()
     try:
         commit_batch(out, wh.path("dwd_order_detail"), batch_id)
         _republish(out, "id", wh.path("topics/dwd_order_detail"))
+        commit_keyed(out.select("id"), wh.path("ids/order_detail"), "id", batch_id)
     finally:
         out.unpersist()
 
@@ -238,6 +231,8 @@ def warehouse_stream(spark: SparkSession, records: DataFrame, root: str, checkpo
     unique = dedup_records(records, ["change_offset"])
 
     def handle(batch: DataFrame, batch_id: int) -> None:
+        for table in kept:  # also before a batch without records: later ones count on the fold
+            fold_deltas(spark, wh.path(f"dim/{table}"), dimension_schema(table), batch_id, "id", "_seq")
         batch.persist()
         try:
             if not batch.isEmpty():
