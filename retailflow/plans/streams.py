@@ -9,13 +9,14 @@ sinks committed.  Calling a job's streaming functions with
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 
 from retailflow import schemas
 from retailflow.operators import dimensions, reports
 from retailflow.plans import logs as log_plans
 from retailflow.session import run_folder, use_utc
-from retailflow.sinks.tables import read_back
 from retailflow.sources.streams import change_stream, table_glob, app_log_stream
 from retailflow.streaming import logs as log_streams
 from retailflow.streaming import router, status, wide
@@ -23,23 +24,22 @@ from retailflow.streaming.runner import finish
 from retailflow.streaming.warehouse import Warehouse, warehouse_stream
 
 
-def route_row_changes(spark: SparkSession, base_dir: str) -> DataFrame:
+def route_row_changes(spark: SparkSession, base_dir: str, order_types: Sequence[str] = ("insert",)) -> DataFrame:
     """Route the row feed to per-topic outputs; returns the committed rows."""
     use_utc(spark)
     run = run_folder(spark, "route_row_changes")
-    qs = router.route_row_stream(change_stream(spark, table_glob(base_dir, "row_changes")), run, f"{run}/_checkpoints")
-    router.run(qs)
-    return read_back(spark, f"{run}/rows", router.ROUTED_ROWS)
+    finish(router.route_row_stream(change_stream(spark, table_glob(base_dir, "row_changes")), run, f"{run}/_checkpoint",
+                                   order_types=order_types))
+    return router.read_routed(spark, run, router.ROUTED_ROWS)
 
 
-def route_batch_changes(spark: SparkSession, base_dir: str) -> DataFrame:
+def route_batch_changes(spark: SparkSession, base_dir: str, kept_types: Sequence[str] = ("INSERT",)) -> DataFrame:
     """Route the batched feed, one row per element; returns the committed rows."""
     use_utc(spark)
     run = run_folder(spark, "route_batch_changes")
-    qs = router.route_batch_stream(change_stream(spark, table_glob(base_dir, "batch_changes")), run,
-                                   f"{run}/_checkpoints")
-    router.run(qs)
-    return read_back(spark, f"{run}/rows", router.ROUTED_ELEMENTS)
+    finish(router.route_batch_stream(change_stream(spark, table_glob(base_dir, "batch_changes")), run, f"{run}/_checkpoint",
+                                     kept_types=kept_types))
+    return router.read_routed(spark, run, router.ROUTED_ELEMENTS)
 
 
 def split_and_archive_logs(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -48,7 +48,7 @@ def split_and_archive_logs(spark: SparkSession, base_dir: str) -> DataFrame:
     run = run_folder(spark, "split_and_archive_logs")
     finish(log_streams.split_and_archive(app_log_stream(spark, table_glob(base_dir, "app_log")), run,
                                          f"{run}/_checkpoint"))
-    return read_back(spark, f"{run}/archive/batch=*", log_streams.ARCHIVE, f"{run}/archive")
+    return log_streams.read_archive(spark, run)
 
 
 def event_log_stream_load(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -150,9 +150,9 @@ def _wide(spark: SparkSession, base_dir: str, tolerance: int, name: str) -> tupl
     return wh.root, out
 
 
-def order_wide_stream_load(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Streaming wide table (20-second arrival join); returns the fact rows."""
-    _, out = _wide(spark, base_dir, wide.JOIN_TOLERANCE_SECONDS, "order_wide_stream")
+def order_wide_stream_load(spark: SparkSession, base_dir: str, tolerance: int = wide.JOIN_TOLERANCE_SECONDS) -> DataFrame:
+    """Streaming wide table of lines that arrive within ``tolerance`` seconds of their order; returns the fact rows."""
+    _, out = _wide(spark, base_dir, tolerance, "order_wide_stream")
     return wide.read_wide(spark, out)
 
 

@@ -7,8 +7,8 @@ from pyspark.sql import functions as F
 
 from retailflow import schemas
 from retailflow.operators import events, logs
-from retailflow.sinks.tables import commit_batch, read_back
-from retailflow.streaming.router import dedup_records
+from retailflow.sinks.tables import commit_batch, read_back, read_deltas
+from retailflow.streaming.batches import LOG_KEY, each_batch_once, finished
 from retailflow.streaming.runner import start
 
 DAY_STATE = "24 hours"
@@ -19,24 +19,25 @@ DAU = schemas.columns_schema("mid string, uid string, ar string, ch string, vc s
 def split_and_archive(records: DataFrame, out_path: str, checkpoint: str, available_now: bool = True):
     """Archive every line under its arrival day and split starts from events.
 
-    One ``foreachBatch`` fans the micro-batch out to four outputs (archive,
-    start, event, quarantine), each written under the batch id so a replay
-    replaces its own earlier attempt.
+    Each micro-batch fans out to four outputs (archive, start, event, quarantine),
+    written under the batch id so a replay replaces its own earlier attempt.
     """
-    unique = dedup_records(records, ["log_partition", "log_offset"])
-    split = logs.split_logs(unique)
-
-    def fan_out(batch: DataFrame, batch_id: int) -> None:
-        batch.persist()
+    def fan_out(new: DataFrame, batch_id: int) -> None:
+        lines = logs.split_logs(new).persist()
         try:
-            batch.write.mode("overwrite").partitionBy("archive_date").parquet(f"{out_path}/archive/batch={batch_id}")
+            lines.write.mode("overwrite").partitionBy("archive_date").parquet(f"{out_path}/archive/batch={batch_id}")
             for kind, name in (("start", "start"), ("event", "event"), ("reject", "quarantine")):
-                commit_batch(batch.where(F.col("kind") == kind).select("log_partition", "log_offset", "line"),
+                commit_batch(lines.where(F.col("kind") == kind).select("log_partition", "log_offset", "line"),
                              f"{out_path}/{name}", batch_id)
         finally:
-            batch.unpersist()
+            lines.unpersist()
 
-    return start(split.writeStream.foreachBatch(fan_out), checkpoint, available_now)
+    return each_batch_once(records, out_path, checkpoint, LOG_KEY, fan_out, available_now)
+
+
+def read_archive(spark: SparkSession, out_path: str) -> DataFrame:
+    """The archived lines of finished batches."""
+    return finished(read_deltas(spark, f"{out_path}/archive", ARCHIVE), out_path).select(*ARCHIVE.names)
 
 
 def dau_stream(records: DataFrame, out_path: str, checkpoint: str, available_now: bool = True,
@@ -77,20 +78,25 @@ def read_dau(spark, out_path: str) -> DataFrame:
 
 EVENTS = schemas.columns_schema(
     "log_partition int, log_offset bigint, position int, mid string, uid string, ts bigint, page_id string, "
-    "item_type string, item string, code string, value string, kind string, dt date")
+    "item_type string, item string, code string, value string, kind string, dt date, batch bigint")
 
 
 def event_stream(records: DataFrame, out_path: str, checkpoint: str, available_now: bool = True):
     """Flatten page views, displays, actions and errors into one table per kind, stored by day.
 
-    Each table is the folder ``kind=<kind>``; lines that do not decode stand in
-    ``kind=quarantine``.  The sink commits files together with the query's progress.
+    Each table is the folder ``tables/kind=<kind>``; lines that do not decode stand in
+    ``kind=quarantine``.  A replayed batch replaces its own files.
     """
-    rows = events.flatten_events(dedup_records(records, ["log_partition", "log_offset"]))
-    return start(rows.writeStream.format("parquet").partitionBy("kind", "dt"), checkpoint, available_now, path=out_path)
+    def write(new: DataFrame, batch_id: int) -> None:
+        rows = events.flatten_events(new).withColumn("batch", F.lit(batch_id).cast("long"))
+        (rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+         .partitionBy("kind", "dt", "batch").parquet(f"{out_path}/tables"))
+
+    return each_batch_once(records, out_path, checkpoint, LOG_KEY, write, available_now)
 
 
 def read_events(spark: SparkSession, out_path: str) -> DataFrame:
     """The rows of all event tables."""
-    return read_back(spark, out_path, EVENTS).where(F.col("kind") != events.QUARANTINE).select(
+    rows = finished(read_back(spark, f"{out_path}/tables", EVENTS), out_path)
+    return rows.where(F.col("kind") != events.QUARANTINE).select(
         "log_partition", "log_offset", "kind", "position", "mid", "uid", "dt", "ts", "page_id", "item_type", "item", "code")

@@ -1,64 +1,54 @@
 """Streaming routers for the two change-feed formats.
 
-Records are deduplicated on their offset, then routed by the same stateless
-operators as the batch form.  No watermark is set: a record that arrives long
-after newer ones is routed like any other.  The Parquet sink partitions rows
-by topic and commits files with the query's progress, so a restart neither
-loses nor repeats a row; undecodable records go to a quarantine sink.
+Each micro-batch sends the records not seen before to the output of their table
+(``rows/topic=<topic>``) and those that do not decode to ``rejects``.  A record that
+arrives long after newer ones is routed like any other.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import LongType, StructField, StructType
 
 from retailflow import schemas
 from retailflow.operators import cdc
-from retailflow.streaming.runner import finish, start
+from retailflow.sinks.tables import commit_batch, read_back
+from retailflow.streaming.batches import CHANGE_KEY, each_batch_once, finished
 
+ROUTED_ROWS = schemas.columns_schema("change_offset bigint, topic string, change_type string, commit_ts bigint, data string")
+ROUTED_ELEMENTS = schemas.columns_schema("change_offset bigint, position int, topic string, data string")
 
-def dedup_records(records: DataFrame, key: Sequence[str]) -> DataFrame:
-    """Drop redelivered copies of a record (same key), however late they come.
 
-    The state holds every key seen (some 50 bytes each); for a feed that runs for long,
-    keep it on disk with the RocksDB state store.
-    """
-    return records.dropDuplicates(list(key))
+def _route(records: DataFrame, out_path: str, checkpoint: str, routed: Callable[[DataFrame], DataFrame], batched: bool,
+           available_now: bool) -> StreamingQuery:
+    def write(new: DataFrame, batch_id: int) -> None:
+        rows = routed(new).withColumn("batch", F.lit(batch_id).cast("long"))
+        (rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+         .partitionBy("topic", "batch").parquet(f"{out_path}/rows"))
+        rejects = cdc.decode_envelopes(new, batched).where(~F.col("decodable"))
+        commit_batch(rejects.select("change_offset", "received_at", "value"), f"{out_path}/rejects", batch_id)
+
+    return each_batch_once(records, out_path, checkpoint, CHANGE_KEY, write, available_now)
 
 
 def route_row_stream(records: DataFrame, out_path: str, checkpoint: str, available_now: bool = True,
-                     order_types: Sequence[str] = ("insert",)):
-    """Route the one-row-per-message feed to per-topic outputs."""
-    unique = dedup_records(records, ["change_offset"])
-    q = start(
-        cdc.route_row_changes(unique, order_types=order_types).writeStream.format("parquet").partitionBy("topic"),
-        f"{checkpoint}/rows", available_now, path=f"{out_path}/rows",
-    )
-    rejects = cdc.decode_envelopes(unique).where(~F.col("decodable")).select("change_offset", "received_at", "value")
-    r = start(rejects.writeStream.format("parquet"), f"{checkpoint}/rejects", available_now, path=f"{out_path}/rejects")
-    return q, r
+                     order_types: Sequence[str] = ("insert",)) -> StreamingQuery:
+    """Route the one-row-per-message feed; of order changes only ``order_types`` are kept."""
+    return _route(records, out_path, checkpoint, lambda new: cdc.route_row_changes(new, order_types=order_types), False,
+                  available_now)
 
 
 def route_batch_stream(records: DataFrame, out_path: str, checkpoint: str, available_now: bool = True,
-                       kept_types: Sequence[str] = ("INSERT",)):
-    """Route the batched feed: one row per element of a kept message."""
-    unique = dedup_records(records, ["change_offset"])
-    q = start(
-        cdc.route_batch_changes(unique, kept_types).writeStream.format("parquet").partitionBy("topic"),
-        f"{checkpoint}/rows", available_now, path=f"{out_path}/rows",
-    )
-    rejects = cdc.decode_envelopes(unique, batched=True).where(~F.col("decodable")).select(
-        "change_offset", "received_at", "value")
-    r = start(rejects.writeStream.format("parquet"), f"{checkpoint}/rejects", available_now, path=f"{out_path}/rejects")
-    return q, r
-
+                       kept_types: Sequence[str] = ("INSERT",)) -> StreamingQuery:
+    """Route the batched feed: one row per element of a message of a kept type."""
+    return _route(records, out_path, checkpoint, lambda new: cdc.route_batch_changes(new, kept_types), True, available_now)
 
-def run(queries, timeout_seconds: float | None = None) -> None:
-    for q in queries:
-        finish(q, timeout_seconds)
 
-
-ROUTED_ROWS = schemas.columns_schema("change_offset bigint, topic string, change_type string, commit_ts bigint, data string")
-ROUTED_ELEMENTS = schemas.columns_schema("change_offset bigint, position int, topic string, data string")
+def read_routed(spark: SparkSession, out_path: str, schema: StructType) -> DataFrame:
+    """Routed rows of all topics, from finished batches."""
+    rows = read_back(spark, f"{out_path}/rows", StructType([*schema.fields, StructField("batch", LongType())]))
+    return finished(rows, out_path).select(*schema.names)

@@ -24,8 +24,7 @@ from pyspark.sql.types import StructType
 from retailflow import schemas
 from retailflow.operators import cdc, dimensions, orders
 from retailflow.sinks.tables import commit_batch, commit_keyed, fold_deltas, read_deltas, read_folded, read_keyed
-from retailflow.streaming.router import dedup_records
-from retailflow.streaming.runner import start
+from retailflow.streaming.batches import CHANGE_KEY, each_batch_once
 
 SIMPLE_DIMENSIONS = {
     "base_province": ("name", "area_code", "iso_code"),
@@ -228,19 +227,14 @@ def warehouse_stream(spark: SparkSession, records: DataFrame, root: str, checkpo
     """
     wh = Warehouse(spark, root, as_of, apply_deletes)
     wanted, kept = set(parts), set(tables)
-    unique = dedup_records(records, ["change_offset"])
 
-    def handle(batch: DataFrame, batch_id: int) -> None:
+    def write(new: DataFrame, batch_id: int) -> None:
         for table in kept:  # also before a batch without records: later ones count on the fold
             fold_deltas(spark, wh.path(f"dim/{table}"), dimension_schema(table), batch_id, "id", "_seq")
-        batch.persist()
-        try:
-            if not batch.isEmpty():
-                process_batch(wh, batch, batch_id, wanted, kept)
-        finally:
-            batch.unpersist()
-
-    return start(unique.writeStream.foreachBatch(handle), checkpoint, available_now), wh
+        if not new.isEmpty():
+            process_batch(wh, new, batch_id, wanted, kept)
+
+    return each_batch_once(records, wh.root, checkpoint, CHANGE_KEY, write, available_now), wh
 
 
 def decode_topic(messages: DataFrame, schema: StructType) -> DataFrame:

@@ -4,9 +4,13 @@ from __future__ import annotations
 
 import json
 
+import pytest
+from pyspark.errors import StreamingQueryException
+
 from retailflow import schemas
 from retailflow.sinks import tables
-from retailflow.sources.streams import change_stream
+from retailflow.sources.streams import app_log_stream, change_stream
+from retailflow.streaming import batches, logs
 from retailflow.streaming.runner import finish
 from retailflow.streaming.warehouse import warehouse_stream
 
@@ -68,9 +72,9 @@ def test_warehouse_job_over_many_batches(spark, tmp_path, monkeypatch):
         return "base_province", "update", {"id": 1, "name": name}
 
     # Change records made up for this test, one file and so one batch each.
-    batches = [[province("Old"), order(1, 7, 2)], [order(2, 7, 1), order(3, 8, 3)], [province("New")],
-               [order(1, 7, 2), order(4, 8, 1), order(5, None, 1)], [order(6, 9, 4), order(7, 9, 3)]]
-    for n, changes in enumerate(batches):
+    changes_of = [[province("Old"), order(1, 7, 2)], [order(2, 7, 1), order(3, 8, 3)], [province("New")],
+                  [order(1, 7, 2), order(4, 8, 1), order(5, None, 1)], [order(6, 9, 4), order(7, 9, 3)]]
+    for n, changes in enumerate(changes_of):
         rows = [(10 * n + k, json.dumps({"database": "shop", "table": table, "type": kind, "ts": 1_600_000_000 + n, "data": data}))
                 for k, (table, kind, data) in enumerate(changes)]
         feed = spark.createDataFrame(rows, "change_offset long, value string").selectExpr(
@@ -86,3 +90,41 @@ def test_warehouse_job_over_many_batches(spark, tmp_path, monkeypatch):
     published = spark.read.parquet(str(tmp_path / "out/topics/dwd_order_info"))
     assert sorted(r["key"] for r in published.select("key").collect()) == list("1234567")
     assert spark.read.parquet(str(tmp_path / "out/dim/base_province/folded=4")).count() == 1
+
+
+def test_seen_offsets_are_few_runs_and_late_records_pass(spark, tmp_path):
+    path, key = str(tmp_path / "seen"), ("log_partition", "log_offset")
+
+    def offsets(first, last, part=0):
+        return spark.range(first, last).selectExpr(f"{part} log_partition", "id log_offset", "'x' value")
+
+    for batch in range(4):  # a million offsets; one of them, 300000, is missing
+        new = offsets(250_000 * batch, 250_000 * (batch + 1)).where("log_offset <> 300000")
+        batches.remember(batches.unseen(new, path, key, batch), path, key, batch)
+    assert spark.read.parquet(path).count() == 5
+    again = offsets(299_990, 300_010).unionAll(offsets(300_000, 300_001)).unionAll(offsets(5, 6, part=1))
+    found = batches.unseen(again.unionAll(offsets(1_000_000, 1_000_002)), path, key, 4)
+    assert sorted((r[0], r[1]) for r in found.collect()) == [(0, 300_000), (0, 1_000_000), (0, 1_000_001), (1, 5)]
+
+
+def test_an_unfinished_batch_is_invisible_until_its_replay(spark, tmp_path, monkeypatch):
+    # Log lines made up for this test.
+    lines = [(0, k, line) for k, line in enumerate(['{"common":{"mid":"m"},"start":{},"ts":1}', '{"page":{}}', "broken"])]
+    spark.createDataFrame(lines, "log_partition int, log_offset long, value string").selectExpr(
+        "log_offset", "log_partition", "timestamp'2020-09-05 00:00:00' received_at", "value").write.parquet(str(tmp_path / "in"))
+    out = str(tmp_path / "out")
+
+    def run():
+        finish(logs.split_and_archive(app_log_stream(spark, str(tmp_path / "in")), out, str(tmp_path / "ck")))
+
+    def stopped(rows, path, batch_id):
+        raise OSError("the job was stopped")
+
+    with monkeypatch.context() as patched:
+        patched.setattr(logs, "commit_batch", stopped)  # after the archive, before the other outputs
+        with pytest.raises(StreamingQueryException):
+            run()
+    assert spark.read.parquet(f"{out}/archive").count() == 3 and logs.read_archive(spark, out).isEmpty()
+    run()
+    assert sorted(r["kind"] for r in logs.read_archive(spark, out).collect()) == ["event", "reject", "start"]
+    assert spark.read.parquet(f"{out}/start").count() == 1

@@ -13,6 +13,7 @@ from retailflow.functions.parse import with_json
 from retailflow.operators import cdc, logs, reports
 from retailflow.operators.orders import allocate_payment, province_lookup
 from retailflow.streaming import router
+from retailflow.streaming.runner import finish
 
 NOON = dt.datetime(2024, 3, 5, 12)
 FEED = "change_offset long, received_at timestamp, value string"
@@ -30,7 +31,7 @@ def test_records_that_arrive_late_are_routed_once(spark, tmp_path):
                [brand_change(3, NOON - dt.timedelta(days=2)), brand_change(2, NOON - dt.timedelta(hours=2))]]
     for rows in batches:
         spark.createDataFrame(rows, FEED).coalesce(1).write.mode("append").parquet(feed)
-        router.run(router.route_row_stream(spark.readStream.schema(FEED).parquet(feed), out, state))
+        finish(router.route_row_stream(spark.readStream.schema(FEED).parquet(feed), out, state))
     assert sorted(r[0] for r in spark.read.parquet(f"{out}/rows").select("change_offset").collect()) == [1, 2, 3]
 
 

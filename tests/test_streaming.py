@@ -52,10 +52,10 @@ def test_router_restart_gives_same_rows(spark, small_dir):
     feed = row_changes(spark, small_dir)
     days = _cut_by_day(feed, live, slice(0, 7))
     out, ck = os.path.join(work, "out"), os.path.join(work, "ck")
-    router.run(router.route_row_stream(change_stream(spark, live + "/*"), out, ck))
+    finish(router.route_row_stream(change_stream(spark, live + "/*"), out, ck))
     # The job stops; more records arrive; it resumes from its checkpoint.
     _cut_by_day(feed, live, slice(7, None))
-    router.run(router.route_row_stream(change_stream(spark, live + "/*"), out, ck))
+    finish(router.route_row_stream(change_stream(spark, live + "/*"), out, ck))
     got = spark.read.parquet(f"{out}/rows").select("change_offset", "topic", "change_type", "data")
     want = cdc.route_row_changes(row_changes(spark, small_dir)).select(
         "change_offset", "topic", "change_type", "data").distinct()
