@@ -1,9 +1,10 @@
 """Repeated passages removed by relative Lempel-Ziv parsing.
 
 The corpus itself is the reference.  It is indexed in content-defined blocks, each
-with the first document that holds it.  A document is factored greedily: a block that
-an earlier document has is taken whole; where a repeated passage starts or ends inside
-a block, the 50-word windows at that factor's border are looked up one by one.
+with the first place that holds it.  A block that an earlier document has is matched
+whole; where a repeated passage starts or ends inside a block, the 50-word windows at
+that border are looked up one by one.  Matches that go on in the same source are joined,
+and each document is factored greedily from left to right into the longest of them.
 """
 
 from __future__ import annotations
@@ -63,10 +64,46 @@ def border_windows(docs: DataFrame, borders: DataFrame, length: int, grain: int)
             .mapInPandas(listed, "label long, window long, doc_id long, at array<int>"))
 
 
+def longest_factors(start: np.ndarray, end: np.ndarray, source: np.ndarray, place: np.ndarray) -> tuple[np.ndarray, ...]:
+    """A document's matches (words ``start`` to ``end`` stand in ``source`` from ``place`` on) as the longest factors.
+
+    Matches that go on in the same source are one.  From left to right, the factor that
+    reaches farthest is taken; words that no match covers are left out.
+    """
+    order = np.lexsort((start, place - start, source))
+    start, end, source, place = start[order], end[order], source[order], place[order]
+    apart = (source[1:] != source[:-1]) | (np.diff(place - start) != 0) | (start[1:] > end[:-1])
+    first = np.flatnonzero(np.append(True, apart))
+    start, end, source, place = start[first], np.maximum.reduceat(end, first), source[first], place[first]
+
+    order = np.argsort(start, kind="stable")
+    start, end = start[order], end[order]
+    reach = np.maximum.accumulate(end)
+    farthest = np.maximum.accumulate(np.where(end == reach, np.arange(len(end)), 0))
+    taken, at = [], start[0]
+    while True:
+        begun = np.searchsorted(start, at, side="right") - 1
+        if reach[begun] > at:
+            taken.append(farthest[begun])
+            at = reach[begun]
+        elif begun + 1 < len(start):
+            at = start[begun + 1]
+        else:
+            return start[taken], end[taken], source[order][taken], place[order][taken]
+
+
+def factor_lists(starts: pd.Series, ends: pd.Series, sources: pd.Series, places: pd.Series) -> pd.DataFrame:
+    """``longest_factors`` for a column of documents."""
+    rows = [longest_factors(*map(np.asarray, matches)) for matches in zip(starts, ends, sources, places)]
+    return pd.DataFrame(rows, columns=["start", "end", "source", "source_start"])
+
+
 def repeated_factors(docs: DataFrame, length: int = LENGTH, grain: int = GRAIN) -> DataFrame:
-    """Spans of words that an earlier document holds too: ``doc_id``, ``start``, ``end``, ``source``.
+    """The passages of each document that an earlier one holds too: ``doc_id``, ``factors``.
 
-    ``source`` is the earliest document with the factor; spans of a document may overlap.
+    ``factors`` has the equally long lists ``start``, ``end``, ``source`` and
+    ``source_start``: words ``start`` up to ``end`` also stand in the document ``source``
+    from ``source_start`` on.  Factors may overlap.  Documents without any are left out.
     """
     blocks = stored(index_blocks(docs, lambda raw: cut_blocks(hash_words(raw.split()), length, grain))
                     .drop("inner"), "blocks")
@@ -76,19 +113,27 @@ def repeated_factors(docs: DataFrame, length: int = LENGTH, grain: int = GRAIN)
                                          (F.min("content") != F.max("content")).alias("varied"))
     labels = stored(labels.where("low < high").select("label", "varied"), "shared-labels")
     shared = stored(blocks.join(labels, "label"), "shared-blocks")
-    sources = stored(shared.groupBy("label", "content").agg(F.min("doc_id").alias("source")), "sources")
+    sources = stored(shared.groupBy("label", "content").agg(
+        F.min(F.struct("doc_id", "first")).alias("origin")).select(
+            "label", "content", F.col("origin.doc_id").alias("source"), F.col("origin.first").alias("place")), "sources")
     known = stored(shared.join(sources, ["label", "content"]), "known-blocks")
-    factors = known.where("source < doc_id").select(
-        "doc_id", F.col("first").alias("start"), (F.col("last") + length).alias("end"), "source")
+    blocks_known = known.where("source < doc_id").select(
+        "doc_id", F.col("first").alias("start"), (F.col("last") + length).alias("end"), "source", "place")
 
     # Later copies of a block add nothing to the index, so only its first document lists its windows.
     windows = stored(border_windows(docs, known.where("varied and source = doc_id"), length, grain), "border-windows")
-    earliest = stored(windows.groupBy("label", "window").agg(F.min("doc_id").alias("source"), F.max("doc_id").alias("high"))
-                      .where("source < high").drop("high"), "known-windows")
+    earliest = stored(windows.groupBy("label", "window").agg(
+        F.min(F.struct("doc_id", F.get("at", F.lit(0)).alias("first"))).alias("origin"), F.max("doc_id").alias("high"))
+                      .where("origin.doc_id < high").select(
+                          "label", "window", F.col("origin.doc_id").alias("source"), F.col("origin.first").alias("place")),
+                      "known-windows")
     borders = (windows.join(earliest, ["label", "window"]).where("source < doc_id")
-               .select("doc_id", F.explode("at").alias("start"), "source")
-               .select("doc_id", "start", (F.col("start") + length).alias("end"), "source"))
-    return factors.unionByName(borders)
+               .select("doc_id", F.explode("at").alias("start"), "source", "place")
+               .select("doc_id", "start", (F.col("start") + length).alias("end"), "source", "place"))
+    matches = blocks_known.unionByName(borders).groupBy("doc_id").agg(
+        F.collect_list(F.struct("start", "end", "source", "place")).alias("m"))
+    longest = F.pandas_udf(factor_lists, "start array<int>, end array<int>, source array<long>, source_start array<int>")
+    return matches.select("doc_id", longest("m.start", "m.end", "m.source", "m.place").alias("factors"))
 
 
 def cut_words(text: str, starts: np.ndarray, ends: np.ndarray) -> tuple[str, int]:
@@ -124,9 +169,8 @@ def remove_repeats(docs: DataFrame, result: str = "repeats") -> DataFrame:
     without an id are neither cut nor indexed; rows with an equal id count as one
     document.
     """
-    spans = repeated_factors(docs.select("doc_id", "text")).groupBy(F.col("doc_id").alias("cut_id")).agg(
-        F.collect_set(F.struct("start", "end")).alias("spans"))
+    spans = repeated_factors(docs.select("doc_id", "text")).withColumnRenamed("doc_id", "cut_id")
     joined = docs.join(spans, docs["doc_id"] == spans["cut_id"], "left")
     cut = F.pandas_udf(cut_spans, "text string, n_words long, n_removed long")
     return joined.select(*[docs[c] for c in docs.columns], cut(
-        docs["text"], spans["spans"]["start"], spans["spans"]["end"]).alias(result))
+        docs["text"], spans["factors"]["start"], spans["factors"]["end"]).alias(result))

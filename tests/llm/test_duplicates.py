@@ -94,6 +94,21 @@ def test_repeated_passages(spark, texts):
         assert (rows[doc_id]["text"] or "").split() == kept and rows[doc_id]["n_removed"] == len(gone)
 
 
+def test_factors_are_the_longest_with_their_source(spark, texts):
+    draw = random.Random(3)
+    a, b, c = ([f"{name}{draw.randrange(10**6)}" for _ in range(400)] for name in "abc")
+    rows = {1: a, 2: b, 3: c[:30] + a[100:250] + c[30:50] + b[:60] + a[300:349], 4: a[90:260] + c[30:50]}
+    found = {r["doc_id"]: list(zip(*r["factors"])) for r in factor_dedup.repeated_factors(
+        spark.createDataFrame([(k, " ".join(w)) for k, w in rows.items()], DOCS)).collect()}
+    assert found == {3: [(30, 180, 1, 100), (200, 260, 2, 0)], 4: [(0, 170, 1, 90)]}
+
+    words = {k: (t or "").split() for k, t in texts.items()}
+    for r in factor_dedup.repeated_factors(spark.createDataFrame(list(texts.items()), DOCS)).collect():
+        for start, end, source, place in zip(*r["factors"]):
+            assert source < r["doc_id"] and end - start >= 50
+            assert words[r["doc_id"]][start:end] == words[source][place:place + end - start]
+
+
 @pytest.mark.parametrize("shard", [1 << 20, 3000])
 def test_repeated_strings(spark, texts, shard):
     docs = spark.createDataFrame(list(texts.items()), DOCS)
