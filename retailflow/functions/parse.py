@@ -36,19 +36,30 @@ def with_json(rows: DataFrame, schema: StructType, name: str, value: str = "valu
     """
     text = F.col(value)
     parsed = once(rows, F.from_json(F.concat(F.lit("["), text, F.lit("]")), ArrayType(schema), STRICT_JSON), name)
-    whole = (F.size(name) == 1) & F.rtrim(text, F.lit(JSON_BLANKS)).endswith("}")
+    closed = text.endswith("}") | F.rtrim(text, F.lit(JSON_BLANKS)).endswith("}")  # trimming is dear and rarely needed
+    whole = (F.size(name) == 1) & closed
     return parsed.withColumn(name, F.when(whole, F.get(name, F.lit(0))))
 
 
+def may_hold(text: Column, *names: str) -> Column:
+    """Whether a JSON text can hold one of the names as a key or value; far cheaper than parsing it.
+
+    A name stands in quotes, unless some of its characters are escaped.
+    """
+    found = text.contains("\\")
+    for name in names:
+        found = text.contains(f'"{name}"') | found
+    return found
+
+
 def text_member(member: Column) -> Column:
     """The text of a variant member that is a text; null for numbers, objects and absent members."""
     return F.when(F.schema_of_variant(member) == "STRING", member.cast("string"))
 
 
-def object_member(member: Column) -> Column:
-    """The JSON text of a variant member that is an object with at least one key, else null."""
-    text = F.to_json(member)  # a quoted text keeps its quotes, so it doesn't pass for an object
-    return F.when(text.startswith("{") & (text != "{}"), text)
+def object_text(text: Column) -> Column:
+    """The JSON text of a variant if it is an object with at least one key, else null."""
+    return F.when(text.startswith("{") & (text != "{}"), text)  # a quoted text keeps its quotes
 
 
 def whole_number(text: Column, trim_blanks: bool = False) -> Column:

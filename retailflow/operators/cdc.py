@@ -17,7 +17,8 @@ from retailflow import schemas
 from retailflow.functions.parse import (
     decimal_text,
     digits_number,
-    object_member,
+    may_hold,
+    object_text,
     once,
     text_date,
     text_member,
@@ -38,21 +39,37 @@ def decode_envelopes(records: DataFrame, batched: bool = False) -> DataFrame:
     batched feed ``data`` is an array of texts.
     """
     env = with_json(records, schemas.BATCH_ENVELOPE if batched else schemas.ROW_ENVELOPE, "_env")
-    data, table = F.col("_env.data"), text_member(F.col("_env.table"))
-    payload = [data] if batched else [object_member(data).alias("data"), whole_number(
-        F.when(table == "base_trademark", F.try_variant_get(data, "$.tm_id", "string"))
-        .otherwise(F.try_variant_get(data, "$.id", "string"))).alias("row_id")]
-    return env.select(
-        *records.columns, table.alias("table_name"), text_member(F.col("_env.type")).alias("change_type"),
-        whole_number(F.col("_env.ts")).alias("commit_ts"), *payload,
-    ).withColumn("decodable", F.col("table_name").isNotNull() & F.col("change_type").isNotNull())
+    data, table = F.col("_env.data"), F.col("table_name")
+    env = env.select("*", *envelope_names())
+    if batched:
+        payload = [data]
+    else:
+        env = once(env, F.to_json(data), "_data")
+        payload = [object_text(F.col("_data")).alias("data"), whole_number(
+            F.when(table == "base_trademark", F.try_variant_get(data, "$.tm_id", "string"))
+            .otherwise(F.try_variant_get(data, "$.id", "string"))).alias("row_id")]
+    return env.select(*records.columns, "table_name", "change_type", whole_number(F.col("_env.ts")).alias("commit_ts"),
+                      *payload).withColumn("decodable", is_envelope())
 
 
-def envelope_rejects(records: DataFrame, feed: str, batched: bool = False) -> DataFrame:
+def envelope_names() -> list[Column]:
+    return [text_member(F.col("_env.table")).alias("table_name"), text_member(F.col("_env.type")).alias("change_type")]
+
+
+def is_envelope() -> Column:
+    return F.col("table_name").isNotNull() & F.col("change_type").isNotNull()
+
+
+def undecodable(records: DataFrame) -> DataFrame:
+    """Records of either feed that are no envelopes; their rows are skipped, not read."""
+    env = with_json(records, schemas.ENVELOPE_NAMES, "_env").select(*records.columns, *envelope_names())
+    return env.where(~is_envelope()).select(*records.columns)
+
+
+def envelope_rejects(records: DataFrame, feed: str) -> DataFrame:
     """Records that cannot be decoded as envelopes, one row per offset."""
     return (
-        decode_envelopes(records, batched)
-        .where(~F.col("decodable"))
+        undecodable(records)
         .select(F.lit(feed).alias("feed"), "change_offset", "received_at", "value")
         .dropDuplicates(["feed", "change_offset"])
     )
@@ -73,7 +90,8 @@ def route_row_changes(
     """
     table, kind = F.col("table_name"), F.col("change_type")
     wanted = (table.isin(*order_tables) & kind.isin(*order_types)) | table.isin(*dimension_tables)
-    return decode_envelopes(records).where(F.col("decodable") & wanted & F.col("data").isNotNull()).select(
+    named = records.where(may_hold(F.col("value"), *order_tables, *dimension_tables))
+    return decode_envelopes(named).where(F.col("decodable") & wanted & F.col("data").isNotNull()).select(
         "change_offset", "received_at", "table_name", F.concat(F.lit("ods_"), table).alias("topic"), "change_type",
         "commit_ts", "data")
 

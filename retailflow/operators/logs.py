@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from retailflow import schemas
-from retailflow.functions.parse import epoch_millis, two_digit_hour, with_json
+from retailflow.functions.parse import epoch_millis, may_hold, two_digit_hour, with_json
 
 # Epoch milliseconds that map to years 0001..9999.
 _MIN_MS = -62135596800000
@@ -50,7 +50,7 @@ def parse_start_logs(records: DataFrame) -> DataFrame:
     Columns: the record keys, ``valid`` and the flattened fields ``mid, uid,
     ar, ch, vc, ts, dt, hr, mi``.  Event lines and rejects are dropped.
     """
-    starts = classify_lines(records).where(F.col("kind") == "start")
+    starts = classify_lines(records.where(may_hold(F.col("value"), "start"))).where(F.col("kind") == "start")
     ts = line_time(F.col("_log.ts"))
     moment = F.timestamp_millis(F.col("ts"))
     return (

@@ -53,6 +53,9 @@ ROW_ENVELOPE = StructType([
     StructField("data", VariantType()),
 ])
 
+# What both kinds of change envelope must have.
+ENVELOPE_NAMES = StructType([StructField("table", VariantType()), StructField("type", VariantType())])
+
 # Batched change envelope: data is an array of row objects kept as JSON text.
 BATCH_ENVELOPE = StructType([
     StructField("table", VariantType()),

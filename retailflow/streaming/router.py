@@ -23,14 +23,13 @@ ROUTED_ROWS = schemas.columns_schema("change_offset bigint, topic string, change
 ROUTED_ELEMENTS = schemas.columns_schema("change_offset bigint, position int, topic string, data string")
 
 
-def _route(records: DataFrame, out_path: str, checkpoint: str, routed: Callable[[DataFrame], DataFrame], batched: bool,
+def _route(records: DataFrame, out_path: str, checkpoint: str, routed: Callable[[DataFrame], DataFrame],
            available_now: bool) -> StreamingQuery:
     def write(new: DataFrame, batch_id: int) -> None:
         rows = routed(new).withColumn("batch", F.lit(batch_id).cast("long"))
         (rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
          .partitionBy("topic", "batch").parquet(f"{out_path}/rows"))
-        rejects = cdc.decode_envelopes(new, batched).where(~F.col("decodable"))
-        commit_batch(rejects.select("change_offset", "received_at", "value"), f"{out_path}/rejects", batch_id)
+        commit_batch(cdc.undecodable(new).select("change_offset", "received_at", "value"), f"{out_path}/rejects", batch_id)
 
     return each_batch_once(records, out_path, checkpoint, CHANGE_KEY, write, available_now)
 
@@ -38,14 +37,14 @@ def _route(records: DataFrame, out_path: str, checkpoint: str, routed: Callable[
 def route_row_stream(records: DataFrame, out_path: str, checkpoint: str, available_now: bool = True,
                      order_types: Sequence[str] = ("insert",)) -> StreamingQuery:
     """Route the one-row-per-message feed; of order changes only ``order_types`` are kept."""
-    return _route(records, out_path, checkpoint, lambda new: cdc.route_row_changes(new, order_types=order_types), False,
+    return _route(records, out_path, checkpoint, lambda new: cdc.route_row_changes(new, order_types=order_types),
                   available_now)
 
 
 def route_batch_stream(records: DataFrame, out_path: str, checkpoint: str, available_now: bool = True,
                        kept_types: Sequence[str] = ("INSERT",)) -> StreamingQuery:
     """Route the batched feed: one row per element of a message of a kept type."""
-    return _route(records, out_path, checkpoint, lambda new: cdc.route_batch_changes(new, kept_types), True, available_now)
+    return _route(records, out_path, checkpoint, lambda new: cdc.route_batch_changes(new, kept_types), available_now)
 
 
 def read_routed(spark: SparkSession, out_path: str, schema: StructType) -> DataFrame:
