@@ -58,6 +58,15 @@ def test_start_log_classification(spark):
     assert [(r.mid, r.ts, r.hr) for r in valid] == [("m1", 1704103200000, "10"), ("m2", 1704103200000, "10")]
 
 
+def test_start_lines_are_found_however_their_key_is_written(spark):
+    # Made-up lines: an escaped key, the word as a value only, and no mention of it.
+    values = [r'{"common":{"mid":"m1"},"\u0073tart":{},"ts":1}', '{"common":{"mid":"start"},"ts":2}',
+              '{"common":{"mid":"m3"},"ts":3}']
+    df = spark.createDataFrame([(0, i, dt.datetime(2024, 1, 1), v) for i, v in enumerate(values)],
+                               "log_partition int, log_offset bigint, received_at timestamp, value string")
+    assert [r.mid for r in logs.valid_start_logs(df).collect()] == ["m1"]
+
+
 def test_first_start_hour_per_day(spark):
     # One device at 09:00, 17:00 and 00:00 the next day.
     base = dt.datetime(2024, 1, 1, 9, tzinfo=dt.timezone.utc)
