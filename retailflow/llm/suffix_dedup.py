@@ -1,10 +1,10 @@
 """Repeated byte strings removed with suffix arrays.
 
 Blocks of text that occur once under their label are ruled out first, and copies of
-a block are folded, first within their text, then across texts.  What is left (the
-borders of repeated passages) is dealt to tasks by label; segments that agree with no
-other one beside their label's run are ruled out, the rest is cut into shards.  Each
-shard gets a suffix array by
+a block are folded, first within their text, then across texts.  What is left are the
+borders of repeated passages.  Two of them can only share a string if they agree on one
+side of their label's run, so they are dealt to tasks by these sides, and those without a
+match are ruled out.  The rest is cut into shards.  Each shard gets a suffix array by
 Larsson-Sadakane refinement and its common prefixes by Kasai's method; the strings of
 different shards are merged by binary search.
 """
@@ -147,24 +147,14 @@ def run_sides(segments: list[bytes], length: int, grain: int) -> np.ndarray:
                      np.where(right <= ends, span_hashes(sums, run, np.minimum(right, ends[-1])), np.uint64(0))])
 
 
-def with_twin(hashes: np.ndarray) -> np.ndarray:
-    """Which hashes other than 0 occur more than once."""
-    _, which, times = np.unique(hashes, return_inverse=True, return_counts=True)
-    return (times[which] > 1) & (hashes != 0)
-
-
 def cut_shards(rows: pd.DataFrame, shard_bytes: int) -> list[pd.DataFrame]:
     shard = (rows["segment"].map(len).cumsum() // shard_bytes).to_numpy()
     return [rows[shard == k] for k in np.unique(shard)]
 
 
-def border_repeats(rows: pd.DataFrame, length: int, grain: int, shard_bytes: int) -> pd.DataFrame:
+def border_repeats(rows: pd.DataFrame, length: int, shard_bytes: int) -> pd.DataFrame:
     """Repeated strings among segments (``doc_id``, ``first``, ``segment``): ``doc_id``, ``start``, ``end``."""
-    if len(rows):
-        left, right = np.concatenate([run_sides(part["segment"].tolist(), length, grain)
-                                      for part in cut_shards(rows, shard_bytes)], axis=1)
-        rows = rows[with_twin(left) | with_twin(right)]
-    parts = cut_shards(rows, shard_bytes)
+    parts = cut_shards(rows.drop_duplicates(["doc_id", "first"]), shard_bytes)  # both sides may lead to one task
     found, strings = [], []
     for part in parts:
         segments = part["segment"].tolist()
@@ -185,15 +175,18 @@ def repeated_strings(docs: DataFrame, length: int = LENGTH, grain: int = GRAIN,
 
     def segments(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for frame in frames:
-            rows = [(b["label"], doc_id, b["first"], raw[b["first"]:b["last"] + length])
+            rows = [(doc_id, b["first"], raw[b["first"]:b["last"] + length])
                     for doc_id, raw, blocks in zip(frame["doc_id"], map(utf8, frame["text"]), frame["blocks"])
                     for b in blocks]
-            yield pd.DataFrame(rows, columns=["label", "doc_id", "first", "segment"])
+            cut = pd.DataFrame(rows, columns=["doc_id", "first", "segment"])
+            for part in cut_shards(cut, shard_bytes):
+                left, right = run_sides(part["segment"].tolist(), length, grain).view(np.int64)
+                yield part.assign(left=left, right=right)
 
     def searched(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         rows = list(frames)
         if rows:
-            yield border_repeats(pd.concat(rows), length, grain, shard_bytes)
+            yield border_repeats(pd.concat(rows), length, shard_bytes)
 
     known = docs.where("doc_id is not null").select("doc_id", "text")
     index = stored(index_blocks(known, lambda raw: fold_copies(
@@ -212,9 +205,13 @@ def repeated_strings(docs: DataFrame, length: int = LENGTH, grain: int = GRAIN,
                      (F.col("last") + length).cast("long").alias("end")))
 
     borders = (copies.where("varied").groupBy(F.col("b.doc_id").alias("doc_id"))
-               .agg(F.collect_list(F.struct("label", "b.first", "b.last")).alias("blocks")))
-    dealt = (known.join(borders, "doc_id").mapInPandas(segments, "label long, doc_id long, first int, segment binary")
-             .repartition("label").select("doc_id", "first", "segment"))
+               .agg(F.collect_list(F.struct("b.first", "b.last")).alias("blocks")))
+    cut = stored(known.join(borders, "doc_id").mapInPandas(
+        segments, "doc_id long, first int, segment binary, left long, right long"), "border-segments")
+    side = F.explode(F.array_distinct(F.array("left", "right"))).alias("side")
+    twins = cut.select(side).where("side <> 0").groupBy("side").count().where("count > 1").select("side")
+    dealt = (cut.select("doc_id", "first", "segment", side).join(twins, "side").repartition("side")
+             .select("doc_id", "first", "segment"))
     return whole.unionByName(dealt.mapInPandas(searched, "doc_id long, start long, end long"))
 
 
