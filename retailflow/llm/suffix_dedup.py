@@ -208,10 +208,12 @@ def repeated_strings(docs: DataFrame, length: int = LENGTH, grain: int = GRAIN,
                .agg(F.collect_list(F.struct("b.first", "b.last")).alias("blocks")))
     cut = stored(known.join(borders, "doc_id").mapInPandas(
         segments, "doc_id long, first int, segment binary, left long, right long"), "border-segments")
-    side = F.explode(F.array_distinct(F.array("left", "right"))).alias("side")
-    twins = cut.select(side).where("side <> 0").groupBy("side").count().where("count > 1").select("side")
-    dealt = (cut.select("doc_id", "first", "segment", side).join(twins, "side").repartition("side")
-             .select("doc_id", "first", "segment"))
+    sides = cut.select("doc_id", "first", "segment", "left", F.explode(F.create_map(
+        F.lit("left"), "left", F.lit("right"), "right")).alias("way", "side")).where("side <> 0")
+    # Segments that agree on both sides meet by the left one.
+    twins = sides.groupBy("way", "side").agg(F.count("*").alias("n"), F.min("left").alias("low"), F.max("left").alias("high"))
+    twins = twins.where("n > 1 and (way = 'left' or low <> high or low = 0)").select("way", "side")
+    dealt = sides.join(twins, ["way", "side"]).repartition("way", "side").select("doc_id", "first", "segment")
     return whole.unionByName(dealt.mapInPandas(searched, "doc_id long, start long, end long"))
 
 
