@@ -19,17 +19,27 @@ from pyspark.sql.types import StructType
 
 from retailflow import schemas
 from retailflow.sinks.tables import commit_batch, commit_keyed, key_range, read_deltas, read_keyed
-from retailflow.streaming.runner import start
+from retailflow.streaming.runner import start, state_partitions
 
 CHANGE_KEY = ("change_offset",)
 LOG_KEY = ("log_partition", "log_offset")
 MARKER = schemas.columns_schema("id bigint")
+TEXT_IN_PARTITION = 64_000_000  # bytes
 
 
 def runs_schema(key: Sequence[str]) -> StructType:
     return schemas.columns_schema(", ".join(f"{name} bigint" for name in (*key[:-1], "first", "last")))
 
 
+def dealt(records: DataFrame, key: Sequence[str]) -> DataFrame:
+    """Raw records dealt by ``key`` to as many partitions as their text needs, so that a large batch has no large ones.
+
+    The partition count of a streaming query is fixed by its first checkpoint and would not follow the batch.
+    """
+    size = records.agg(F.sum(F.octet_length("value").cast("long"))).first()[0] or 0
+    return records.repartition(max(state_partitions(records.sparkSession), -(-size // TEXT_IN_PARTITION)), *key)
+
+
 def unseen(records: DataFrame, path: str, key: Sequence[str], batch_id: int) -> DataFrame:
     """One record per ``key`` (partition columns, then the offset), without those of earlier batches."""
     runs = read_keyed(records.sparkSession, path, runs_schema(key), records, key[-1], batch_id)
@@ -56,7 +66,7 @@ def each_batch_once(records: DataFrame, out_path: str, checkpoint: str, key: Seq
     ``write`` must put its rows under the batch id, so that a replay replaces them.
     """
     def handle(batch: DataFrame, batch_id: int) -> None:
-        new = unseen(batch, f"{out_path}/seen", key, batch_id).persist()
+        new = unseen(dealt(batch, key), f"{out_path}/seen", key, batch_id).persist()
         try:
             write(new, batch_id)
             remember(new, f"{out_path}/seen", key, batch_id)

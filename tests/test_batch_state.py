@@ -107,6 +107,15 @@ def test_seen_offsets_are_few_runs_and_late_records_pass(spark, tmp_path):
     assert sorted((r[0], r[1]) for r in found.collect()) == [(0, 300_000), (0, 1_000_000), (0, 1_000_001), (1, 5)]
 
 
+def test_partitions_follow_the_text_of_a_batch(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(batches, "TEXT_IN_PARTITION", 1_000)
+    for number in (100, 200):
+        records = spark.range(number).selectExpr("id change_offset", "current_timestamp() received_at", "repeat('x', 100) value")
+        new = batches.unseen(batches.dealt(records, batches.CHANGE_KEY), str(tmp_path / "seen"), batches.CHANGE_KEY, 0)
+        assert (new.rdd.getNumPartitions(), new.count()) == (number // 10, number)
+    assert batches.dealt(records.limit(0), batches.CHANGE_KEY).count() == 0
+
+
 def test_an_unfinished_batch_is_invisible_until_its_replay(spark, tmp_path, monkeypatch):
     # Log lines made up for this test.
     lines = [(0, k, line) for k, line in enumerate(['{"common":{"mid":"m"},"start":{},"ts":1}', '{"page":{}}', "broken"])]
