@@ -43,7 +43,9 @@ def dealt(records: DataFrame, key: Sequence[str]) -> DataFrame:
 def unseen(records: DataFrame, path: str, key: Sequence[str], batch_id: int) -> DataFrame:
     """One record per ``key`` (partition columns, then the offset), without those of earlier batches."""
     runs = read_keyed(records.sparkSession, path, runs_schema(key), records, key[-1], batch_id)
-    seen = runs.select(*key[:-1], F.explode(F.sequence("first", "last")).alias(key[-1]))
+    # Keys of the same type on both sides, or the join would shuffle the records again.
+    parts = [F.col(name).cast(records.schema[name].dataType).alias(name) for name in key[:-1]]
+    seen = runs.select(*parts, F.explode(F.sequence("first", "last")).alias(key[-1]))
     # A few runs may stand for very many offsets, so their stored size must not lead to a broadcast.
     return records.dropDuplicates(list(key)).join(seen.hint("merge"), list(key), "left_anti")
 

@@ -116,6 +116,15 @@ def test_partitions_follow_the_text_of_a_batch(spark, tmp_path, monkeypatch):
     assert batches.dealt(records.limit(0), batches.CHANGE_KEY).count() == 0
 
 
+def test_log_records_stay_as_dealt_when_seen_ones_are_left_out(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(batches, "TEXT_IN_PARTITION", 1_000)
+    path, key = str(tmp_path / "seen"), batches.LOG_KEY
+    lines = spark.range(200).selectExpr("int(id % 2) log_partition", "id log_offset", "repeat('x', 100) value")
+    batches.remember(lines.where("log_offset < 50"), path, key, 0)
+    new = batches.unseen(batches.dealt(lines, key), path, key, 1)
+    assert (new.rdd.getNumPartitions(), new.count()) == (20, 150)
+
+
 def test_an_unfinished_batch_is_invisible_until_its_replay(spark, tmp_path, monkeypatch):
     # Log lines made up for this test.
     lines = [(0, k, line) for k, line in enumerate(['{"common":{"mid":"m"},"start":{},"ts":1}', '{"page":{}}', "broken"])]
