@@ -6,6 +6,7 @@ import random
 from collections import Counter
 
 import numpy as np
+import pandas as pd
 from tokenizers import Tokenizer
 
 from retailflow.llm import bpe, language, pairwise_quality, quality_rules, token_counts, url_filter
@@ -69,6 +70,20 @@ def test_both_quality_models_tell_held_out_rows_apart(spark):
     assert quality_rules.train_quality(docs.limit(0), labels) is None
 
 
+def test_the_ranking_fits_all_pairs_and_cuts_at_the_share_of_bad_labels(spark):
+    draw = np.random.default_rng(3)
+    good = np.arange(900) % 3 > 0
+    measures = draw.normal(size=(900, len(pairwise_quality.MEASURES))) + 0.4 * good[:, None]
+    rows = spark.createDataFrame(pd.DataFrame(measures, columns=pairwise_quality.MEASURES).assign(good=good))
+    ranker = pairwise_quality.fit_ranker(rows)
+    scaled = (measures - ranker.centre) / ranker.scale
+    ranks = scaled @ ranker.weights
+    lost = 1 / (1 + np.exp(ranks[good][:, None] - ranks[~good]))  # every pair
+    slope = (lost.sum(axis=1) @ scaled[good] - lost.sum(axis=0) @ scaled[~good]) / lost.size - 1e-3 * ranker.weights
+    assert np.abs(slope).max() < 1e-4
+    assert (ranks < ranker.cut).sum() == (~good).sum()
+
+
 def test_counts_of_the_quality_rules(spark):
     text = "a b c d e a b c d e f\nx $$ y\n\n x\nx $$ y\né|"
     row = quality_rules.judge_quality(spark.createDataFrame([(1, text), (2, None)], DOCS), None).orderBy("doc_id").collect()
